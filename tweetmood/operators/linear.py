@@ -164,7 +164,7 @@ BLOCK_SCHEMA = StructType(
 
 
 def training_blocks(rows: DataFrame) -> RDD:
-    """The training rows as cached NumPy blocks, one per Arrow batch.
+    """The training rows as cached NumPy blocks, one per Arrow batch, grouped for the passes.
 
     ``rows`` has ``y``, ``fold``, ``buckets`` and ``tfs``.  Each block holds
     the labels and folds of its rows and their flattened buckets, counts and
@@ -195,11 +195,20 @@ def training_blocks(rows: DataFrame) -> RDD:
         return tuple(np.frombuffer(row[i], dtype=t) for i, t in enumerate(_BLOCK_TYPES))
 
     encoded = rows.select("y", "fold", "buckets", "tfs").mapInArrow(to_blocks, BLOCK_SCHEMA)
-    return encoded.rdd.map(decode).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = encoded.rdd.map(decode).persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = blocks.map(lambda b: int(b[2].size)).sum()
+    wanted = max(1, -(-tokens // TOKENS_PER_PASS_PARTITION))
+    if wanted < blocks.getNumPartitions():
+        return blocks.coalesce(wanted)
+    return blocks
 
 
 _BLOCK_TYPES = (np.float64, np.int64, np.int64, np.float64, np.int64)
 
+# Gradient passes run once per step, so their fixed cost per task matters:
+# the cached blocks are regrouped into partitions of about this many tokens.
+TOKENS_PER_PASS_PARTITION = 4_000_000
+
 
 def _merge_sparse(a, b):
     keys = np.concatenate([a[0], b[0]])

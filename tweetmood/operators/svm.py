@@ -130,7 +130,7 @@ def fit_svm(
             if progress is not None and m_count == 1 and (t % checkpoint_every == 0 or not active[0]):
                 progress.save(t, weights[0], finished=not active[0] or t == max_iter)
         for k in snapshot_at:
-            if k not in snapshots and k <= max_iter:
+            if k not in snapshots and start <= k <= max_iter:
                 snapshots[k] = (weights.copy(), steps.copy())
         return SvmFit(weights=weights, steps=steps, n_rows=n_rows, snapshots=snapshots)
     finally:

@@ -12,6 +12,7 @@ and ends with exactly the weights of an uninterrupted run.
 from __future__ import annotations
 
 import re
+import time
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from tweetmood.plans.common import Inputs
 from tweetmood.store import fingerprint, hadoop_path_exists, run_id, work_dir
 
 SVM_SOLVER = "full-batch-gd-v1"
+MIN_SECONDS_BETWEEN_WRITES = 2.0
 NB_SOLVER = "multinomial-v1"
 
 
@@ -46,9 +48,9 @@ def model_root(spark: SparkSession) -> str:
 class StoredProgress(Progress):
     """Completed SVM steps as small Parquet tables under one folder per fit.
 
-    Steps are written by a background thread while training continues; when
-    the writer is still busy with an earlier step, a step is skipped, so
-    recording never slows the fit down.  The final step is always written
+    Steps are written by a background thread while training continues, at
+    most one every ``MIN_SECONDS_BETWEEN_WRITES``; steps arriving while the
+    writer is busy are skipped, so recording hardly slows the fit down.  The final step is always written
     before the fit returns.  A resumed fit starts after the newest step
     written, which gives the same weights as an uninterrupted fit because
     every step is deterministic.
@@ -63,6 +65,7 @@ class StoredProgress(Progress):
         self.num_buckets = num_buckets
         self._writer = ThreadPoolExecutor(max_workers=1)
         self._pending: Future | None = None
+        self._last_write = float("-inf")
 
     def _done_steps(self) -> list[tuple[int, bool, str]]:
         jvm = self.spark.sparkContext._jvm
@@ -103,9 +106,50 @@ class StoredProgress(Progress):
             return
         if self._pending is not None:
             self._pending.result()
+        now = time.monotonic()
+        if now - self._last_write < MIN_SECONDS_BETWEEN_WRITES:
+            return
+        self._last_write = now
         self._pending = self._writer.submit(self._write, step, weights.copy(), False)
 
 
+# Iteration limits whose weights a training run also keeps, so that the
+# accuracy-versus-iterations report needs no second fit.
+SNAPSHOT_STEPS = (1, 5, 20, 50, 100, 200)
+
+
+def save_snapshots(spark: SparkSession, path: str, snapshots: dict[int, tuple[np.ndarray, int]]) -> None:
+    """Weights a fit had after each snapshot limit, as ``(max_iter, steps, bucket, weight)``."""
+    frames = []
+    for k, (weights, steps) in sorted(snapshots.items()):
+        frames.append(
+            persistence.svm_params(spark, weights)
+            .withColumn("max_iter", F.lit(k))
+            .withColumn("steps", F.lit(steps))
+        )
+    table = frames[0]
+    for f in frames[1:]:
+        table = table.unionByName(f)
+    table.select("max_iter", "steps", "bucket", "weight").write.mode("overwrite").parquet(path + "/snapshots")
+
+
+def load_snapshots(spark: SparkSession, path: str, num_buckets: int = HASH_BUCKETS) -> dict[int, tuple[np.ndarray, int]] | None:
+    if not hadoop_path_exists(spark, path + "/snapshots/_SUCCESS"):
+        return None
+    table = spark.read.parquet(path + "/snapshots").toArrow()
+    limits = table.column("max_iter").to_numpy()
+    steps = table.column("steps").to_numpy()
+    buckets = table.column("bucket").to_numpy().astype(np.int64)
+    weights = table.column("weight").to_numpy()
+    out = {}
+    for k in np.unique(limits):
+        sel = limits == k
+        w = np.zeros(num_buckets, dtype=np.float64)
+        w[buckets[sel]] = weights[sel]
+        out[int(k)] = (w, int(steps[sel][0]))
+    return out
+
+
 @dataclass
 class SvmModel:
     path: str
@@ -129,9 +173,14 @@ def train_svm(inputs: Inputs, max_iter: int = 200, path: str | None = None, chec
     path = path or f"{model_root(spark)}/svm-{key}"
     progress = StoredProgress(spark, f"{work_dir(spark)}/progress/svm-{key}")
     rows = training_rows(inputs.features(inputs.binary_train()))
-    fit = fit_svm(spark, rows, max_iter=max_iter, progress=progress, checkpoint_every=checkpoint_every)
+    limits = [k for k in SNAPSHOT_STEPS if k <= max_iter]
+    fit = fit_svm(
+        spark, rows, max_iter=max_iter, snapshot_at=limits, progress=progress, checkpoint_every=checkpoint_every
+    )
     figures = {"steps": int(fit.steps[0]), "max_iter": max_iter, "n_train": int(fit.n_rows[0]), "key": key}
     persistence.save_svm(spark, path, fit.weights[0], inputs.stopword_names, **figures)
+    if all(k in fit.snapshots for k in limits):
+        save_snapshots(spark, path, {k: (fit.snapshots[k][0][0], int(fit.snapshots[k][1][0])) for k in limits})
     meta = persistence.load_metadata(spark, path, "svm")
     return SvmModel(path, meta, fit.weights[0])
 

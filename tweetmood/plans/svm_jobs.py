@@ -18,7 +18,7 @@ from tweetmood.operators.labeled import evaluation_text
 from tweetmood.operators.linear import LinearModels, with_linear_scores
 from tweetmood.operators.svm import fit_svm, prediction_of, training_rows, with_margin
 from tweetmood.plans.common import Inputs, percent_2dp
-from tweetmood.plans.models import SvmModel, svm_model, train_svm
+from tweetmood.plans.models import SvmModel, load_snapshots, svm_model, train_svm
 
 SWEEP_ITERATIONS = (1, 5, 20, 50, 100, 200)
 CV_FOLDS = 5
@@ -98,13 +98,21 @@ def train_svm_model(spark: SparkSession, tables_dir: str, max_iter: int = 200, m
 
 
 def svm_iteration_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hold-out accuracy for each iteration limit, from one fit with snapshots."""
+    """Hold-out accuracy for each iteration limit.
+
+    Uses the weights the stored 200-step fit kept at each limit, so the sweep
+    costs one scoring pass; without them it runs one fit with snapshots.
+    """
     inputs = Inputs(spark, tables_dir)
-    rows = training_rows(inputs.features(inputs.binary_train()))
     limits = list(SWEEP_ITERATIONS)
-    fit = fit_svm(spark, rows, max_iter=max(limits), snapshot_at=limits)
-    stacked = np.vstack([fit.snapshots[k][0][0] for k in limits])
-    steps = [int(fit.snapshots[k][1][0]) for k in limits]
+    model = svm_model(inputs, max(limits))
+    snapshots = load_snapshots(spark, model.path)
+    if snapshots is None or any(k not in snapshots for k in limits):
+        rows = training_rows(inputs.features(inputs.binary_train()))
+        fit = fit_svm(spark, rows, max_iter=max(limits), snapshot_at=limits)
+        snapshots = {k: (fit.snapshots[k][0][0], int(fit.snapshots[k][1][0])) for k in limits}
+    stacked = np.vstack([snapshots[k][0] for k in limits])
+    steps = [snapshots[k][1] for k in limits]
     feats = inputs.features(inputs.valid_test()).where(F.col("polarity").isin(0, 4))
     scored = with_linear_scores(spark, feats, LinearModels.from_dense(stacked), "margins")
     actual = F.when(F.col("polarity") == 4, 1.0).otherwise(0.0)

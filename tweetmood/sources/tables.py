@@ -79,6 +79,20 @@ def read_tweet_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TWEET_LINES_SCHEMA).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the cluster has cores.
+
+    Cleaning and parsing tweets is CPU-bound per row, so a small input read
+    as one or two splits would leave most cores idle.  Large inputs already
+    have at least as many splits as cores and are returned unchanged, with
+    no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """The input tables of one data set, by name, from a folder of Parquet files."""
 
@@ -90,10 +104,10 @@ class Tables:
         return table_path(self.dir, name)
 
     def train_tweets(self) -> DataFrame:
-        return read_labeled_tweets(self.spark, self.path("train_tweets"))
+        return spread(read_labeled_tweets(self.spark, self.path("train_tweets")))
 
     def test_tweets(self) -> DataFrame:
-        return read_labeled_tweets(self.spark, self.path("test_tweets"))
+        return spread(read_labeled_tweets(self.spark, self.path("test_tweets")))
 
     def stopwords(self) -> DataFrame:
         return read_stopwords(self.spark, self.path("stopwords"))
@@ -102,4 +116,4 @@ class Tables:
         return read_geo_lines(self.spark, self.path("geo_lines"))
 
     def tweet_lines(self) -> DataFrame:
-        return read_tweet_lines(self.spark, self.path("tweet_lines"))
+        return spread(read_tweet_lines(self.spark, self.path("tweet_lines")))
