@@ -45,7 +45,8 @@ def _remove_stopwords_by_join(df: DataFrame, text: Column, stopwords: DataFrame,
     base = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_toks", tokenize(clean_text(text)))
     words = stopwords.select(F.col("word").alias("_tok")).where(F.col("_tok").isNotNull()).distinct()
     kept = (
-        base.select("_rid", F.posexplode("_toks").alias("_pos", "_tok"))
+        base.select("_rid", F.posexplode_outer("_toks").alias("_pos", "_tok"))
+        .where(F.col("_tok").isNotNull())
         .join(words, "_tok", "left_anti")
         .groupBy("_rid")
         .agg(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))).alias("_kept"))
@@ -64,5 +65,12 @@ def with_features(df: DataFrame, tokens: str = "tokens", num_buckets: int = HASH
 
 
 def explode_features(df: DataFrame, *keep: str) -> DataFrame:
-    """Relational form: one ``(…keep, bucket, tf)`` row per bucket of each row."""
-    return df.select(*keep, F.inline(F.arrays_zip(F.col("buckets").alias("bucket"), F.col("tfs").alias("tf"))))
+    """Relational form: one ``(…keep, bucket, tf)`` row per bucket of each row.
+
+    An outer generator plus a null filter is used on purpose: for a plain
+    ``inline`` the optimizer infers a non-empty-array filter and pushes it
+    below the projections, where it would recompute the whole feature
+    expression a second time.
+    """
+    pairs = F.arrays_zip(F.col("buckets").alias("bucket"), F.col("tfs").alias("tf"))
+    return df.select(*keep, F.inline_outer(pairs)).where(F.col("bucket").isNotNull())

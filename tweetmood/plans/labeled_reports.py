@@ -85,7 +85,11 @@ def stopword_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stopword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many training tokens (before removal) each distinct stop word matches."""
     inputs = Inputs(spark, tables_dir)
-    tokens = inputs.valid_train().select(F.explode(tokenize(clean_text(F.col("text")))).alias("word"))
+    tokens = (
+        inputs.valid_train()
+        .select(F.explode_outer(tokenize(clean_text(F.col("text")))).alias("word"))
+        .where(F.col("word").isNotNull())
+    )
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("hits"))
     words = inputs.tables.stopwords().select("word").distinct()
     return words.join(counts, "word", "left").select("word", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
@@ -94,7 +98,12 @@ def stopword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def term_bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hash buckets that receive two or more distinct training terms."""
     inputs = Inputs(spark, tables_dir)
-    terms = inputs.tokens(inputs.valid_train()).select(F.explode("tokens").alias("term")).distinct()
+    terms = (
+        inputs.tokens(inputs.valid_train())
+        .select(F.explode_outer("tokens").alias("term"))
+        .where(F.col("term").isNotNull())
+        .distinct()
+    )
     grouped = terms.groupBy(bucket_of(F.col("term")).alias("bucket")).agg(
         F.array_sort(F.collect_list("term")).alias("terms")
     )
@@ -105,7 +114,7 @@ def term_counts_by_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and containing tweets of each token per polarity."""
     inputs = Inputs(spark, tables_dir)
     counted = with_token_counts(inputs.tokens(inputs.valid_train()), "tokens", "counts")
-    per_row = counted.select("polarity", F.explode("counts").alias("t"))
+    per_row = counted.select("polarity", F.explode_outer("counts").alias("t")).where(F.col("t").isNotNull())
     return per_row.groupBy("polarity", F.col("t.token").alias("token")).agg(
         F.sum("t.n").alias("occurrences"), F.count(F.lit(1)).alias("tweets")
     )

@@ -102,7 +102,8 @@ def nb_top_terms_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     defaults = model.metadata["default_theta"]
     vocab = (
         inputs.tokens(inputs.valid_train())
-        .select(F.explode("tokens").alias("term"))
+        .select(F.explode_outer("tokens").alias("term"))
+        .where(F.col("term").isNotNull())
         .distinct()
         .withColumn("bucket", bucket_of(F.col("term")))
     )

@@ -28,7 +28,7 @@ def _corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated vocabulary size of the corpus and its exact token count."""
     tokens = _corpus_tokens(spark, tables_dir)
-    terms = tokens.select(F.explode("tokens").alias("term"))
+    terms = tokens.select(F.explode_outer("tokens").alias("term")).where(F.col("term").isNotNull())
     return terms.agg(
         F.approx_count_distinct("term", DISTINCT_RSD).alias("distinct_terms"),
         F.count("term").alias("total_tokens"),
@@ -38,7 +38,7 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms making up at least 0.5% of all corpus tokens, with their counts."""
     tokens = _corpus_tokens(spark, tables_dir)
-    counts = tokens.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
+    counts = tokens.select(F.explode_outer("tokens").alias("term")).where(F.col("term").isNotNull()).groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
     total = tokens.agg(F.sum(F.size("tokens")).alias("n")).first()["n"] or 0
     return counts.where(F.col("est_count") >= F.lit(HEAVY_HITTER_SHARE * total))
 

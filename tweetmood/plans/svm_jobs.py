@@ -173,7 +173,8 @@ def svm_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = svm_model(inputs)
     vocab = (
         inputs.tokens(inputs.binary_train())
-        .select(F.explode("tokens").alias("term"))
+        .select(F.explode_outer("tokens").alias("term"))
+        .where(F.col("term").isNotNull())
         .distinct()
         .withColumn("bucket", bucket_of(F.col("term")))
     )
