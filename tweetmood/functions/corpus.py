@@ -8,7 +8,7 @@ can be computed on each line without joining back to a file table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetmood.functions.strings import split_dropping_trailing_empty, trim_control
@@ -71,36 +71,74 @@ _BLANK = r"^\s*$"
 _OBJECT_START = r"^\s*\{"
 
 
-def parse_tweet_line(line: Column) -> Column:
-    """Parse one corpus line: ``STRUCT<reason STRING, text STRING, time STRING>``.
-
-    A line is accepted (null reason) when, ignoring surrounding whitespace,
-    it is exactly one JSON object in strict syntax whose ``text`` is a
-    string or number and whose ``datetime`` is a string, number or null.
-    The line is wrapped in brackets before parsing so that trailing text or
-    a second value makes it invalid instead of being ignored.  Reasons, in
-    order: blank, not_json, no_text, null_text, bad_text, no_datetime,
-    bad_datetime.
+def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``reason`` (null when accepted), ``text`` and ``time`` parsed from a corpus line.
+
+    A line is accepted when, ignoring surrounding whitespace, it is exactly
+    one JSON object in strict syntax whose ``text`` is a string or number
+    and whose ``datetime`` is a string, number or null.  The line is wrapped
+    in brackets before parsing so that trailing text or a second value makes
+    it invalid instead of being ignored.  Reasons, in order: blank,
+    not_json, no_text, null_text, bad_text, no_datetime, bad_datetime.
+
+    The parse runs in stages, each materialised as a column, so every line
+    is parsed once.  The results come out of a one-row generator, which
+    keeps later filters on ``reason`` from being pushed below the parse
+    and evaluating it a second time.
     """
+    raw = F.col(line)
+    staged = df.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))))
+    single = F.col("_json").isNotNull() & F.try_variant_get("_json", "$[1]", "variant").isNull()
+    staged = staged.withColumn(
+        "_obj", F.when(raw.rlike(_OBJECT_START) & single, F.try_variant_get("_json", "$[0]", "variant"))
+    )
+    staged = staged.withColumn("_text_v", F.try_variant_get("_obj", "$.text", "variant")).withColumn(
+        "_time_v", F.try_variant_get("_obj", "$.datetime", "variant")
+    )
+    text_v, time_v = F.col("_text_v"), F.col("_time_v")
+
+    def scalar_ok(v: Column) -> Column:
+        kind = F.schema_of_variant(v)
+        return (kind == "STRING") | kind.rlike(_NUMBER_TYPES)
+
+    reason = (
+        F.when(raw.rlike(_BLANK), F.lit("blank"))
+        .when(F.col("_obj").isNull(), F.lit("not_json"))
+        .when(text_v.isNull(), F.lit("no_text"))
+        .when(F.is_variant_null(text_v), F.lit("null_text"))
+        .when(~scalar_ok(text_v), F.lit("bad_text"))
+        .when(time_v.isNull(), F.lit("no_datetime"))
+        .when(~(F.is_variant_null(time_v) | scalar_ok(time_v)), F.lit("bad_datetime"))
+    )
+    parsed = F.struct(
+        reason.alias("reason"),
+        F.try_variant_get(text_v, "$", "string").alias("text"),
+        F.try_variant_get(time_v, "$", "string").alias("time"),
+    )
+    keep = [c for c in df.columns]
+    return staged.select(*keep, F.inline_outer(F.array(parsed)))
+
+
+def parse_tweet_line(line: Column) -> Column:
+    """Single-expression form of :func:`with_parsed_line`, for small inputs and tests."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    obj = F.try_variant_get(wrapped, "$[0]", "variant")
-    is_object = line.rlike(_OBJECT_START) & single & obj.isNotNull()
+    obj = F.when(line.rlike(_OBJECT_START) & single, F.try_variant_get(wrapped, "$[0]", "variant"))
     text_v = F.try_variant_get(obj, "$.text", "variant")
     time_v = F.try_variant_get(obj, "$.datetime", "variant")
-    text_type = F.schema_of_variant(text_v)
-    time_type = F.schema_of_variant(time_v)
-    def scalar_ok(t: Column) -> Column:
-        return (t == "STRING") | t.rlike(_NUMBER_TYPES)
+
+    def scalar_ok(v: Column) -> Column:
+        kind = F.schema_of_variant(v)
+        return (kind == "STRING") | kind.rlike(_NUMBER_TYPES)
 
     reason = (
         F.when(line.rlike(_BLANK), F.lit("blank"))
-        .when(~is_object, F.lit("not_json"))
+        .when(obj.isNull(), F.lit("not_json"))
         .when(text_v.isNull(), F.lit("no_text"))
         .when(F.is_variant_null(text_v), F.lit("null_text"))
-        .when(~scalar_ok(text_type), F.lit("bad_text"))
+        .when(~scalar_ok(text_v), F.lit("bad_text"))
         .when(time_v.isNull(), F.lit("no_datetime"))
-        .when(~(F.is_variant_null(time_v) | scalar_ok(time_type)), F.lit("bad_datetime"))
+        .when(~(F.is_variant_null(time_v) | scalar_ok(time_v)), F.lit("bad_datetime"))
     )
     return F.struct(
         reason.alias("reason"),

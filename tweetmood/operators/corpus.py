@@ -20,7 +20,7 @@ from tweetmood.functions.corpus import (
     genre_of,
     movie_of,
     name_head,
-    parse_tweet_line,
+    with_parsed_line,
     path_depth,
 )
 
@@ -57,19 +57,7 @@ def readable_lines(lines: DataFrame) -> DataFrame:
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Readable lines with ``reason`` (null when accepted), ``text`` and ``time``."""
-    parsed = readable_lines(lines).withColumn("_p", parse_tweet_line(F.col("line")))
-    return parsed.select(
-        "path",
-        "line_no",
-        "line",
-        "modified",
-        "cityname",
-        "genre",
-        "moviename",
-        F.col("_p.reason").alias("reason"),
-        F.col("_p.text").alias("text"),
-        F.col("_p.time").alias("time"),
-    )
+    return with_parsed_line(readable_lines(lines))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
