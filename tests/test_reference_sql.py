@@ -6,11 +6,11 @@ import duckdb
 import pytest
 
 from tweetmood.compare import differences
-from tweetmood.plans import corpus_reports, geo_reports, labeled_reports
+from tweetmood.plans import corpus_reports, geo_reports, labeled_reports, nb_jobs
 from tweetmood.plans.reference_sql import reference_sql
 
 TABLES = ("train_tweets", "test_tweets", "stopwords", "geo_lines", "tweet_lines")
-MODULES = (labeled_reports, corpus_reports, geo_reports)
+MODULES = (labeled_reports, corpus_reports, geo_reports, nb_jobs)
 SQL = reference_sql()
 
 
