@@ -15,14 +15,14 @@ WITH files AS (
                 '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '#', ' '), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
             END AS movie
   FROM named
-), judged AS (
+), classified AS (
   SELECT *, CASE WHEN depth <> 3 THEN 'depth'
                  WHEN starts_with(file_name, '_') OR starts_with(file_name, '.') THEN 'hidden'
                  WHEN movie IS NULL THEN 'movie_name' END AS reject_reason
   FROM movies
 ), readable AS (
   SELECT l.path, l.line_no, l.line, l.modified, j.city AS cityname, j.genre, j.movie AS moviename
-  FROM tweet_lines l JOIN judged j ON j.path = l.path AND j.reject_reason IS NULL
+  FROM tweet_lines l JOIN classified j ON j.path = l.path AND j.reject_reason IS NULL
 ), typed AS (
   SELECT *, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS body FROM readable
 ), checked AS (
@@ -60,7 +60,7 @@ WITH files AS (
   FROM cand
 ), geo_map AS (
   SELECT city_key, arg_max(location, line_no) AS location FROM keyed WHERE skip_reason IS NULL GROUP BY city_key
-), cities AS (SELECT DISTINCT city AS cityname FROM judged WHERE reject_reason IS NULL),
+), cities AS (SELECT DISTINCT city AS cityname FROM classified WHERE reject_reason IS NULL),
 counts AS (SELECT cityname, count(*) AS n_lines FROM parsed WHERE reason IS NULL GROUP BY cityname),
 fallback AS (
   SELECT coalesce((SELECT location FROM geo_map WHERE city_key = 'default'), '41.8781136000,-87.6297982000') AS location

@@ -15,10 +15,10 @@ WITH files AS (
                 '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '#', ' '), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
             END AS movie
   FROM named
-), judged AS (
+), classified AS (
   SELECT *, CASE WHEN depth <> 3 THEN 'depth'
                  WHEN starts_with(file_name, '_') OR starts_with(file_name, '.') THEN 'hidden'
                  WHEN movie IS NULL THEN 'movie_name' END AS reject_reason
   FROM movies
 )
-SELECT path, depth::INTEGER AS depth, city, genre, file_name, movie, n_lines, reject_reason FROM judged
+SELECT path, depth::INTEGER AS depth, city, genre, file_name, movie, n_lines, reject_reason FROM classified
