@@ -33,7 +33,24 @@ NB_SOLVER = "multinomial-v1"
 
 
 def content_digest(df: DataFrame) -> list:
-    """Row count and an order-independent sum of row hashes of a table."""
+    """Identity of a file-based table: each input file's path, length and modification time.
+
+    Listing file status needs no scan, so checking whether a saved model still
+    matches its training data costs the same at any data size.  Tables that
+    are not backed by files fall back to a row count and an order-independent
+    sum of row hashes.
+    """
+    files = df.inputFiles()
+    if files:
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        out = []
+        for name in sorted(files):
+            path = jvm.org.apache.hadoop.fs.Path(name)
+            status = path.getFileSystem(conf).getFileStatus(path)
+            out.append([name, int(status.getLen()), int(status.getModificationTime())])
+        return out
     row = df.select(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string").alias("h"),
