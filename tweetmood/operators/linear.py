@@ -163,13 +163,16 @@ BLOCK_SCHEMA = StructType(
 )
 
 
-def training_blocks(rows: DataFrame) -> RDD:
-    """The training rows as cached NumPy blocks, one per Arrow batch, grouped for the passes.
+def training_blocks(rows: DataFrame) -> tuple[RDD, np.ndarray, RDD]:
+    """The training rows as NumPy blocks, the buckets they use, and the cached RDD to release.
 
     ``rows`` has ``y``, ``fold``, ``buckets`` and ``tfs``.  Each block holds
     the labels and folds of its rows and their flattened buckets, counts and
     row positions, so that every gradient pass reads plain arrays instead of
-    converting rows again.  The blocks are built with one vectorised pass and
+    converting rows again.  Buckets are renumbered as positions in the
+    sorted ``support`` (the distinct buckets of all rows, at most the hash
+    size), so weights and gradients during training have one entry per
+    bucket actually seen rather than per possible bucket.  The blocks are
     persisted (memory, spilling to disk); a lost block is rebuilt from the
     rows' lineage.
     """
@@ -195,12 +198,21 @@ def training_blocks(rows: DataFrame) -> RDD:
         return tuple(np.frombuffer(row[i], dtype=t) for i, t in enumerate(_BLOCK_TYPES))
 
     encoded = rows.select("y", "fold", "buckets", "tfs").mapInArrow(to_blocks, BLOCK_SCHEMA)
-    blocks = encoded.rdd.map(decode).persist(StorageLevel.MEMORY_AND_DISK)
-    tokens = blocks.map(lambda b: int(b[2].size)).sum()
+    raw = encoded.rdd.map(decode).persist(StorageLevel.MEMORY_AND_DISK)
+    support = raw.map(lambda b: np.unique(b[2])).treeReduce(lambda a, b: np.union1d(a, b), depth=2) \
+        if raw.getNumPartitions() else np.zeros(0, dtype=np.int64)
+    support_bc = rows.sparkSession.sparkContext.broadcast(support)
+
+    def compact(block):
+        y, fold, flat_b, flat_t, parent = block
+        return y, fold, np.searchsorted(support_bc.value, flat_b), flat_t, parent
+
+    cached = raw.map(compact).persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = cached.map(lambda b: int(b[2].size)).sum()
+    raw.unpersist()
     wanted = max(1, -(-tokens // TOKENS_PER_PASS_PARTITION))
-    if wanted < blocks.getNumPartitions():
-        return blocks.coalesce(wanted)
-    return blocks
+    blocks = cached.coalesce(wanted) if wanted < cached.getNumPartitions() else cached
+    return blocks, support, cached
 
 
 _BLOCK_TYPES = (np.float64, np.int64, np.int64, np.float64, np.int64)

@@ -90,13 +90,20 @@ def fit_svm(
     m_count = len(held)
     snapshot_at = sorted(set(int(k) for k in snapshot_at))
     data = rows.select("y", "fold", "buckets", "tfs")
-    blocks = training_blocks(data)
+    blocks, support, cached = training_blocks(data)
+    size = int(support.size)
+
+    def widen(compact: np.ndarray) -> np.ndarray:
+        full = np.zeros((compact.shape[0], num_buckets), dtype=np.float64)
+        full[:, support] = compact
+        return full
+
     try:
         by_fold = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
         total = sum(by_fold.values())
         n_rows = np.array([total - by_fold.get(h, 0) for h in held], dtype=np.int64)
 
-        weights = np.zeros((m_count, num_buckets), dtype=np.float64)
+        weights = np.zeros((m_count, size), dtype=np.float64)
         steps = np.zeros(m_count, dtype=np.int64)
         active = n_rows > 0
         start = 1
@@ -104,7 +111,7 @@ def fit_svm(
             resumed = progress.latest()
             if resumed is not None:
                 done, saved, finished = resumed
-                weights[0] = saved
+                weights[0] = saved[support]
                 steps[0] = done
                 start = done + 1
                 active[0] = active[0] and not finished
@@ -115,7 +122,7 @@ def fit_svm(
                 break
             sums = hinge_gradient_sums(
                 spark, blocks, LinearModels.from_dense(weights[live]), [held[i] for i in live]
-            )
+            ) if size else np.zeros((live.size, 0), dtype=np.int64)
             shrink = 1.0 - REG_PARAM * STEP_SIZE / math.sqrt(t)
             rate = STEP_SIZE / math.sqrt(t)
             for j, m in enumerate(live):
@@ -126,15 +133,15 @@ def fit_svm(
                 if t >= 2 and moved < CONVERGENCE_TOL * max(float(np.linalg.norm(updated)), 1.0):
                     active[m] = False
             if t in snapshot_at:
-                snapshots[t] = (weights.copy(), steps.copy())
+                snapshots[t] = (widen(weights), steps.copy())
             if progress is not None and m_count == 1 and (t % checkpoint_every == 0 or not active[0]):
-                progress.save(t, weights[0], finished=not active[0] or t == max_iter)
+                progress.save(t, widen(weights)[0], finished=not active[0] or t == max_iter)
         for k in snapshot_at:
             if k not in snapshots and start <= k <= max_iter:
-                snapshots[k] = (weights.copy(), steps.copy())
-        return SvmFit(weights=weights, steps=steps, n_rows=n_rows, snapshots=snapshots)
+                snapshots[k] = (widen(weights), steps.copy())
+        return SvmFit(weights=widen(weights), steps=steps, n_rows=n_rows, snapshots=snapshots)
     finally:
-        blocks.unpersist()
+        cached.unpersist()
 
 
 def with_margin(spark: SparkSession, features: DataFrame, weights: np.ndarray, out: str = "margin") -> DataFrame:
