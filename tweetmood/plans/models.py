@@ -202,16 +202,30 @@ def train_svm(inputs: Inputs, max_iter: int = 200, path: str | None = None, chec
     return SvmModel(path, meta, fit.weights[0])
 
 
+# Models loaded in this process, by session and saved path.  A path is keyed
+# by the model's inputs, so what is stored there never changes meaning.
+_LOADED: dict[tuple[str, str], SvmModel] = {}
+
+
 def svm_model(inputs: Inputs, max_iter: int = 200) -> SvmModel:
     """The SVM for these inputs: loaded when already saved, else trained and saved."""
     spark = inputs.spark
     key = svm_key(inputs, max_iter)
     path = f"{model_root(spark)}/svm-{key}"
+    cache_key = (spark.sparkContext.applicationId, path)
+    if cache_key in _LOADED:
+        return _LOADED[cache_key]
+    model = None
     if hadoop_path_exists(spark, path + "/metadata/_SUCCESS") and hadoop_path_exists(spark, path + "/params/_SUCCESS"):
         meta, weights = persistence.load_svm(spark, path)
         if meta.get("key") == key:
-            return SvmModel(path, meta, weights)
-    return train_svm(inputs, max_iter, path)
+            model = SvmModel(path, meta, weights)
+    if model is None:
+        model = train_svm(inputs, max_iter, path)
+    if len(_LOADED) >= 4:
+        _LOADED.pop(next(iter(_LOADED)))
+    _LOADED[cache_key] = model
+    return model
 
 
 @dataclass
