@@ -102,3 +102,13 @@ def test_scoring_plan_has_no_row_python_and_prunes_columns(spark, small_dir):
     scan = labeled_reports.binary_training_rows(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(polarity" in scan
     assert "ReadSchema: struct<polarity:int,id:bigint,text:string>" in scan
+
+
+def test_city_daily_totals_match_movie_daily_totals(spark, small_dir):
+    by_city = scoring.city_daily_sentiment(spark, small_dir)
+    by_movie = scoring.daily_movie_sentiment(spark, small_dir)
+    city_days = {(r[0], r[1], r[2]) for r in by_city.groupBy("day").agg(F.sum("pos"), F.sum("neg")).collect()}
+    movie_days = {(r[0], r[1], r[2]) for r in by_movie.groupBy("day").agg(F.sum("pos"), F.sum("neg")).collect()}
+    assert city_days == movie_days
+    docs = scoring.documents(scoring.svm_scored_lines(Inputs(spark, small_dir))).count()
+    assert by_city.agg(F.sum("total")).first()[0] == docs

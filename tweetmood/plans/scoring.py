@@ -179,3 +179,12 @@ def sampled_movie_sentiment(spark: SparkSession, tables_dir: str, seed: int | No
     sample = docs.sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=seed)
     grouped = sample.groupBy("moviename").agg(F.count(F.lit(1)).alias("sampled"), F.count_if(F.col("sentiment") == "pos").alias("_pos"))
     return grouped.select("moviename", "sampled", share("_pos", "sampled").alias("pos_share_est"))
+
+
+def city_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive share per city directory and UTC day of the tweet's own time, for a time-series map."""
+    docs = svm_scored_lines(Inputs(spark, tables_dir))
+    day = F.to_date(tweet_time(F.col("time")))
+    grouped = docs.groupBy("cityname", day.alias("day")).agg(F.first("location").alias("location"), *_pos_neg())
+    totals = grouped.withColumn("total", F.col("pos") + F.col("neg"))
+    return totals.withColumn("pos_share", share("pos", "total"))
