@@ -63,3 +63,21 @@ def percent_2dp(part: str, whole: str):
     d = w * F.lit(2)
     hundredths = (x - F.pmod(x, d)) / d
     return F.when(w > 0, hundredths / F.lit(100.0))
+
+
+# Per-file tables (one row per corpus file) are broadcast in joins up to this
+# many rows; a larger one is joined with a shuffle, where adaptive execution
+# splits skewed partitions.
+MAX_BROADCAST_FILES = 2_000_000
+
+
+def per_file_side(df: DataFrame) -> DataFrame:
+    """``df`` hinted for broadcast when its row count is within the checked bound.
+
+    Joining corpus lines to a per-file table by path would otherwise send
+    every line of a file to one task, and a single file may hold a large
+    share of all lines.
+    """
+    if df.count() <= MAX_BROADCAST_FILES:
+        return F.broadcast(df)
+    return df

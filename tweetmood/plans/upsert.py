@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetmood.functions.corpus import file_reject_reason
-from tweetmood.plans.common import Inputs
+from tweetmood.plans.common import Inputs, per_file_side
 from tweetmood.plans.scoring import DOCUMENT_COLUMNS, quarantine, svm_scored_lines
 from tweetmood.plans.models import content_digest, svm_key
 from tweetmood.store import fingerprint, run_id, work_dir
@@ -67,7 +67,7 @@ def upsert_documents(inputs: Inputs, table: str, lines: DataFrame | None = None)
         changed = files
     else:
         stored_files = stored.select("path", "modified").distinct()
-        unchanged = stored_files.join(files, ["path", "modified"], "left_semi")
+        unchanged = per_file_side(stored_files.join(files, ["path", "modified"], "left_semi"))
         keep = stored.join(unchanged, ["path", "modified"], "left_semi")
         changed = files.join(unchanged, ["path", "modified"], "left_anti")
         removed = stored_files.join(files, "path", "left_anti")
@@ -75,7 +75,7 @@ def upsert_documents(inputs: Inputs, table: str, lines: DataFrame | None = None)
         if readable_changed.isEmpty() and removed.isEmpty():
             return stored.select(*KEYED_COLUMNS)
 
-    todo = lines.join(changed.select("path"), "path", "left_semi")
+    todo = lines.join(per_file_side(changed.select("path")), "path", "left_semi")
     fresh = svm_scored_lines(inputs, todo).select("modified", *KEYED_COLUMNS)
     snapshot = fresh if keep is None else keep.select("modified", *KEYED_COLUMNS).unionByName(fresh)
     existing = _versions(spark, table, committed=False)

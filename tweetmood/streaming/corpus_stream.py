@@ -21,13 +21,13 @@ and its size grows only with cities times hours covered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetmood.functions.times import hours_between, tweet_time
 from tweetmood.operators import corpus
-from tweetmood.plans.common import Inputs, share
+from tweetmood.plans.common import Inputs, per_file_side, share
 from tweetmood.plans.scoring import DOCUMENT_COLUMNS, svm_scored_lines
 
 LATE_AFTER_HOURS = 120
@@ -71,9 +71,9 @@ def start_scoring(
 
 def read_documents(spark: SparkSession, table: str) -> DataFrame:
     """The keyed documents: for each path, the rows of the latest batch that carried it."""
-    rows = spark.read.parquet(table).withColumn("_batch", F.col("batch"))
-    latest = F.max("_batch").over(Window.partitionBy("path"))
-    return rows.withColumn("_latest", latest).where(F.col("_batch") == F.col("_latest")).select(*KEYED_COLUMNS)
+    rows = spark.read.parquet(table)
+    latest = per_file_side(rows.groupBy("path").agg(F.max("batch").alias("batch")))
+    return rows.join(latest, ["path", "batch"], "left_semi").select(*KEYED_COLUMNS)
 
 
 def start_movie_counts(inputs: Inputs, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
