@@ -20,6 +20,7 @@ or on the order in which partial sums arrive.
 
 from __future__ import annotations
 
+import sys
 import uuid
 from dataclasses import dataclass
 
@@ -31,12 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
-import tweetmood
-
 # The per-partition functions below run in Python workers.  Pickling this
-# package's code by value lets them run on executors where the package is
+# module's code by value lets them run on executors where the package is
 # not installed.
-cloudpickle.register_pickle_by_value(tweetmood)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass
