@@ -130,7 +130,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 def score_quality(docs: DataFrame, model: Shared, text_col: str = "text", out: str = "score") -> DataFrame:
     """Add each text's score, 0 to 1, as column ``out``; all other columns but the text stay."""
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, out)]
-    rows = docs.select(*kept, F.col(text_col).alias("text"))
+    rows = docs.select(*kept, F.col(f"`{text_col}`"))
 
     def work(batches: Batches) -> Batches:
         near = model.get()
