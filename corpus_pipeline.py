@@ -22,11 +22,6 @@ from tweetmood.llm.shingle_join import similar_documents
 from tweetmood.store import run_id, work_dir
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``, with the columns they had."""
-    return docs.join(ids, "doc_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     texts = docs.select("doc_id", "text")
@@ -36,9 +31,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of least id of each group of near-duplicates, and of rows that repeat it one."""
-    groups = similar_documents(docs)
-    return _keep(docs, groups.where("component_id = doc_id").select("doc_id")).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates.
+
+    Rows are told apart by id and text together, so a repeated or missing id
+    loses no text.
+    """
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    kept = similar_documents(rows, "__row").where("component_id = __row").select("__row")
+    return rows.join(kept.distinct(), "__row", "left_semi").dropDuplicates(["__row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
