@@ -10,8 +10,10 @@ never lists all pairs of a group of copies:
    meet under shared prefix n-grams.
 3. Under each n-gram every class is compared with one of them.
 4. Where an n-gram still joins several components, classes of different
-   components are compared, if a parity signature (a lower bound of how many
-   n-grams differ) allows them to be similar.
+   components are compared.
+
+A pair is compared only if the classes' sizes and parity signatures, a lower
+bound of how many n-grams differ, allow it to be similar.
 
 A comparison is a prefix-tree join: the ordered sets to compare with one probe
 form a tree, a walk through it counts the overlap of a common path once, and a
@@ -42,7 +44,7 @@ FREQUENT = 8
 #: ... if the list of such n-grams, which is broadcast, stays within this length; else the bar is raised.
 LONGEST_LIST = 1_000_000
 
-PARITY_WORDS = 16
+PARITY = [f"p{i}" for i in range(16)]  # columns of 64 cells each
 #: Sets that one task holds to compare with a probe.
 TREE_SETS = 256
 
@@ -83,7 +85,7 @@ def parities(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
     Two sets differ in at least as many n-grams as their cells differ.
     """
-    bits, texts = PARITY_WORDS * 64, len(bounds) - 1
+    bits, texts = len(PARITY) * 64, len(bounds) - 1
     owner = np.repeat(np.arange(texts), np.diff(bounds))
     cells = np.bincount(owner * bits + (grams >> np.uint64(54)).astype(np.int64), minlength=texts * bits) & 1
     return np.packbits(cells.reshape(texts, bits).astype(np.uint8), axis=1, bitorder="little").view(np.int64)
@@ -159,15 +161,17 @@ class ShingleJoin:
         return map_batches(docs.select("id", "text"), work, schema)
 
     def signed(self) -> DataFrame:
-        """Every document's id, set size and class; its prefix in plain hash order."""
+        """Every document's id, set size, class and parities; its prefix in plain hash order."""
         none, percent = np.zeros(0, np.uint64), self.percent
 
         def make(grams, bounds, ids):
             first, at = prefixes(grams, bounds, none, percent)
+            parity = parities(grams, bounds)
             return {"id": ids, "n": pa.array(np.diff(bounds)), "class": pa.array(signatures(grams, bounds)),
+                    **{p: pa.array(parity[:, i].copy()) for i, p in enumerate(PARITY)},
                     "prefix": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(first.view(np.int64)))}
 
-        return self._saved(self._per_block(self.docs, make, "id long, n long, class long, prefix array<long>"))
+        return self._saved(self._per_block(self.docs, make, f"id long, n long, class long, {', '.join(f'{p} long' for p in PARITY)}, prefix array<long>"))
 
     def _late(self, signed: DataFrame) -> np.ndarray:
         """The n-grams that many prefixes hold, ascending."""
@@ -191,8 +195,19 @@ class ShingleJoin:
         rows = rows.select("gram", "class", F.min("class").over(together).alias("hub"), F.max("class").over(together).alias("top"))
         return self._saved(rows.where("hub < top").drop("top"))
 
+    def possible(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
+        """Those pairs (class, hub) that sizes and parities allow to be similar."""
+        own = members.select("class", "n", *PARITY)
+        other = members.select(F.col("class").alias("hub"), F.col("n").alias("m"), *[F.col(p).alias(f"hub_{p}") for p in PARITY])
+        differ = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"hub_{p}"))) for p in PARITY), F.lit(0))
+        # The overlap must be percent * (n + m) / (100 + percent), so at most this share of n + m differs.
+        return pairs.join(own, "class").join(other, "hub").where(
+            (differ * (100 + self.percent) <= (100 - self.percent) * (F.col("n") + F.col("m")))
+            & (100 * F.least("n", "m") >= self.percent * F.greatest("n", "m"))).select("class", "hub")
+
     def links(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
         """Those pairs (class, hub) whose sets are similar; ``members`` has a document for each class."""
+        pairs = self._saved(self.possible(pairs, members))
         percent, schema = self.percent, "class long, grams binary"
         wanted = pairs.select("class").union(pairs.select("hub")).distinct().join(members, "class").select("id", "class")
 
@@ -231,8 +246,8 @@ class ShingleJoin:
             if new.where("component < before").isEmpty():
                 return labels
 
-    def apart(self, meetings: DataFrame, components: DataFrame, members: DataFrame) -> DataFrame:
-        """Pairs (class, hub) that share a prefix n-gram, lie in different components and may be similar."""
+    def apart(self, meetings: DataFrame, components: DataFrame) -> DataFrame:
+        """Pairs (class, hub) that share a prefix n-gram and lie in different components."""
         rows = meetings.join(components, "class", "left").select("gram", "class", "hub", F.coalesce("component", "class").alias("component"))
         parts = rows.groupBy("gram", "component").count()
         largest = parts.groupBy("gram").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
@@ -240,35 +255,18 @@ class ShingleJoin:
         a = rows.where("component != main").select("gram", F.col("class").alias("a"), F.col("component").alias("ca"), "hub")
         b = rows.select("gram", F.col("class").alias("b"), F.col("component").alias("cb"))
         # Pairs with the hub have been compared.
-        pairs = a.join(b, "gram").where("ca != cb and a != hub and b != hub").select(F.greatest("a", "b").alias("class"), F.least("a", "b").alias("hub")).distinct()
-
-        wanted = self._saved(pairs)
-        ids = wanted.select("class").union(wanted.select("hub")).distinct().join(members, "class").select("id").distinct()
-        cells = [f"p{i}" for i in range(PARITY_WORDS)]
-
-        def make(grams, bounds, _):
-            parity = parities(grams, bounds)
-            return {"class": pa.array(signatures(grams, bounds)), "n": pa.array(np.diff(bounds)), **{c: pa.array(parity[:, i].copy()) for i, c in enumerate(cells)}}
-
-        schema = "class long, n long, " + ", ".join(f"{c} long" for c in cells)
-        known = self._saved(self._per_block(self.docs.join(ids, "id", "left_semi"), make, schema).dropDuplicates(["class"]))
-        other = known.select(*[F.col(c).alias("hub" if c == "class" else f"o_{c}") for c in known.columns])
-        differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"o_{c}"))) for c in cells), F.lit(0))
-        # overlap >= percent * (n + m) / (100 + percent), so at most this share of n + m differs
-        return wanted.join(known, "class").join(other, "hub").where(
-            (differ * (100 + self.percent) <= (100 - self.percent) * (F.col("n") + F.col("o_n")))
-            & (100 * F.least("n", "o_n") >= self.percent * F.greatest("n", "o_n"))).select("class", "hub")
+        return a.join(b, "gram").where("ca != cb and a != hub and b != hub").select(F.greatest("a", "b").alias("class"), F.least("a", "b").alias("hub")).distinct()
 
     def run(self) -> DataFrame:
         signed = self.signed()
-        members = self._saved(signed.where("n > 0").groupBy("class").agg(F.min("id").alias("id")))
+        members = self._saved(signed.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", *PARITY)]))
         meetings = self.meetings(signed)
-        links = self.links(self._saved(meetings.where("class != hub").select("class", "hub").distinct()), members)
+        links = self.links(meetings.where("class != hub").select("class", "hub").distinct(), members)
         components = self.components(links)
-        more = self.links(self._saved(self.apart(meetings, components, members)), members)
+        more = self.links(self.apart(meetings, components), members)
         if not more.isEmpty():
             components = self.components(links.union(more))
-        grouped = members.join(components, "class", "left").select("class", "id", F.coalesce("component", "class").alias("component"))
+        grouped = members.select("class", "id").join(components, "class", "left").select("class", "id", F.coalesce("component", "class").alias("component"))
         least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
         names = grouped.join(least, "component").select("class", "component_id")
         return (signed.select("id", "n", F.when(F.col("n") > 0, F.col("class")).alias("class")).join(names, "class", "left")
