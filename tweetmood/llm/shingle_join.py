@@ -8,9 +8,10 @@ never lists all pairs of a group of copies:
 2. n-grams get one global order, frequent ones last.  Of two sets similar
    enough, the first few n-grams (the *prefix*) have one in common, so classes
    meet under shared prefix n-grams.
-3. Under each n-gram every class is compared with one of them.
-4. Where an n-gram still joins several components, classes of different
-   components are compared.
+3. Under each n-gram, every class picks the nearest one in another component
+   (at first each class is its own), and those pairs are compared.  This joins
+   large groups of copies in a few rounds.
+4. At last all pairs still in different components are compared.
 
 A pair is compared only if the classes' sizes and parity signatures, a lower
 bound of how many n-grams differ, allow it to be similar.
@@ -44,7 +45,11 @@ FREQUENT = 8
 #: ... if the list of such n-grams, which is broadcast, stays within this length; else the bar is raised.
 LONGEST_LIST = 1_000_000
 
-PARITY = [f"p{i}" for i in range(16)]  # columns of 64 cells each
+PARITY = [f"p{i}" for i in range(8)]  # columns of 64 cells each
+#: Classes that one task compares under one n-gram; larger groups are dealt out as pairs of blocks.
+GROUP = 4096
+#: Rounds of picking the nearest before all remaining pairs are compared.
+ROUNDS = 2
 #: Sets that one task holds to compare with a probe.
 TREE_SETS = 256
 
@@ -81,13 +86,13 @@ def signatures(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def parities(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each set, which of 1024 cells hold an odd number of its n-grams.
+    """For each set, which of 512 cells hold an odd number of its n-grams.
 
     Two sets differ in at least as many n-grams as their cells differ.
     """
     bits, texts = len(PARITY) * 64, len(bounds) - 1
     owner = np.repeat(np.arange(texts), np.diff(bounds))
-    cells = np.bincount(owner * bits + (grams >> np.uint64(54)).astype(np.int64), minlength=texts * bits) & 1
+    cells = np.bincount(owner * bits + (grams >> np.uint64(55)).astype(np.int64), minlength=texts * bits) & 1
     return np.packbits(cells.reshape(texts, bits).astype(np.uint8), axis=1, bitorder="little").view(np.int64)
 
 
@@ -132,6 +137,38 @@ def similar(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> list[boo
     return found
 
 
+def possible_pairs(run: np.ndarray, component: np.ndarray, size: np.ndarray, parity: np.ndarray, percent: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of the same run, in different components, that may be similar.
+
+    ``run`` ascends.  Unless ``every`` pair is asked for, each row has one with the nearest other.
+    """
+    firsts, seconds = [], []
+    nearest, partner = np.full(len(run), np.iinfo(np.int64).max), np.full(len(run), -1)
+    left, step = np.arange(len(run)), 0
+    while len(left):
+        step += 1
+        left = left[left + step < len(run)]
+        left = left[run[left] == run[left + step]]
+        a, b = left, left + step
+        fits = (component[a] != component[b]) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+        a, b = a[fits], b[fits]
+        differ = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+        # The overlap must be percent * (n + m) / (100 + percent), so at most this share of n + m differs.
+        fits = differ * (100 + percent) <= (100 - percent) * (size[a] + size[b])
+        a, b, differ = a[fits], b[fits], differ[fits]
+        if every:
+            firsts.append(a)
+            seconds.append(b)
+            continue
+        for own, other in ((a, b), (b, a)):
+            nearer = differ < nearest[own]
+            nearest[own[nearer]], partner[own[nearer]] = differ[nearer], other[nearer]
+    if every:
+        return (np.concatenate(firsts), np.concatenate(seconds)) if firsts else (left, left)
+    some = np.flatnonzero(partner >= 0)
+    return some, partner[some]
+
+
 class ShingleJoin:
     """One run of the join over ``docs`` (``id`` long, ``text``); intermediate tables go to the shared work folder."""
 
@@ -192,22 +229,50 @@ class ShingleJoin:
 
         rows = self._per_block(self.docs, make, "gram long, class long").distinct()
         together = Window.partitionBy("gram")
-        rows = rows.select("gram", "class", F.min("class").over(together).alias("hub"), F.max("class").over(together).alias("top"))
-        return self._saved(rows.where("hub < top").drop("top"))
-
-    def possible(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
-        """Those pairs (class, hub) that sizes and parities allow to be similar."""
-        own = members.select("class", "n", *PARITY)
-        other = members.select(F.col("class").alias("hub"), F.col("n").alias("m"), *[F.col(p).alias(f"hub_{p}") for p in PARITY])
-        differ = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"hub_{p}"))) for p in PARITY), F.lit(0))
-        # The overlap must be percent * (n + m) / (100 + percent), so at most this share of n + m differs.
-        return pairs.join(own, "class").join(other, "hub").where(
-            (differ * (100 + self.percent) <= (100 - self.percent) * (F.col("n") + F.col("m")))
-            & (100 * F.least("n", "m") >= self.percent * F.greatest("n", "m"))).select("class", "hub")
+        rows = rows.select("gram", "class", F.count("*").over(together).alias("size"))
+        return self._saved(rows.where("size > 1"))
+
+    def pairs(self, meetings: DataFrame, members: DataFrame, components: DataFrame | None, every: bool) -> DataFrame:
+        """Pairs (class, hub) to compare: under each n-gram the nearest of another component, or ``every`` possible one."""
+        percent = self.percent
+        known = members.select("class", F.col("n"), *PARITY)
+        if components is None:
+            known = known.withColumn("component", F.col("class"))
+        else:
+            known = known.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
+        count = F.ceil(F.col("size") / GROUP).cast("int")
+        own = F.pmod(F.hash("class"), count)
+        blocks_of = F.transform(F.sequence(F.lit(0), count - 1), lambda other: F.least(own, other) * count + F.greatest(own, other))
+        rows = (meetings.select("gram", "class", F.explode(F.when(F.col("size") <= GROUP, F.array(F.lit(0))).otherwise(blocks_of)).alias("part"))
+                .join(known, "class").repartition("gram", "part").sortWithinPartitions("gram", "part")
+                .select("gram", "part", "class", "component", "n", *PARITY))
+
+        def find(table: pa.Table) -> pa.RecordBatch:
+            column = lambda name: np.asarray(table[name].combine_chunks())
+            gram, part, names = column("gram"), column("part"), column("class")
+            run = np.concatenate([[0], np.cumsum((gram[1:] != gram[:-1]) | (part[1:] != part[:-1]))])
+            a, b = possible_pairs(run, column("component"), column("n"), np.column_stack([column(p).view(np.uint64) for p in PARITY]), percent, every)
+            found = np.unique(np.column_stack([np.maximum(names[a], names[b]), np.minimum(names[a], names[b])]), axis=0)
+            return pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["class", "hub"])
+
+        def work(batches: Batches) -> Batches:
+            waiting = None
+            for batch in batches:
+                table = pa.Table.from_batches([batch]) if waiting is None else pa.concat_tables([waiting, pa.Table.from_batches([batch])])
+                if table.num_rows:
+                    gram, part = np.asarray(table["gram"].combine_chunks()), np.asarray(table["part"].combine_chunks())
+                    ended = np.flatnonzero((gram != gram[-1]) | (part != part[-1]))  # the last group may go on
+                    cut = int(ended[-1]) + 1 if len(ended) else 0
+                    if cut:
+                        yield find(table.slice(0, cut))
+                    waiting = table.slice(cut)
+            if waiting is not None:
+                yield find(waiting)
+
+        return self._saved(map_batches(rows, work, "class long, hub long").distinct())
 
     def links(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
         """Those pairs (class, hub) whose sets are similar; ``members`` has a document for each class."""
-        pairs = self._saved(self.possible(pairs, members))
         percent, schema = self.percent, "class long, grams binary"
         wanted = pairs.select("class").union(pairs.select("hub")).distinct().join(members, "class").select("id", "class")
 
@@ -246,26 +311,19 @@ class ShingleJoin:
             if new.where("component < before").isEmpty():
                 return labels
 
-    def apart(self, meetings: DataFrame, components: DataFrame) -> DataFrame:
-        """Pairs (class, hub) that share a prefix n-gram and lie in different components."""
-        rows = meetings.join(components, "class", "left").select("gram", "class", "hub", F.coalesce("component", "class").alias("component"))
-        parts = rows.groupBy("gram", "component").count()
-        largest = parts.groupBy("gram").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-        rows = rows.join(largest.where("parts > 1"), "gram")
-        a = rows.where("component != main").select("gram", F.col("class").alias("a"), F.col("component").alias("ca"), "hub")
-        b = rows.select("gram", F.col("class").alias("b"), F.col("component").alias("cb"))
-        # Pairs with the hub have been compared.
-        return a.join(b, "gram").where("ca != cb and a != hub and b != hub").select(F.greatest("a", "b").alias("class"), F.least("a", "b").alias("hub")).distinct()
-
     def run(self) -> DataFrame:
         signed = self.signed()
         members = self._saved(signed.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", *PARITY)]))
-        meetings = self.meetings(signed)
-        links = self.links(meetings.where("class != hub").select("class", "hub").distinct(), members)
-        components = self.components(links)
-        more = self.links(self.apart(meetings, components), members)
-        if not more.isEmpty():
-            components = self.components(links.union(more))
+        meetings, links, components = self.meetings(signed), None, None
+        for turn in range(ROUNDS + 1):
+            pairs = self.pairs(meetings, members, components, every=turn == ROUNDS)
+            if turn == 0:  # a class without a possible partner never gets one
+                some = pairs.select("class").union(pairs.select("hub")).distinct()
+                meetings, members_left = self._saved(meetings.join(some, "class", "left_semi")), members.join(some, "class", "left_semi")
+                members_left = self._saved(members_left)
+            found = self.links(pairs, members_left)
+            links = found if links is None else links.union(found)
+            components = self.components(links)
         grouped = members.select("class", "id").join(components, "class", "left").select("class", "id", F.coalesce("component", "class").alias("component"))
         least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
         names = grouped.join(least, "component").select("class", "component_id")
