@@ -46,6 +46,10 @@ FREQUENT = 8
 LONGEST_LIST = 1_000_000
 
 PARITY = [f"p{i}" for i in range(8)]  # columns of 64 cells each
+#: Cells of the parity signature that a pair must pass before its sets are fetched.
+FINE_CELLS = 4096
+#: Ids that are broadcast to pick out texts; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 #: Classes that one task compares under one n-gram; larger groups are dealt out as pairs of blocks.
 GROUP = 4096
 #: Rounds of picking the nearest before all remaining pairs are compared.
@@ -85,14 +89,14 @@ def signatures(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
 
-def parities(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each set, which of 512 cells hold an odd number of its n-grams.
+def parities(grams: np.ndarray, bounds: np.ndarray, bits: int = 64 * len(PARITY)) -> np.ndarray:
+    """For each set, which of ``bits`` cells (a power of two) hold an odd number of its n-grams.
 
     Two sets differ in at least as many n-grams as their cells differ.
     """
-    bits, texts = len(PARITY) * 64, len(bounds) - 1
+    texts = len(bounds) - 1
     owner = np.repeat(np.arange(texts), np.diff(bounds))
-    cells = np.bincount(owner * bits + (grams >> np.uint64(55)).astype(np.int64), minlength=texts * bits) & 1
+    cells = np.bincount(owner * bits + (grams >> np.uint64(65 - bits.bit_length())).astype(np.int64), minlength=texts * bits) & 1
     return np.packbits(cells.reshape(texts, bits).astype(np.uint8), axis=1, bitorder="little").view(np.int64)
 
 
@@ -271,17 +275,37 @@ class ShingleJoin:
 
         return self._saved(map_batches(rows, work, "class long, hub long").distinct())
 
-    def links(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
+    def _of_classes(self, classes: DataFrame, members: DataFrame, make, schema: str) -> DataFrame:
+        """What ``make`` says of one text of each class."""
+        ids = self._saved(classes.join(members, "class").select("id").distinct())
+        few = ids.count() <= BROADCAST_IDS
+        texts = self.docs.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+        return self._saved(self._per_block(texts, make, schema).dropDuplicates(["class"]))
+
+    def fine_parities(self, members: DataFrame) -> DataFrame:
+        """(class, cells) of all members."""
+
+        def make(grams, bounds, ids):
+            cells = parities(grams, bounds, FINE_CELLS)
+            at = np.arange(len(cells) + 1) * cells.shape[1]
+            return {"class": pa.array(signatures(grams, bounds)), "cells": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(cells.ravel()))}
+
+        return self._of_classes(members.select("class"), members, make, "class long, cells array<long>")
+
+    def links(self, pairs: DataFrame, members: DataFrame, fine: DataFrame) -> DataFrame:
         """Those pairs (class, hub) whose sets are similar; ``members`` has a document for each class."""
-        percent, schema = self.percent, "class long, grams binary"
-        wanted = pairs.select("class").union(pairs.select("hub")).distinct().join(members, "class").select("id", "class")
+        percent = self.percent
+        differ = F.aggregate(F.zip_with("cells", "hub_cells", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda sum_, n: sum_ + n)
+        sized = fine.join(members.select("class", "n"), "class")
+        other = sized.select(F.col("class").alias("hub"), F.col("cells").alias("hub_cells"), F.col("n").alias("m"))
+        pairs = self._saved(pairs.join(sized, "class").join(other, "hub")
+                            .where(differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("m"))).select("class", "hub"))
 
         def make(grams, bounds, ids):
             data = grams.tobytes()
             return {"class": pa.array(signatures(grams, bounds)), "grams": pa.array([data[8 * a : 8 * b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())}
 
-        texts = self.docs.join(wanted.select("id").distinct(), "id", "left_semi")
-        sets = self._saved(self._per_block(texts, make, schema).dropDuplicates(["class"]))
+        sets = self._of_classes(pairs.select("class").union(pairs.select("hub")).distinct(), members, make, "class long, grams binary")
 
         sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("trees"))
         dealt = pairs.join(sizes, "hub").select("hub", F.pmod(F.hash("class"), "trees").alias("tree"), "class")
@@ -319,9 +343,10 @@ class ShingleJoin:
             pairs = self.pairs(meetings, members, components, every=turn == ROUNDS)
             if turn == 0:  # a class without a possible partner never gets one
                 some = pairs.select("class").union(pairs.select("hub")).distinct()
-                meetings, members_left = self._saved(meetings.join(some, "class", "left_semi")), members.join(some, "class", "left_semi")
-                members_left = self._saved(members_left)
-            found = self.links(pairs, members_left)
+                meetings = self._saved(meetings.join(some, "class", "left_semi"))
+                members_left = self._saved(members.join(some, "class", "left_semi"))
+                fine = self.fine_parities(members_left)
+            found = self.links(pairs, members_left, fine)
             links = found if links is None else links.union(found)
             components = self.components(links)
         grouped = members.select("class", "id").join(components, "class", "left").select("class", "id", F.coalesce("component", "class").alias("component"))
