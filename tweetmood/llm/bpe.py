@@ -126,6 +126,8 @@ class ByteBpe:
                 return True
 
     def _encode_piece(self, piece: str) -> bytes:
+        if piece[-1:] in (".", ",") and piece[1:-1].isalpha() and piece[0] == " ":  # a word, likely known, and a mark
+            return self._spaced[piece[1:-1]] + self._first[piece[-1]]
         words = [piece] if piece.lstrip(" ").isalpha() and piece[1:2] != " " else PRE_TOKENS.findall(piece)
         ids = [i for word in words for i in self.encode_bytes(word.encode())]
         return array("i", ids).tobytes()

@@ -48,6 +48,8 @@ FILE_IDS = 4_000_000
 #: Pieces a worker remembers; beyond that it starts anew, which only costs time.
 REMEMBERED = 1_000_000
 
+STOPS = (".", ",")
+
 
 class EliasFano:
     """An ascending sequence of non-negative integers in near-minimal space."""
@@ -128,7 +130,7 @@ class TokenFile:
 
 
 class WordTokenizer(dict):
-    """Maps a piece of text without blanks to its packed ids, for tokenizers that drop white space."""
+    """Maps a piece of text without blanks to its packed ids, for tokenizers that drop case and white space."""
 
     def __init__(self, file: bytes):
         super().__init__()
@@ -136,21 +138,30 @@ class WordTokenizer(dict):
         self._tokenizer = Tokenizer.from_buffer(file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = ["ab", "cd,", "'s", "12"]
-        whole, parts = self._ids([" ".join(probe)])[0], self._ids(probe)
+        probe = ["ab", "cd", ",", "'s", "12"]
+        whole, parts = self._ids(["AB cd,\n's 12"])[0], self._ids(probe)
         if whole != [i for ids in parts for i in ids]:
-            raise ValueError("a tokenizer is needed whose tokens end at white space")
+            raise ValueError("a tokenizer is needed that drops case and white space")
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    @staticmethod
+    def _core(piece: str) -> tuple[str, str]:
+        """A piece as a word and the mark that ends it, if its ids are those of both."""
+        word, stop = (piece[:-1], piece[-1]) if piece[-1:] in STOPS and piece[:-1].isalpha() else (piece, "")
+        return word.lower() if word.isascii() else word, stop
+
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and how many each has."""
-        cut = [text.split(" ") if text else [] for text in texts]
+        cut = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
         if len(self) > REMEMBERED:
             self.clear()
-        new = list(set().union(*cut).difference(self))
-        self.update(zip(new, [array("I", ids).tobytes() for ids in self._ids(new)] if new else []))
+        # Most new pieces are known words with a mark behind them or in another case.
+        new = {piece: self._core(piece) for piece in set().union(*cut).difference(self)}
+        cores = list({*(core for core, _ in new.values()), *STOPS}.difference(self))
+        self.update(zip(cores, [array("I", ids).tobytes() for ids in self._ids(cores)] if cores else []))
+        self.update({piece: self[core] + self[stop] if stop else self[core] for piece, (core, stop) in new.items()})
         last = np.uint32(end).tobytes()
         packed = [b"".join(map(self.__getitem__, pieces)) + last for pieces in cut]
         return np.frombuffer(b"".join(packed), np.uint32), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
