@@ -90,7 +90,7 @@ class Neighbours:
             if len(rows) and k:
                 cosines = self._unit(terms[rows] @ self._project) @ self._vectors.T
                 near = np.argpartition(cosines, -k, axis=1)[:, -k:]
-                likeness = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-6)
+                likeness = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-3)
                 votes = self._weights[near] * likeness**8
                 out[rows] = (votes * self._votes[near]).sum(axis=1) / votes.sum(axis=1)
         return np.clip(out, 0, 1)
