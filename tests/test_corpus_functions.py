@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tweetmood.functions.corpus import file_reject_reason, has_three_parts, movie_of, parse_tweet_line
+from tweetmood.functions.corpus import file_reject_reason, has_three_parts, movie_of, with_parsed_line
 from tweetmood.functions.times import time_form, tweet_time
 from tweetmood.operators import geo
 
@@ -54,11 +54,17 @@ def test_json_lines(spark):
         ('{"text":"a","datetime":"d"} extra', "not_json", None, None),
         ('{"text":"a","datetime":"d"}{"b":1}', "not_json", None, None),
         ('[{"text":"a","datetime":"d"}]', "not_json", None, None),
+        ('{"text":"a","datetime":"d"}] garbage', "not_json", None, None),
+        ('{"text":"a","datetime":"d"}] [{"b":1}', "not_json", None, None),
+        ('{"text":"a]","datetime":"d","likes":1,"likes":2}', None, "a]", "d"),
+        ('{"text":"a","text":"b","datetime":"d","user":{"x":1,"x":2}}', None, "b", "d"),
+        ('{"text":1.50,"datetime":1775037600.0}', None, "1.50", "1775037600.0"),
+        ('{"text":7.0,"datetime": 1e3}', None, "7.0", "1e3"),
         ("", "blank", None, None),
         ("  \t", "blank", None, None),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "line string")
-    rows = df.select(parse_tweet_line(F.col("line")).alias("p")).select("p.*").collect()
+    rows = with_parsed_line(df).select("reason", "text", "time").collect()
     for (line, reason, text, time), row in zip(cases, rows):
         assert row["reason"] == reason, line
         if reason is None:
@@ -71,6 +77,9 @@ def test_tweet_times(spark):
         ("2026-04-01T10:00:00Z", "iso", dt.datetime(2026, 4, 1, 10, 0, 0)),
         ("Wed Apr 01 10:00:00 +0000 2026", "twitter", dt.datetime(2026, 4, 1, 10, 0, 0)),
         ("1775037600", "epoch", dt.datetime(2026, 4, 1, 10, 0, 0)),
+        ("0001775037600", "epoch", dt.datetime(2026, 4, 1, 10, 0, 0)),
+        ("99999999999999999999", "epoch", None),
+        ("2026-04-01 10:00:00\n", "other", None),
         ("2026-02-30 10:00:00", "space", None),
         ("yesterday", "other", None),
         (None, "null", None),
@@ -84,13 +93,13 @@ def test_tweet_times(spark):
 def test_geo_lines(spark):
     lines = [
         " New York = 40.7,-74.0", "boston=1,1", "BOSTON=42.3,-71.0", "trail=5,5=", "blank= ", "=9,9",
-        "default=0,0", "# c=1", "", "noequals", "empty=", "a=b=c", "  # x=1",
+        "default=0,0", "# c=1", "", "noequals", "empty=", "a=b=c", "  # x=1", "y=1,1=\r", "z=\r",
     ]
     df = spark.createDataFrame([(i + 1, l) for i, l in enumerate(lines)], "line_no bigint, line string")
     got = {r["city_key"]: r["location"] for r in geo.city_geo_map(df).collect()}
-    assert got == {"new york": "40.7,-74.0", "boston": "42.3,-71.0", "trail": "5,5", "blank": "", "": "9,9", "default": "0,0"}
+    assert got == {"new york": "40.7,-74.0", "boston": "42.3,-71.0", "trail": "5,5", "blank": "", "": "9,9", "default": "0,0", "z": ""}
     dropped = {r["line_no"]: r["reason"] for r in geo.geo_lines_dropped(df).collect()}
-    assert dropped == {2: "overridden", 8: "comment", 9: "empty", 10: "no_equals", 11: "parts", 12: "parts", 13: "comment"}
+    assert dropped == {2: "overridden", 8: "comment", 9: "empty", 10: "no_equals", 11: "parts", 12: "parts", 13: "comment", 14: "parts"}
     conflicts = geo.geo_key_conflicts(df).collect()
     assert [(r["city_key"], r["locations"], r["winner"]) for r in conflicts] == [("boston", ["1,1", "42.3,-71.0"], "42.3,-71.0")]
 

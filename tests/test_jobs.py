@@ -112,3 +112,9 @@ def test_city_daily_totals_match_movie_daily_totals(spark, small_dir):
     assert city_days == movie_days
     docs = scoring.documents(scoring.svm_scored_lines(Inputs(spark, small_dir))).count()
     assert by_city.agg(F.sum("total")).first()[0] == docs
+
+
+def test_scoring_takes_only_needed_columns(spark, small_dir):
+    plan = scoring.movie_sentiment_summary(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    entering = next(line for line in plan.split("MapInArrow", 1)[1].splitlines()[1:] if "Project" in line)
+    assert not any(f"{name}#" in entering.split(" AS ")[0] for name in ("path", "line_no", "modified", "tokens"))

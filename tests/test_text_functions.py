@@ -78,3 +78,17 @@ def test_term_frequencies_long_row(spark):
     row = with_term_frequencies(df, "tokens").first()
     assert sum(row["tfs"]) == 3000.0
     assert len(row["buckets"]) == len(set(row["buckets"]))
+
+
+def test_long_stopword_lists_work_like_short_ones(spark):
+    import itertools
+
+    from tweetmood.operators.features import with_clean_tokens
+
+    letters = "abcdefghijklmnop"
+    words = ["".join(w) for w in itertools.product(letters, repeat=4)]
+    texts = [(i, f"{words[7 * i]} kept {words[i]} also{words[i]}") for i in range(200)]
+    rows = with_clean_tokens(spark.createDataFrame(texts, "id int, text string").repartition(5), "text", spark.createDataFrame([(w,) for w in words], "word string"))
+    assert len(words) > 50_000
+    stop = set(words)
+    assert {r.id: r.tokens for r in rows.collect()} == {i: [t for t in text.split() if t not in stop] for i, text in texts}

@@ -71,14 +71,25 @@ _BLANK = r"^\s*$"
 _OBJECT_START = r"^\s*\{"
 
 
+def _as_written(raw: Column, key: str, value: Column) -> Column:
+    """A field as a string; a number as the line writes it, not as a parser would print it."""
+    number = F.try_variant_get(value, "$", "double")
+    written = F.regexp_extract_all(raw, F.lit(rf'(?<!\\)"{key}"\s*:\s*(-?\d[0-9eE.+-]*)'), F.lit(1))
+    same = F.filter(written, lambda w: w.try_cast("double") == number)
+    plain = F.try_variant_get(value, "$", "string")
+    return F.when(F.schema_of_variant(value).rlike(_NUMBER_TYPES), F.coalesce(F.try_element_at(same, F.lit(-1)), plain)).otherwise(plain)
+
+
 def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``reason`` (null when accepted), ``text`` and ``time`` parsed from a corpus line.
 
     A line is accepted when, ignoring surrounding whitespace, it is exactly
     one JSON object in strict syntax whose ``text`` is a string or number
-    and whose ``datetime`` is a string, number or null.  The line is wrapped
-    in brackets before parsing so that trailing text or a second value makes
-    it invalid instead of being ignored.  Reasons, in order: blank,
+    and whose ``datetime`` is a string, number or null.  Of a repeated key the
+    last value counts, and numbers keep the characters they are written with.
+    The line is wrapped in brackets before parsing so that trailing text or a
+    second value makes it invalid instead of being ignored; text that closes
+    the bracket itself does not fit into braces.  Reasons, in order: blank,
     not_json, no_text, null_text, bad_text, no_datetime, bad_datetime.
 
     The parse runs in stages, each materialised as a column, so every line
@@ -86,11 +97,13 @@ def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
     keeps later filters on ``reason`` from being pushed below the parse
     and evaluating it a second time.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(line)
+    closed = F.when(raw.contains("]"), F.try_parse_json(F.concat(F.lit('{"line":'), raw, F.lit("}"))).isNotNull()).otherwise(True)
     staged = df.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))))
     single = F.col("_json").isNotNull() & F.try_variant_get("_json", "$[1]", "variant").isNull()
     staged = staged.withColumn(
-        "_obj", F.when(raw.rlike(_OBJECT_START) & single, F.try_variant_get("_json", "$[0]", "variant"))
+        "_obj", F.when(raw.rlike(_OBJECT_START) & single & closed, F.try_variant_get("_json", "$[0]", "variant"))
     )
     staged = staged.withColumn("_text_v", F.try_variant_get("_obj", "$.text", "variant")).withColumn(
         "_time_v", F.try_variant_get("_obj", "$.datetime", "variant")
@@ -112,36 +125,8 @@ def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
     )
     parsed = F.struct(
         reason.alias("reason"),
-        F.try_variant_get(text_v, "$", "string").alias("text"),
-        F.try_variant_get(time_v, "$", "string").alias("time"),
+        _as_written(raw, "text", text_v).alias("text"),
+        _as_written(raw, "datetime", time_v).alias("time"),
     )
     keep = [c for c in df.columns]
     return staged.select(*keep, F.inline_outer(F.array(parsed)))
-
-
-def parse_tweet_line(line: Column) -> Column:
-    """Single-expression form of :func:`with_parsed_line`, for small inputs and tests."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    obj = F.when(line.rlike(_OBJECT_START) & single, F.try_variant_get(wrapped, "$[0]", "variant"))
-    text_v = F.try_variant_get(obj, "$.text", "variant")
-    time_v = F.try_variant_get(obj, "$.datetime", "variant")
-
-    def scalar_ok(v: Column) -> Column:
-        kind = F.schema_of_variant(v)
-        return (kind == "STRING") | kind.rlike(_NUMBER_TYPES)
-
-    reason = (
-        F.when(line.rlike(_BLANK), F.lit("blank"))
-        .when(obj.isNull(), F.lit("not_json"))
-        .when(text_v.isNull(), F.lit("no_text"))
-        .when(F.is_variant_null(text_v), F.lit("null_text"))
-        .when(~scalar_ok(text_v), F.lit("bad_text"))
-        .when(time_v.isNull(), F.lit("no_datetime"))
-        .when(~(F.is_variant_null(time_v) | scalar_ok(time_v)), F.lit("bad_datetime"))
-    )
-    return F.struct(
-        reason.alias("reason"),
-        F.try_variant_get(obj, "$.text", "string").alias("text"),
-        F.try_variant_get(obj, "$.datetime", "string").alias("time"),
-    )

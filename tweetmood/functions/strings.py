@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CONTROL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def trim_control(c: Column) -> Column:
@@ -24,5 +24,5 @@ def split_dropping_trailing_empty(c: Column, sep: str) -> Column:
     ``sep`` is a single literal character.  An input made only of separators
     gives an empty array.
     """
-    body = F.regexp_replace(c, "[" + sep + "]+$", "")
+    body = F.regexp_replace(c, "[" + sep + "]+\\z", "")
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, "[" + sep + "]"))

@@ -36,7 +36,7 @@ CLEANING_PATTERNS: tuple[str, ...] = (
 # Tokens are the pieces between runs of non-word characters that consist of
 # ASCII letters only.
 TOKEN_SPLIT = r"\W+"
-TOKEN_SHAPE = r"^[a-zA-Z]+$"
+TOKEN_SHAPE = r"^[a-zA-Z]+\z"
 
 
 def delete_newlines(text: Column) -> Column:
@@ -61,12 +61,9 @@ def remove_stopwords(tokens: Column, stopwords: Sequence[str]) -> Column:
     """Drop tokens equal to a stop word, keeping order and repeats.
 
     Matching is exact (case and blanks matter).  The words become an
-    ``IN`` list, which the optimizer turns into a hash-set probe.  Callers
-    pass a list whose size they have checked; see
-    :func:`tweetmood.operators.features.with_clean_tokens` for the join-based
-    path used when the list is too large to inline.
+    ``IN`` list, which the optimizer turns into a hash-set probe.
     """
-    words = sorted(set(stopwords))
+    words = sorted({w for w in stopwords if w.isascii() and w.isalpha()})  # no other can equal a token
     if not words:
         return tokens
     return F.filter(tokens, lambda t: ~t.isin(words))
@@ -79,4 +76,4 @@ def clean_tokens(text: Column, stopwords: Sequence[str]) -> Column:
 
 def can_match_token(word: Column) -> Column:
     """True when a stop word could equal some token (non-empty, only a-z)."""
-    return F.coalesce(word.rlike("^[a-z]+$"), F.lit(False))
+    return F.coalesce(word.rlike(r"^[a-z]+\z"), F.lit(False))

@@ -11,10 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The four shapes of the tweet time field.
-SPACE_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
-TWITTER_SHAPE = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) (\d{2}:\d{2}:\d{2}) \+0000 (\d{4})$"
-EPOCH_SHAPE = r"^\d+$"
+SPACE_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
+TWITTER_SHAPE = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) (\d{2}:\d{2}:\d{2}) \+0000 (\d{4})\z"
+EPOCH_SHAPE = r"^\d+\z"
+
+# The last second since the epoch that a timestamp can hold.
+LAST_SECOND = (2**63 - 1) // 1_000_000
 
 # English month abbreviations in calendar order, three letters each.
 MONTH_NAMES = "JanFebMarAprMayJunJulAugSepOctNovDec"
@@ -37,7 +40,7 @@ def tweet_time(value: Column) -> Column:
 
     The space and ISO forms are calendar times in UTC, the Twitter form has
     a fixed ``+0000`` offset, and a string of digits counts seconds since the
-    epoch.  Impossible dates give null rather than an error, and no step
+    epoch.  Impossible dates and times beyond a timestamp's range give null rather than an error, and no step
     depends on the session time zone.
     """
     iso_as_space = F.regexp_replace(F.regexp_replace(value, "Z$", ""), "T", " ")
@@ -49,12 +52,13 @@ def tweet_time(value: Column) -> Column:
         F.regexp_extract(value, TWITTER_SHAPE, 2), F.lit(" "),
         F.regexp_extract(value, TWITTER_SHAPE, 3),
     )
-    epoch = F.timestamp_add("SECOND", value.try_cast("bigint"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    seconds = value.try_cast("bigint")
+    epoch = F.timestamp_add("SECOND", F.when(seconds <= LAST_SECOND, seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return (
         F.when(value.rlike(SPACE_SHAPE), value.try_cast("timestamp_ntz"))
         .when(value.rlike(ISO_SHAPE), iso_as_space.try_cast("timestamp_ntz"))
         .when(value.rlike(TWITTER_SHAPE), twitter_as_space.try_cast("timestamp_ntz"))
-        .when(value.rlike(EPOCH_SHAPE) & (F.length(value) <= 12), epoch)
+        .when(value.rlike(EPOCH_SHAPE), epoch)
     )
 
 

@@ -1,10 +1,7 @@
 """Token lists and hashed term-frequency features.
 
-The stop-word list is small in practice (a fixed file of about a hundred
-lines), so it is collected once and inlined into the cleaning expression as
-a hash-set probe.  Its size is checked first: beyond ``MAX_INLINE_STOPWORDS``
-words the removal runs as an exact anti join instead, which needs a shuffle
-but no driver-side list.
+The stop-word list is a vocabulary file, so it is collected once and inlined
+into the cleaning expression as a hash-set probe, whatever its length.
 """
 
 from __future__ import annotations
@@ -16,14 +13,15 @@ from tweetmood import HASH_BUCKETS
 from tweetmood.functions.hashing import with_term_frequencies
 from tweetmood.functions.text import clean_text, remove_stopwords, tokenize
 
-MAX_INLINE_STOPWORDS = 50_000
+#: More words than any language's vocabulary; a longer list is a mistake in the input.
+MAX_STOPWORDS = 2_000_000
 
 
-def stopword_list(stopwords: DataFrame, limit: int = MAX_INLINE_STOPWORDS) -> list[str] | None:
-    """The distinct stop words, or None when there are more than ``limit``."""
-    words = stopwords.select("word").where(F.col("word").isNotNull()).distinct().limit(limit + 1).collect()
-    if len(words) > limit:
-        return None
+def stopword_list(stopwords: DataFrame) -> list[str]:
+    """The distinct stop words; more than ``MAX_STOPWORDS`` are an error."""
+    words = stopwords.select("word").where(F.col("word").isNotNull()).distinct().limit(MAX_STOPWORDS + 1).collect()
+    if len(words) > MAX_STOPWORDS:
+        raise ValueError(f"more than {MAX_STOPWORDS} stop words")
     return sorted(r["word"] for r in words)
 
 
@@ -36,27 +34,7 @@ def with_clean_tokens(
     """Add ``out``: the row's cleaned tokens without stop words (order and repeats kept)."""
     text_col = F.col(text) if isinstance(text, str) else text
     words = stopwords if isinstance(stopwords, list) else stopword_list(stopwords)
-    if words is not None:
-        return df.withColumn(out, remove_stopwords(tokenize(clean_text(text_col)), words))
-    return _remove_stopwords_by_join(df, text_col, stopwords, out)
-
-
-def _remove_stopwords_by_join(df: DataFrame, text: Column, stopwords: DataFrame, out: str) -> DataFrame:
-    base = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_toks", tokenize(clean_text(text)))
-    words = stopwords.select(F.col("word").alias("_tok")).where(F.col("_tok").isNotNull()).distinct()
-    kept = (
-        base.select("_rid", F.posexplode_outer("_toks").alias("_pos", "_tok"))
-        .where(F.col("_tok").isNotNull())
-        .join(words, "_tok", "left_anti")
-        .groupBy("_rid")
-        .agg(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))).alias("_kept"))
-    )
-    empty = F.array().cast("array<string>")
-    return (
-        base.join(kept, "_rid", "left")
-        .withColumn(out, F.coalesce(F.transform("_kept", lambda x: x["_tok"]), empty))
-        .drop("_rid", "_toks", "_kept")
-    )
+    return df.withColumn(out, remove_stopwords(tokenize(clean_text(text_col)), words))
 
 
 def with_features(df: DataFrame, tokens: str = "tokens", num_buckets: int = HASH_BUCKETS) -> DataFrame:

@@ -21,18 +21,9 @@ class Inputs:
         self.tables = Tables(spark, tables_dir)
 
     @cached_property
-    def stopwords(self) -> list[str] | DataFrame:
-        """The stop words as a list when small enough to inline, else the table."""
-        table = self.tables.stopwords()
-        words = stopword_list(table)
-        return table if words is None else words
-
-    @cached_property
-    def stopword_names(self) -> list[str]:
-        """Distinct stop words, as stored with a saved model."""
-        if isinstance(self.stopwords, list):
-            return self.stopwords
-        return sorted(r[0] for r in self.tables.stopwords().select("word").distinct().collect())
+    def stopwords(self) -> list[str]:
+        """The distinct stop words, as stored with a saved model."""
+        return stopword_list(self.tables.stopwords())
 
     def tokens(self, df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
         return with_clean_tokens(df, text, self.stopwords, out)

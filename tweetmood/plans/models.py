@@ -180,7 +180,7 @@ class SvmModel:
 
 def svm_key(inputs: Inputs, max_iter: int) -> str:
     train = inputs.tables.train_tweets()
-    return fingerprint(SVM_SOLVER, content_digest(train), inputs.stopword_names, max_iter, HASH_BUCKETS)
+    return fingerprint(SVM_SOLVER, content_digest(train), inputs.stopwords, max_iter, HASH_BUCKETS)
 
 
 def train_svm(inputs: Inputs, max_iter: int = 200, path: str | None = None, checkpoint_every: int = 1) -> SvmModel:
@@ -195,7 +195,7 @@ def train_svm(inputs: Inputs, max_iter: int = 200, path: str | None = None, chec
         spark, rows, max_iter=max_iter, snapshot_at=limits, progress=progress, checkpoint_every=checkpoint_every
     )
     figures = {"steps": int(fit.steps[0]), "max_iter": max_iter, "n_train": int(fit.n_rows[0]), "key": key}
-    persistence.save_svm(spark, path, fit.weights[0], inputs.stopword_names, **figures)
+    persistence.save_svm(spark, path, fit.weights[0], inputs.stopwords, **figures)
     if all(k in fit.snapshots for k in limits):
         save_snapshots(spark, path, {k: (fit.snapshots[k][0][0], int(fit.snapshots[k][1][0])) for k in limits})
     meta = persistence.load_metadata(spark, path, "svm")
@@ -242,7 +242,7 @@ class NbModel:
 
 def nb_key(inputs: Inputs) -> str:
     train = inputs.tables.train_tweets()
-    return fingerprint(NB_SOLVER, content_digest(train), inputs.stopword_names, HASH_BUCKETS)
+    return fingerprint(NB_SOLVER, content_digest(train), inputs.stopwords, HASH_BUCKETS)
 
 
 def fit_nb(inputs: Inputs) -> NaiveBayesFit:
@@ -256,7 +256,7 @@ def train_nb(inputs: Inputs, path: str | None = None) -> NbModel:
     key = nb_key(inputs)
     path = path or f"{model_root(spark)}/nb-{key}"
     fit = fit_nb(inputs)
-    persistence.save_naive_bayes(spark, path, fit, inputs.stopword_names)
+    persistence.save_naive_bayes(spark, path, fit, inputs.stopwords)
     meta, params, models = persistence.load_naive_bayes(spark, path)
     return NbModel(path, meta, params, models)
 

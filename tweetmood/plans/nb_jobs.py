@@ -139,10 +139,10 @@ def model_save_reload(spark: SparkSession, tables_dir: str, target: str | None =
     svm = svm_model(inputs)
     svm_path, nb_path = target + "/svm", target + "/nb"
     figures = {k: svm.metadata[k] for k in ("steps", "max_iter", "n_train")}
-    persistence.save_svm(spark, svm_path, svm.weights, inputs.stopword_names, **figures)
-    persistence.save_svm(spark, svm_path, svm.weights, inputs.stopword_names, **figures)
+    persistence.save_svm(spark, svm_path, svm.weights, inputs.stopwords, **figures)
+    persistence.save_svm(spark, svm_path, svm.weights, inputs.stopwords, **figures)
     fit = fit_nb(inputs)
-    persistence.save_naive_bayes(spark, nb_path, fit, inputs.stopword_names)
+    persistence.save_naive_bayes(spark, nb_path, fit, inputs.stopwords)
     for path, wrong in ((svm_path, "nb"), (nb_path, "svm")):
         try:
             persistence.load_metadata(spark, path, wrong)

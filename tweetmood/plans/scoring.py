@@ -31,11 +31,23 @@ MIN_MOVIE_TWEETS = 100
 SAMPLE_FRACTION = 0.01
 
 
+def svm_sentiments(inputs: Inputs, *keep: str, lines: DataFrame | None = None) -> DataFrame:
+    """The columns ``keep`` of accepted lines, with ``sentiment`` from the SVM.
+
+    Spark cannot prune columns across the scoring stage, so only these and
+    the features enter it.
+    """
+    lines = corpus.accepted_lines(inputs.tables.tweet_lines()) if lines is None else lines
+    feats = inputs.features(lines).select(*keep, "buckets", "tfs")
+    scored = with_margin(inputs.spark, feats, svm_model(inputs).weights)
+    return scored.select(*keep, svm_sentiment(F.col("margin")).alias("sentiment"))
+
+
 def svm_scored_lines(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
     """Accepted lines with ``sentiment`` from the SVM and ``location`` from the geo map."""
     lines = inputs.tables.tweet_lines() if lines is None else lines
     model = svm_model(inputs)
-    feats = inputs.features(corpus.accepted_lines(lines))
+    feats = inputs.features(corpus.accepted_lines(lines)).drop("tokens")
     scored = with_margin(inputs.spark, feats, model.weights).withColumn("sentiment", svm_sentiment(F.col("margin")))
     return geo.with_location(scored, "cityname", geo.city_geo_map(inputs.tables.geo_lines()))
 
@@ -115,7 +127,7 @@ def _pos_neg() -> list[Column]:
 
 def movie_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive and negative documents per city, genre and movie, as written."""
-    docs = svm_scored_lines(Inputs(spark, tables_dir))
+    docs = svm_sentiments(Inputs(spark, tables_dir), "cityname", "genre", "moviename")
     return summarize(docs, ["cityname", "genre", "moviename"])
 
 
@@ -126,14 +138,15 @@ def summarize(docs: DataFrame, keys: list[str]) -> DataFrame:
 
 def city_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment per city directory with its coordinates, for a map view."""
-    docs = svm_scored_lines(Inputs(spark, tables_dir))
+    inputs = Inputs(spark, tables_dir)
+    docs = geo.with_location(svm_sentiments(inputs, "cityname"), "cityname", geo.city_geo_map(inputs.tables.geo_lines()))
     grouped = docs.groupBy("cityname").agg(F.first("location").alias("location"), *_pos_neg())
     return grouped.withColumn("total", F.col("pos") + F.col("neg")).withColumn("pos_share", share("pos", "total"))
 
 
 def genre_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment per genre across cities and movies, with the number of movies."""
-    docs = svm_scored_lines(Inputs(spark, tables_dir))
+    docs = svm_sentiments(Inputs(spark, tables_dir), "genre", "moviename")
     grouped = docs.groupBy("genre").agg(*_pos_neg(), F.count_distinct("moviename").alias("movies"))
     totals = grouped.withColumn("total", F.col("pos") + F.col("neg"))
     return totals.select("genre", "pos", "neg", "total", share("pos", "total").alias("pos_share"), "movies")
@@ -141,7 +154,7 @@ def genre_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_movie_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment per movie and UTC day of the tweet's own time (null day when unknown)."""
-    docs = svm_scored_lines(Inputs(spark, tables_dir))
+    docs = svm_sentiments(Inputs(spark, tables_dir), "moviename", "time")
     day = F.to_date(tweet_time(F.col("time")))
     grouped = docs.groupBy("moviename", day.alias("day")).agg(*_pos_neg())
     return grouped.withColumn("total", F.col("pos") + F.col("neg"))
@@ -149,7 +162,7 @@ def daily_movie_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_movies_by_positive_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten movies with the highest positive share among those with 100+ documents."""
-    docs = svm_scored_lines(Inputs(spark, tables_dir))
+    docs = svm_sentiments(Inputs(spark, tables_dir), "moviename")
     per_movie = summarize(docs, ["moviename"]).where(F.col("total") >= MIN_MOVIE_TWEETS)
     order = [F.desc("pos_share"), F.desc("total"), F.asc("moviename")]
     top = per_movie.orderBy(*order).limit(TOP_MOVIES)
@@ -162,7 +175,7 @@ def svm_nb_corpus_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie: lines, SVM/Naive Bayes agreements and Naive Bayes neutral calls."""
     inputs = Inputs(spark, tables_dir)
     svm, nb = svm_model(inputs), nb_model(inputs)
-    feats = inputs.features(corpus.accepted_lines(inputs.tables.tweet_lines()))
+    feats = inputs.features(corpus.accepted_lines(inputs.tables.tweet_lines())).select("moviename", "buckets", "tfs")
     both = with_prediction(spark, with_margin(spark, feats, svm.weights), nb.labels, nb.models)
     s, n = svm_sentiment(F.col("margin")), nb_sentiment(F.col("prediction"))
     grouped = both.groupBy("moviename").agg(
@@ -175,15 +188,17 @@ def svm_nb_corpus_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_movie_sentiment(spark: SparkSession, tables_dir: str, seed: int | None = None) -> DataFrame:
     """Each movie's positive share estimated from a 1% Bernoulli sample of documents."""
-    docs = svm_scored_lines(Inputs(spark, tables_dir))
-    sample = docs.sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=seed)
+    inputs = Inputs(spark, tables_dir)
+    lines = corpus.accepted_lines(inputs.tables.tweet_lines()).sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=seed)
+    sample = svm_sentiments(inputs, "moviename", lines=lines)
     grouped = sample.groupBy("moviename").agg(F.count(F.lit(1)).alias("sampled"), F.count_if(F.col("sentiment") == "pos").alias("_pos"))
     return grouped.select("moviename", "sampled", share("_pos", "sampled").alias("pos_share_est"))
 
 
 def city_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive share per city directory and UTC day of the tweet's own time, for a time-series map."""
-    docs = svm_scored_lines(Inputs(spark, tables_dir))
+    inputs = Inputs(spark, tables_dir)
+    docs = geo.with_location(svm_sentiments(inputs, "cityname", "time"), "cityname", geo.city_geo_map(inputs.tables.geo_lines()))
     day = F.to_date(tweet_time(F.col("time")))
     grouped = docs.groupBy("cityname", day.alias("day")).agg(F.first("location").alias("location"), *_pos_neg())
     totals = grouped.withColumn("total", F.col("pos") + F.col("neg"))
