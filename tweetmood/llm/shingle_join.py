@@ -300,6 +300,8 @@ class ShingleJoin:
         other = sized.select(F.col("class").alias("hub"), F.col("cells").alias("hub_cells"), F.col("n").alias("m"))
         pairs = self._saved(pairs.join(sized, "class").join(other, "hub")
                             .where(differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("m"))).select("class", "hub"))
+        if pairs.isEmpty():
+            return pairs
 
         def make(grams, bounds, ids):
             data = grams.tobytes()
@@ -347,8 +349,9 @@ class ShingleJoin:
                 members_left = self._saved(members.join(some, "class", "left_semi"))
                 fine = self.fine_parities(members_left)
             found = self.links(pairs, members_left, fine)
-            links = found if links is None else links.union(found)
-            components = self.components(links)
+            if links is None or not found.isEmpty():
+                links = found if links is None else links.union(found)
+                components = self.components(links)
         grouped = members.select("class", "id").join(components, "class", "left").select("class", "id", F.coalesce("component", "class").alias("component"))
         least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
         names = grouped.join(least, "component").select("class", "component_id")
