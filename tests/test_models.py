@@ -96,14 +96,14 @@ def test_snapshots_equal_shorter_fits(spark):
 
 
 class StopAfter(StoredProgress):
-    """Progress that records every step and then simulates a stop."""
+    """Progress that stops the fit once a step is recorded."""
 
     def __init__(self, spark, folder, stop_at):
         super().__init__(spark, folder, num_buckets=40)
         self.stop_at = stop_at
 
     def save(self, step, weights, finished):
-        self._write(step, weights, finished)
+        super().save(step, weights, finished)
         if step == self.stop_at:
             raise KeyboardInterrupt("stopped for the test")
 
@@ -113,7 +113,10 @@ def test_resumed_fit_equals_uninterrupted(spark):
     folder = tempfile.mkdtemp(prefix="progress-")
     with pytest.raises(KeyboardInterrupt):
         fit_svm(spark, svm_rows(spark, rows), max_iter=25, progress=StopAfter(spark, folder, 9), num_buckets=40)
-    resumed = fit_svm(spark, svm_rows(spark, rows), max_iter=25, progress=StoredProgress(spark, folder, 40), num_buckets=40)
+    assert StoredProgress(spark, folder, 40).latest()[0] == 9
+    after = StoredProgress(spark, folder, 40)
+    resumed = fit_svm(spark, svm_rows(spark, rows), max_iter=25, progress=after, num_buckets=40)
+    assert min(step for step, _, path in after._done_steps() if f"run={after.run}" in path) == 10
     whole = fit_svm(spark, svm_rows(spark, rows), max_iter=25, num_buckets=40)
     assert np.array_equal(resumed.weights, whole.weights)
     assert int(resumed.steps[0]) == int(whole.steps[0])

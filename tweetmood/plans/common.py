@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetmood.operators.features import stopword_list, with_clean_tokens, with_features
-from tweetmood.operators.labeled import binary_rows, valid_rows
+from tweetmood.operators.labeled import binary_rows, rejected_rows, valid_rows
 from tweetmood.sources.tables import Tables
+from tweetmood.store import run_id, set_aside
 
 
 class Inputs:
@@ -41,6 +42,12 @@ class Inputs:
     def binary_train(self) -> DataFrame:
         return binary_rows(self.tables.train_tweets())
 
+    def set_aside_labeled(self) -> None:
+        """Quarantine the invalid rows of both labeled tables, with their reasons."""
+        run = run_id()
+        set_aside(rejected_rows(self.tables.train_tweets()), "train_tweets", run)
+        set_aside(rejected_rows(self.tables.test_tweets()), "test_tweets", run)
+
 
 def share(part: str, whole: str):
     """``part / whole`` as a DOUBLE, null when ``whole`` is 0."""

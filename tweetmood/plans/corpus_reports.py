@@ -9,6 +9,7 @@ from tweetmood.functions.corpus import file_name, has_three_parts, path_depth
 from tweetmood.functions.times import hours_between, time_form, tweet_time
 from tweetmood.operators import corpus
 from tweetmood.plans.common import Inputs
+from tweetmood.store import set_aside
 
 LATE_AFTER_HOURS = 120
 
@@ -33,8 +34,8 @@ def parse_tweet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of readable files that cannot be scored, with the first reason that applies."""
-    return corpus.rejected_lines(Inputs(spark, tables_dir).tables.tweet_lines())
+    """Quarantine the lines of readable files that cannot be scored, with the first reason that applies."""
+    return set_aside(corpus.rejected_lines(Inputs(spark, tables_dir).tables.tweet_lines()), "lines")
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ and ends with exactly the weights of an uninterrupted run.
 
 from __future__ import annotations
 
+import io
 import re
-import time
-from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,32 +24,18 @@ from tweetmood.operators import persistence
 from tweetmood.operators.naive_bayes import NaiveBayesFit, fit_naive_bayes
 from tweetmood.operators.svm import Progress, fit_svm, training_rows
 from tweetmood.plans.common import Inputs
-from tweetmood.store import fingerprint, hadoop_path_exists, run_id, work_dir
+from tweetmood.store import fingerprint, hadoop_path_exists, run_id, work_dir, write_file
 
 SVM_SOLVER = "full-batch-gd-v1"
-MIN_SECONDS_BETWEEN_WRITES = 2.0
 NB_SOLVER = "multinomial-v1"
 
 
 def content_digest(df: DataFrame) -> list:
-    """Identity of a file-based table: each input file's path, length and modification time.
+    """Row count and order-independent sum of row hashes, worked out in one pass over ``df``.
 
-    Listing file status needs no scan, so checking whether a saved model still
-    matches its training data costs the same at any data size.  Tables that
-    are not backed by files fall back to a row count and an order-independent
-    sum of row hashes.
+    The rows themselves are the key, so replaced files of the same name, size
+    and time never bring back an old model, and copies of a table share one.
     """
-    files = df.inputFiles()
-    if files:
-        spark = df.sparkSession
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        out = []
-        for name in sorted(files):
-            path = jvm.org.apache.hadoop.fs.Path(name)
-            status = path.getFileSystem(conf).getFileStatus(path)
-            out.append([name, int(status.getLen()), int(status.getModificationTime())])
-        return out
     row = df.select(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string").alias("h"),
@@ -63,71 +48,44 @@ def model_root(spark: SparkSession) -> str:
 
 
 class StoredProgress(Progress):
-    """Completed SVM steps as small Parquet tables under one folder per fit.
-
-    Steps are written by a background thread while training continues, at
-    most one every ``MIN_SECONDS_BETWEEN_WRITES``; steps arriving while the
-    writer is busy are skipped, so recording hardly slows the fit down.  The final step is always written
-    before the fit returns.  A resumed fit starts after the newest step
-    written, which gives the same weights as an uninterrupted fit because
-    every step is deterministic.
+    """Completed SVM steps, one small file of nonzero weights each, under one folder per fit.
+
+    A step is recorded before the next one begins, without a Spark job, and
+    its file appears under its final name only when it is complete.  A resumed
+    fit therefore goes on right after the last completed step, and ends with
+    the weights of an uninterrupted fit because every step is deterministic.
     """
 
-    _STEP = re.compile(r"/step=(\d+)(-final)?/_SUCCESS$")
+    _STEP = re.compile(r"/step-(\d+)(-final)?\.npz$")
 
     def __init__(self, spark: SparkSession, folder: str, num_buckets: int = HASH_BUCKETS):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.run = run_id()
         self.num_buckets = num_buckets
-        self._writer = ThreadPoolExecutor(max_workers=1)
-        self._pending: Future | None = None
-        self._last_write = float("-inf")
 
     def _done_steps(self) -> list[tuple[int, bool, str]]:
         jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(self.folder + "/run=*/step=*/_SUCCESS")
+        pattern = jvm.org.apache.hadoop.fs.Path(self.folder + "/run=*/step-*.npz")
         fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        statuses = fs.globStatus(pattern) or []
-        found = []
-        for status in statuses:
-            path = status.getPath().toString()
-            m = self._STEP.search(path)
-            if m:
-                found.append((int(m.group(1)), m.group(2) is not None, path[: -len("/_SUCCESS")]))
-        return found
+        paths = [status.getPath().toString() for status in fs.globStatus(pattern) or []]
+        return [(int(m[1]), m[2] is not None, path) for path in paths if (m := self._STEP.search(path))]
 
     def latest(self):
         done = self._done_steps()
         if not done:
             return None
         step, finished, path = max(done)
-        table = self.spark.read.parquet(path).toArrow()
+        stored = np.load(io.BytesIO(self.spark.read.format("binaryFile").load(path).first()["content"]))
         weights = np.zeros(self.num_buckets, dtype=np.float64)
-        if table.num_rows:
-            weights[table.column("bucket").to_numpy().astype(np.int64)] = table.column("weight").to_numpy()
+        weights[stored["bucket"]] = stored["weight"]
         return step, weights, finished
 
-    def _write(self, step: int, weights: np.ndarray, finished: bool) -> None:
-        suffix = "-final" if finished else ""
-        target = f"{self.folder}/run={self.run}/step={step:06d}{suffix}"
-        persistence.svm_params(self.spark, weights).coalesce(1).write.mode("errorifexists").parquet(target)
-
     def save(self, step: int, weights: np.ndarray, finished: bool) -> None:
-        if finished:
-            if self._pending is not None:
-                self._pending.result()
-            self._write(step, weights, True)
-            return
-        if self._pending is not None and not self._pending.done():
-            return
-        if self._pending is not None:
-            self._pending.result()
-        now = time.monotonic()
-        if now - self._last_write < MIN_SECONDS_BETWEEN_WRITES:
-            return
-        self._last_write = now
-        self._pending = self._writer.submit(self._write, step, weights.copy(), False)
+        used = np.flatnonzero(weights)
+        content = io.BytesIO()
+        np.savez(content, bucket=used.astype(np.int32), weight=weights[used])
+        write_file(self.spark, f"{self.folder}/run={self.run}/step-{step:06d}{'-final' if finished else ''}.npz", content.getvalue())
 
 
 # Iteration limits whose weights a training run also keeps, so that the
@@ -179,7 +137,7 @@ class SvmModel:
 
 
 def svm_key(inputs: Inputs, max_iter: int) -> str:
-    train = inputs.tables.train_tweets()
+    train = inputs.tables.train_tweets().select("polarity", "id", "text")
     return fingerprint(SVM_SOLVER, content_digest(train), inputs.stopwords, max_iter, HASH_BUCKETS)
 
 
@@ -241,7 +199,7 @@ class NbModel:
 
 
 def nb_key(inputs: Inputs) -> str:
-    train = inputs.tables.train_tweets()
+    train = inputs.tables.train_tweets().select("polarity", "id", "text")
     return fingerprint(NB_SOLVER, content_digest(train), inputs.stopwords, HASH_BUCKETS)
 
 

@@ -62,11 +62,12 @@ def nb_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_nb_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Train, save, reload and evaluate Naive Bayes.
+    """Train, save, reload and evaluate Naive Bayes; quarantine invalid rows.
 
     Returns one row: correct, total, accuracy, n_train and the sorted labels.
     """
     inputs = Inputs(spark, tables_dir)
+    inputs.set_aside_labeled()
     trained = train_nb(inputs, model_path)
     meta, params, models = persistence.load_naive_bayes(spark, trained.path)
     reloaded = NbModel(trained.path, meta, params, models)

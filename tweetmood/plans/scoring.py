@@ -23,7 +23,7 @@ from tweetmood.operators.svm import with_margin
 from tweetmood.plans.common import Inputs, share
 from tweetmood.plans.models import nb_model, svm_model
 from tweetmood.sources import sinks
-from tweetmood.store import run_id, work_dir
+from tweetmood.store import run_id, set_aside, work_dir
 
 DOCUMENT_COLUMNS = sinks.DOCUMENT_FIELDS
 TOP_MOVIES = 10
@@ -66,38 +66,33 @@ def documents(scored: DataFrame) -> DataFrame:
     return scored.select(*DOCUMENT_COLUMNS)
 
 
-def quarantine(inputs: Inputs, run: str) -> str:
-    """Write rejected files and lines of this run to the quarantine folder; return it."""
-    lines = inputs.tables.tweet_lines()
-    folder = f"{work_dir(inputs.spark)}/quarantine/run={run}"
-    corpus.corpus_files(lines).where(F.col("reject_reason").isNotNull()).write.mode("errorifexists").parquet(
-        folder + "/files"
-    )
-    corpus.rejected_lines(lines).write.mode("errorifexists").parquet(folder + "/lines")
-    return folder
+def quarantine(inputs: Inputs) -> None:
+    """Write rejected files and lines of this run to the quarantine folder."""
+    lines, run = inputs.tables.tweet_lines(), run_id()
+    set_aside(corpus.corpus_files(lines).where(F.col("reject_reason").isNotNull()), "files", run)
+    set_aside(corpus.rejected_lines(lines), "lines", run)
 
 
 def score_corpus(
     spark: SparkSession,
     tables_dir: str,
-    resource: str = "tweets",
+    index: str | None = None,
     index_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Score every accepted tweet with the SVM and index one document per line.
+    """Score every accepted tweet with the SVM and write one document per line.
 
-    Rejected files and lines go to the quarantine folder.  With the search
-    index connector on the classpath the documents are appended to
-    ``resource``; without it they are written as bulk files under the work
-    folder, which the returned DataFrame reads back.
+    Documents are appended to the search index ``index`` when one is named,
+    which fails if its connector is not on the classpath; otherwise they are
+    written as bulk files to index later.  Rejected files and lines go to the
+    quarantine folder.
     """
     inputs = Inputs(spark, tables_dir)
-    run = run_id()
-    quarantine(inputs, run)
+    quarantine(inputs)
     docs = documents(svm_scored_lines(inputs))
-    if sinks.search_index_available(spark):
-        sinks.write_search_index(docs, resource, index_options)
+    if index is not None:
+        sinks.write_search_index(docs, index, index_options)
         return docs
-    folder = f"{work_dir(spark)}/index/{resource.replace('/', '_')}/run={run}"
+    folder = f"{work_dir(spark)}/index/run={run_id()}"
     sinks.write_bulk_files(docs, folder)
     return sinks.read_bulk_files(spark, folder)
 
@@ -105,7 +100,7 @@ def score_corpus(
 def score_corpus_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every accepted tweet with Naive Bayes, keeping neutral as a sentiment."""
     inputs = Inputs(spark, tables_dir)
-    quarantine(inputs, run_id())
+    quarantine(inputs)
     return documents(nb_scored_lines(inputs))
 
 

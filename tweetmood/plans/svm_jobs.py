@@ -80,11 +80,12 @@ def svm_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_svm_model(spark: SparkSession, tables_dir: str, max_iter: int = 200, model_path: str | None = None) -> DataFrame:
-    """Train (or resume training), save, reload and evaluate the SVM.
+    """Train (or resume training), save, reload and evaluate the SVM; quarantine invalid rows.
 
     Returns one row: correct, incorrect, accuracy, n_train and steps.
     """
     inputs = Inputs(spark, tables_dir)
+    inputs.set_aside_labeled()
     trained: SvmModel = train_svm(inputs, max_iter, model_path)
     meta, weights = persistence.load_svm(spark, trained.path)
     scores = accuracy_counts(evaluation_rows(test_predictions(inputs, weights)))

@@ -17,16 +17,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 DOCUMENT_FIELDS = ("cityname", "genre", "moviename", "sentiment", "location", "time")
 DOCUMENT_SCHEMA = StructType([StructField(name, StringType()) for name in DOCUMENT_FIELDS])
 SEARCH_INDEX_FORMAT = "org.elasticsearch.spark.sql"
-_CONNECTOR_CLASS = "org.elasticsearch.spark.sql.DefaultSource"
-
-
-def search_index_available(spark: SparkSession) -> bool:
-    """Whether the search-index connector is on the classpath."""
-    try:
-        spark.sparkContext._jvm.java.lang.Class.forName(_CONNECTOR_CLASS)
-        return True
-    except Exception:
-        return False
 
 
 def write_search_index(documents: DataFrame, resource: str, options: dict[str, str] | None = None) -> None:

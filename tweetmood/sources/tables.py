@@ -1,14 +1,19 @@
 """Readers for the input tables.
 
-Every reader declares its schema; nothing is inferred.  Labeled tweets may
-come as Parquet tables or as headerless six-column CSV files; the stop-word
-and geo files may be plain text files or Parquet tables of their lines.
+Every reader declares its schema; nothing is inferred.  A table is
+``<name>.parquet`` in the data set's folder or, where that is missing, the raw
+input: headerless six-column CSV files for labeled tweets (``<name>.csv``),
+plain text for stop words and coordinates (``<name>.txt``), and a folder
+``tweet_lines`` holding the ``city/genre/movie-file`` tree.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -18,6 +23,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tweetmood.store import hadoop_path_exists, run_id, work_dir
+
 LABELED_SCHEMA = StructType(
     [
         StructField("polarity", IntegerType()),
@@ -69,7 +76,7 @@ def read_geo_lines(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.schema(GEO_LINES_SCHEMA).parquet(path)
     whole = spark.read.text(path, wholetext=True)
-    return whole.select(F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
+    return whole.select(F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line")).select(
         (F.col("pos") + 1).cast("long").alias("line_no"), "line"
     )
 
@@ -79,6 +86,38 @@ def read_tweet_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TWEET_LINES_SCHEMA).parquet(path)
 
 
+def read_corpus_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The files below ``root`` as ``(path, line_no, line, modified)``, whatever their depth.
+
+    Large files are read in splits.  The lines are first written to the work
+    folder with an ascending number within each split; line numbers then need
+    only the count of lines in a file's earlier splits, so no file has to pass
+    through one task.  Hidden files (names starting with ``_`` or ``.``) are
+    not listed.
+    """
+    hroot = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    qualified = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hroot)
+    above = len(qualified.toUri().getPath().rstrip("/")) + 1
+    # File names come percent-encoded, but for "+", which decoding would make a blank.
+    encoded = F.regexp_replace(F.col("_metadata.file_path"), r"^[^/]*:(//[^/]*)?", "")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    modified = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    read = spark.read.option("recursiveFileLookup", True).text(root, lineSep="\n").select(
+        F.substring(decoded, above + 1, 1 << 30).alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+        modified.alias("modified"),
+    )
+    folder = f"{work_dir(spark)}/corpus_tree/{run_id()}"
+    read.write.parquet(folder)
+    lines = spark.read.schema(read.schema).parquet(folder)
+    splits = lines.groupBy("path", "split").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(splits, ["path", "split"]).select("path", (F.col("at") + F.col("shift")).cast("int").alias("line_no"), "line", "modified")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table read as fewer partitions than the cluster has cores.
 
@@ -94,26 +133,33 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one data set, by name, from a folder of Parquet files."""
+    """The input tables of one data set, by name, from its folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
-        self.dir = tables_dir
+        self.dir = tables_dir.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return table_path(self.dir, name)
+    def path(self, name: str, raw: str) -> str:
+        """The Parquet table ``name`` or, where there is none, the raw input beside it."""
+        table = table_path(self.dir, name)
+        return table if hadoop_path_exists(self.spark, table) else f"{self.dir}/{raw}"
 
     def train_tweets(self) -> DataFrame:
-        return spread(read_labeled_tweets(self.spark, self.path("train_tweets")))
+        return spread(read_labeled_tweets(self.spark, self.path("train_tweets", "train_tweets.csv")))
 
     def test_tweets(self) -> DataFrame:
-        return spread(read_labeled_tweets(self.spark, self.path("test_tweets")))
+        return spread(read_labeled_tweets(self.spark, self.path("test_tweets", "test_tweets.csv")))
 
     def stopwords(self) -> DataFrame:
-        return read_stopwords(self.spark, self.path("stopwords"))
+        return read_stopwords(self.spark, self.path("stopwords", "stopwords.txt"))
 
     def geo_lines(self) -> DataFrame:
-        return read_geo_lines(self.spark, self.path("geo_lines"))
+        return read_geo_lines(self.spark, self.path("geo_lines", "geo_lines.txt"))
+
+    @cached_property
+    def _tweet_lines(self) -> DataFrame:
+        path = self.path("tweet_lines", "tweet_lines")
+        return read_tweet_lines(self.spark, path) if path.endswith(".parquet") else read_corpus_tree(self.spark, path)
 
     def tweet_lines(self) -> DataFrame:
-        return spread(read_tweet_lines(self.spark, self.path("tweet_lines")))
+        return spread(self._tweet_lines)

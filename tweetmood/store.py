@@ -14,7 +14,7 @@ import json
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_KEY = "spark.tweetmood.workDir"
 
@@ -54,3 +54,25 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file on the path's file system; it gets its name once it is complete."""
+    jvm = spark.sparkContext._jvm
+    target, partial = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(f"{path}.partial")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(partial, False)
+    try:
+        out.write(content)
+    finally:
+        out.close()
+    if not fs.rename(partial, target):
+        raise OSError(f"cannot rename {path}.partial")
+
+
+def set_aside(rejected: DataFrame, name: str, run: str | None = None) -> DataFrame:
+    """Write rejected rows, with their reasons, to a new quarantine table; return it."""
+    spark = rejected.sparkSession
+    path = f"{work_dir(spark)}/quarantine/run={run or run_id()}/{name}"
+    rejected.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
