@@ -55,13 +55,32 @@ def test_upsert_replaces_changed_and_drops_removed_files(spark, small_dir, tmp_p
     changed = lines.withColumn(
         "modified", F.when(F.col("path") == paths[0], F.col("modified") + F.expr("INTERVAL 1 HOUR")).otherwise(F.col("modified"))
     ).where(F.col("path") != paths[1])
+    before = upsert.DocumentTable(spark, table).runs
     after = upsert.upsert_documents(inputs, table, changed)
+    runs = upsert.DocumentTable(spark, table).runs
+    assert 1 <= sum(run != before[part] for part, run in runs.items()) <= 2  # the other parts stay as they are
     expected = corpus.accepted_lines(changed).count()
     assert after.count() == expected
     assert after.where(F.col("path") == paths[1]).count() == 0
     assert upsert.current_version(spark, table) == 2
 
 
+def test_upsert_of_files_without_accepted_lines(spark, small_dir, tmp_path):
+    table, inputs = str(tmp_path / "docs"), Inputs(spark, small_dir)
+    # Lines made up for the test.
+    good, bad = '{"text": "a", "datetime": "2026-03-01 10:00:00"}', "{broken"
+    lines = lambda line, day: spark.createDataFrame([("a/b/Film_near-1-1", 1, line)], "path string, line_no int, line string").withColumn(
+        "modified", F.lit(f"2026-03-0{day} 00:00:00").cast("timestamp_ntz"))
+    counts = [upsert.upsert_documents(inputs, table, lines(*x)).count() for x in ((bad, 1), (bad, 1), (good, 2), (bad, 3), (bad, 3))]
+    assert counts == [0, 0, 1, 0, 0]
+    assert upsert.current_version(spark, table) == 3
+
+
+def test_keyed_documents_are_those_of_the_batch_job(spark, small_dir, scored):
+    keyed = upsert.score_corpus_upsert(spark, small_dir).collect()
+    assert Counter(tuple(r)[2:] for r in keyed) == Counter(scored)
+
+
 def test_svm_accuracy_consistent_with_confusion(spark, small_dir):
     acc = svm_jobs.svm_accuracy(spark, small_dir).first()
     matrix = svm_jobs.svm_confusion_matrix(spark, small_dir).collect()

@@ -4,84 +4,98 @@ Appending to an index duplicates documents when a run is repeated.  This
 job instead keeps a table with exactly one row per accepted line, keyed by
 ``(path, line_no)``, that reruns and restarts leave correct:
 
-* Each run writes a complete new version of the table into a fresh folder
-  ``v=<n>``; a version counts only once Spark has committed it
-  (``_SUCCESS``), so a run stopped half way leaves the previous version in
-  force and the next run simply writes a newer one.
-* Files whose modification time is unchanged keep their stored rows
-  (a semi join on ``(path, modified)``); new and changed files are scored
-  again and all their rows replaced together; rows of files no longer in
-  the input are dropped.  When nothing changed, no version is written.
+* Source files are dealt over ``PARTS`` parts by a hash of their path.  A run
+  compares the files' modification times with those it stored, and rewrites
+  only parts that hold new, changed or removed files: rows of unchanged files
+  are copied, the others scored again.
+* A manifest names the run that wrote each part last.  It appears in one step
+  after all parts are written, so a run stopped half way changes nothing.
+  When no file changed, nothing is written.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetmood.functions.corpus import file_reject_reason
 from tweetmood.plans.common import Inputs, per_file_side
-from tweetmood.plans.scoring import DOCUMENT_COLUMNS, quarantine, svm_scored_lines
 from tweetmood.plans.models import content_digest, svm_key
-from tweetmood.store import fingerprint, run_id, work_dir
+from tweetmood.plans.scoring import DOCUMENT_COLUMNS, quarantine, svm_scored_lines
+from tweetmood.store import fingerprint, run_id, work_dir, write_file
 
 KEYED_COLUMNS = ("path", "line_no", *DOCUMENT_COLUMNS)
-_VERSION = re.compile(r"/v=(\d+)(/_SUCCESS)?$")
+PARTS = 256
 
+_FILES = "path string, modified timestamp_ntz"
+_DOCUMENTS = f"{_FILES}, line_no int, {', '.join(f'{c} string' for c in DOCUMENT_COLUMNS)}"
 
-def _versions(spark: SparkSession, table: str, committed: bool) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    suffix = "/v=*/_SUCCESS" if committed else "/v=*"
-    pattern = jvm.org.apache.hadoop.fs.Path(table.rstrip("/") + suffix)
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.globStatus(pattern) or []:
-        m = _VERSION.search(status.getPath().toString())
-        if m:
-            found.append(int(m.group(1)))
-    return sorted(found)
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64("path"), F.lit(PARTS)).cast("int")
 
-def current_version(spark: SparkSession, table: str) -> int | None:
-    done = _versions(spark, table, committed=True)
-    return done[-1] if done else None
 
+class DocumentTable:
+    """The keyed table in ``folder``: its documents, the source files behind them, and the manifests."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self.version = current_version(spark, folder) or 0
+        self.runs: dict[str, str] = {}
+        if self.version:
+            self.runs = json.loads(spark.read.text(self._manifest(self.version), wholetext=True).first()[0])
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.folder}/manifests/{version:06d}.json"
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        if not self.runs:
+            return self.spark.createDataFrame([], f"{schema}, run string, part int")
+        rows = self.spark.read.schema(f"{schema}, run string, part int").parquet(f"{self.folder}/{name}")
+        return rows.where(F.concat_ws("/", "run", "part").isin([f"{run}/{part}" for part, run in self.runs.items()]))
 
-def read_documents(spark: SparkSession, table: str) -> DataFrame | None:
-    version = current_version(spark, table)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{table.rstrip('/')}/v={version:06d}")
+    def documents(self) -> DataFrame:
+        return self._read("documents", _DOCUMENTS)
+
+    def files(self) -> DataFrame:
+        """``path`` and ``modified`` of every source file, also of those without an accepted line."""
+        return self._read("files", _FILES)
+
+    def replace(self, parts: list[int], documents: DataFrame, files: DataFrame) -> None:
+        """Put new contents in the place of ``parts``."""
+        run = f"r{run_id()}"
+        for name, rows in (("documents", documents), ("files", files)):
+            rows.withColumn("part", _part()).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(f"{self.folder}/{name}/run={run}")
+        self.runs |= {str(part): run for part in parts}
+        self.version += 1
+        write_file(self.spark, self._manifest(self.version), json.dumps(self.runs).encode())
+
+
+def current_version(spark: SparkSession, table: str) -> int | None:
+    """How often the table has changed; null before its first run has ended."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/manifests/*.json")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max((int(re.search(r"(\d+)\.json$", s.getPath().getName())[1]) for s in fs.globStatus(pattern) or []), default=None)
 
 
 def upsert_documents(inputs: Inputs, table: str, lines: DataFrame | None = None) -> DataFrame:
     """Bring the keyed table up to date with the corpus and return its rows."""
-    spark = inputs.spark
     lines = inputs.tables.tweet_lines() if lines is None else lines
+    stored = DocumentTable(inputs.spark, table)
     files = lines.groupBy("path").agg(F.max("modified").alias("modified"))
-    stored = read_documents(spark, table)
-    if stored is None:
-        keep = None
-        changed = files
-    else:
-        stored_files = stored.select("path", "modified").distinct()
-        unchanged = per_file_side(stored_files.join(files, ["path", "modified"], "left_semi"))
-        keep = stored.join(unchanged, ["path", "modified"], "left_semi")
-        changed = files.join(unchanged, ["path", "modified"], "left_anti")
-        removed = stored_files.join(files, "path", "left_anti")
-        readable_changed = changed.where(file_reject_reason(F.col("path")).isNull())
-        if readable_changed.isEmpty() and removed.isEmpty():
-            return stored.select(*KEYED_COLUMNS)
-
-    todo = lines.join(per_file_side(changed.select("path")), "path", "left_semi")
-    fresh = svm_scored_lines(inputs, todo).select("modified", *KEYED_COLUMNS)
-    snapshot = fresh if keep is None else keep.select("modified", *KEYED_COLUMNS).unionByName(fresh)
-    existing = _versions(spark, table, committed=False)
-    target = f"{table.rstrip('/')}/v={(existing[-1] + 1 if existing else 1):06d}"
-    snapshot.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).select(*KEYED_COLUMNS)
+    before = stored.files().select("path", F.col("modified").alias("was"), F.lit(True).alias("known"))
+    compared = files.withColumn("present", F.lit(True)).join(before, "path", "full_outer")
+    same = F.col("present").isNotNull() & F.col("known").isNotNull() & F.col("modified").eqNullSafe(F.col("was"))
+    parts = [row[0] for row in compared.where(~same).select(_part()).distinct().collect()]
+    if parts:
+        unchanged, changed = (per_file_side(compared.where(which).where(_part().isin(parts)).select("path")) for which in (same, ~same))
+        kept = stored.documents().where(F.col("part").isin(parts)).join(unchanged, "path", "left_semi")
+        fresh = svm_scored_lines(inputs, lines.join(changed, "path", "left_semi"))
+        columns = ("modified", *KEYED_COLUMNS)
+        stored.replace(parts, kept.select(*columns).unionByName(fresh.select(*columns)), files.where(_part().isin(parts)))
+    return stored.documents().select(*KEYED_COLUMNS)
 
 
 def score_corpus_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -94,5 +108,5 @@ def score_corpus_upsert(spark: SparkSession, tables_dir: str, table: str | None
     if table is None:
         geo_digest = content_digest(inputs.tables.geo_lines())
         table = f"{work_dir(spark)}/documents/corpus-{fingerprint(svm_key(inputs, 200), geo_digest, tables_dir)}"
-    quarantine(inputs, run_id())
+    quarantine(inputs)
     return upsert_documents(inputs, table)
