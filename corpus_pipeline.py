@@ -22,6 +22,10 @@ from tweetmood.llm.shingle_join import similar_documents
 from tweetmood.store import run_id, work_dir
 
 
+#: Documents are near-duplicates if they share this many percent of their runs of so many words.
+GRAM, PERCENT = 5, 80
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     texts = docs.select("doc_id", "text")
@@ -37,7 +41,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     loses no text.
     """
     rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
-    kept = similar_documents(rows, "__row").where("component_id = __row").select("__row")
+    kept = similar_documents(rows, "__row", gram=GRAM, percent=PERCENT).where("component_id = __row").select("__row")
     return rows.join(kept.distinct(), "__row", "left_semi").dropDuplicates(["__row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -1,0 +1,9 @@
+import corpus_pipeline
+
+
+def test_copies_with_two_changed_words_in_a_hundred_go(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = [*words[:30], "other", *words[31:70], "another", *words[71:]]
+    rows = [(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(reversed(words)))]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(kept) == 2 and 3 in {r.doc_id for r in kept}
