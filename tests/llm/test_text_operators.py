@@ -104,6 +104,13 @@ def test_edits_take_from_the_next_document_by_descending_id(spark, empty):
     assert fingerprints.compare_in_turn(empty).count() == 0
 
 
+def test_short_texts_stay_alike_when_half_is_replaced(spark):
+    r = random.Random(3)
+    text = lambda n: "".join(r.choice("abcdefghijklmnoprstuvw     ") for _ in range(n))
+    rows = fingerprints.compare_in_turn(spark.createDataFrame([(i, text(22 + i)) for i in range(138)], "doc_id long, text string")).collect()
+    assert len(rows) == 138 and min(row.near_edited for row in rows) > 0.05 and max(row.near_next for row in rows) < 0.05
+
+
 def test_fingerprints_take_odd_rows(docs):
     assert fingerprints.compare_in_turn(docs).count() == docs.count() == fingerprints.fingerprint(docs).count()
 

@@ -23,7 +23,8 @@ from tweetmood.llm.ordering import place_of, stretch
 from tweetmood.llm.ragged import BLOCK_BYTES, blocks, mix, text_bytes
 from tweetmood.llm.workers import Batches, map_batches
 
-GRAM, WINDOW = 16, 64
+#: A shared run of 11 bytes, half of a text of about 20, leaves a common hash.
+GRAM, WINDOW = 8, 4
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
