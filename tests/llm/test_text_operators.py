@@ -164,6 +164,29 @@ def test_benchmark_passages_are_found_despite_edits(spark, docs, empty):
     assert decontaminate.find_items(docs, known).count() == 0 == decontaminate.find_items(empty, known).count() == decontaminate.find_items(docs, known.limit(0)).count()
 
 
+@pytest.mark.parametrize("percent", [5, 10, 15, 20])
+def test_edited_passages_are_found_with_the_recall_stated(percent):
+    # Items and their damaged copies are made up for the test.
+    r = random.Random(percent)
+    word = lambda: "".join(r.choice("abcdefghijklmnoprstuvw") for _ in range(r.randrange(2, 9)))
+    items = decontaminate.Items([(i, " ".join(word() for _ in range(r.randrange(15, 60)))) for i in range(300)])
+    found = 0
+    for i, text in enumerate(items.texts):
+        letters = list(text.decode())
+        for _ in range(len(text) * percent // 100):
+            at = r.randrange(len(letters))
+            letters[at : at + 1] = r.choice([[], [r.choice("xyz")], [letters[at], r.choice("xyz")]])
+        data = np.frombuffer(f"{word()} {word()} {''.join(letters)} {word()}".encode(), np.uint8)
+        found += any(item == i for _, item, _ in items.find(data, np.array([0, len(data)])))
+    assert found >= decontaminate.RECALL * 300
+
+
+def test_a_passage_without_its_first_words_is_found():
+    text = " ".join(f"word{i * i}" for i in range(60))
+    data = np.frombuffer(text.split(" ", 8)[8].encode(), np.uint8)
+    assert [hit[:2] for hit in decontaminate.Items([(1, text)]).find(data, np.array([0, len(data)]))] == [(0, 0)]
+
+
 def components(texts: dict, percent: int = 85) -> dict:
     fold = {c: c + 32 for c in range(65, 91)}
     sets = {}

@@ -1,15 +1,12 @@
-"""Benchmark passages in documents, also slightly edited ones.
+"""Benchmark passages in documents, also edited ones.
 
 Edits shift all later characters, so passages cannot be compared place by
-place.  The CGK embedding reads a text by a random walk that the characters
-themselves steer: after an edit, two walks soon meet again, so a small edit
-distance becomes a small Hamming distance.  Sampling the same few steps of
-both embeddings therefore gives equal keys with fair probability, and several
-samples of several walks together reach the recall wanted.
-
-Every place where a document has two words that stand together near the start
-of a benchmark item begins a window as long as the item.  Windows whose key
-equals an item's are verified by their exact edit distance.
+place.  But edits spread over a passage leave some runs of bytes whole.  For
+each benchmark item the longest run length is chosen that a passage with the
+most edits allowed still holds with the probability ``RECALL``; every place
+where a document shares such a run with an item, from anywhere in the item, is
+looked at.  Places where the surrounding 64 bytes are too different are left
+out, the others are verified by their exact edit distance.
 
 Texts are compared by their words, lower-cased (A-Z) and joined by one blank.
 Defined results: null or empty texts and items match nothing, nor do items of
@@ -20,34 +17,54 @@ the least distance found.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetmood.llm.ragged import Words, blocks, byte_set, joined_words, lower_ascii, mix, text_bytes
+from tweetmood.llm.ragged import Words, blocks, byte_set, joined_words, lower_ascii, text_bytes
 from tweetmood.llm.workers import Batches, Shared, map_batches
 
 #: Edits allowed, as a share of the item's length.
 EDITS = 0.2
-#: Words at the start of an item of which two neighbours must be intact.
-LEAD = 6
-WALKS, SAMPLES, STEPS_SAMPLED = 2, 4, 8
-#: First steps of a walk, which read the two words that every window shares with its item.
-SHARED_STEPS = 24
-#: Steps in which the walks of a passage and an item must agree to be verified; unrelated texts agree in one of five.
-AGREEMENT = 0.4
+#: Share of the passages with that many edits, at random places, that must share a run with their item.
+RECALL = 0.95
+#: Run lengths to choose from, in bytes.
+RUNS = (3, 4, 5, 6, 7, 8, 10, 12)
+#: Bytes around a shared run that are compared first, and the edits allowed there: edits are not spread evenly.
+PART, PART_EDITS = 64, 0.36
+#: Bytes that edits may shift a part by.
+SHIFT = 12
+#: Shared runs that are looked at together.
+TOGETHER = 1 << 16
 #: Bytes of items that are broadcast at once; a larger benchmark takes several passes.
 ITEM_BYTES = 8 << 20
 
 _WORD = byte_set((48, 57), (65, 90), (97, 122), (128, 255))
 _FOLD = lower_ascii()
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
+def run_probability(size: int, run: int, edits: float = EDITS) -> float:
+    """How likely ``size`` bytes, each edited with probability ``edits``, hold ``run`` whole ones in a row."""
+    none = [1.0] * run + [1 - (1 - edits) ** run]  # the probability that the first n bytes hold no such run
+    for n in range(run + 1, size + 1):
+        none.append(none[-1] - edits * (1 - edits) ** run * none[n - run - 1])
+    return 1 - none[size]
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """A hash for each word and the next."""
-    return mix(hashes[:-1] * np.uint64(3) + hashes[1:] * np.uint64(5))
+
+def _runs(data: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, a number for the run that begins at each byte."""
+    padded = data.tobytes() + bytes(16)
+    eight = np.ndarray(len(data) + 8, "<u8", padded, strides=(1,)).copy()
+    for length in lengths:
+        if length > 8:
+            keys = eight[: len(data)] * _FACTOR + eight[length - 8 : len(data) + length - 8]
+        else:
+            keys = eight[: len(data)] << np.uint64(64 - 8 * length)
+        yield length, keys * _FACTOR
 
 
 def edit_distance_within(item: bytes, text: bytes) -> int:
@@ -75,92 +92,113 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
 
 
 class Items:
-    """Benchmark items, their windows' keys and the word pairs that windows start with."""
+    """Benchmark items, and where each run of bytes occurs in them."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.names, self.texts = [], []
-        starts, self._views = [], []  # a view is an item from one of its first words on
         for name, text in items:
             raw = np.frombuffer((text or "").encode(), np.uint8)
             words = Words(raw, np.array([0, len(raw)]), _WORD, _FOLD)
-            if len(words.start) < 2:
-                continue
-            joined, moved = joined_words(words, _WORD, _FOLD)
-            joined = joined.tobytes().rstrip(b" ")
-            pairs = _pairs(words.hash)[:LEAD]
-            self._views += [(len(self.names), int(moved[at]), joined[moved[at] :]) for at in words.start[: len(pairs)]]
-            starts.append(pairs)
-            self.names.append(name)
-            self.texts.append(joined)
-        self.starts = np.unique(np.concatenate(starts)) if starts else np.zeros(0, np.uint64)
-        self._coarse = np.zeros(1 << 20, bool)
-        self._coarse[(self.starts >> np.uint64(44)).astype(np.int64)] = True
-
-        # Items of similar length (a factor of two) share the steps that are sampled.
-        random = np.random.default_rng(20)
-        sizes = {1 << (len(view).bit_length() - 1) for *_, view in self._views}
-        self._steps = max((3 * size // 2 for size in sizes), default=0)
-        self._moves = random.integers(0, 2, (WALKS, max(self._steps, 1), 256))
-        self._samples = []  # (walk, steps, keys ascending, view of each key)
-        self._read: dict[tuple[int, int], np.ndarray] = {}  # what the walk over each view reads
-        for size in sorted(sizes):
-            own = [i for i, (*_, view) in enumerate(self._views) if size <= len(view) < 2 * size]
-            data = b"".join(self._views[i][2].ljust(2 * size, b"\0") for i in own)
-            for walk in range(WALKS):
-                read = self._embed(np.frombuffer(data, np.uint8), np.arange(len(own)) * 2 * size, walk, 3 * size // 2)
-                self._read.update(((walk, view), read[:, i].copy()) for i, view in enumerate(own))
-                for sample in range(SAMPLES):
-                    start = min(SHARED_STEPS, size // 2)
-                    first = start + (size - start) * sample // SAMPLES  # steps close together are all spared by an edit elsewhere
-                    steps = np.sort(first + random.permutation(max(size // 2, 1))[:STEPS_SAMPLED])
-                    keys = self._key(read, steps)
-                    order = np.argsort(keys)
-                    self._samples.append((walk, steps, keys[order], np.array(own)[order]))
-
-    def _embed(self, data: np.ndarray, at: np.ndarray, walk: int, steps: int) -> np.ndarray:
-        """What walks from each place read, one row for each step."""
-        at, moves, last = at.copy(), self._moves[walk], len(data) - 1
-        read = np.empty((steps, len(at)), np.uint8)
-        for step in range(steps):
-            read[step] = data[np.minimum(at, last)]
-            at += moves[step][read[step]]
-        return read
-
-    @staticmethod
-    def _key(read: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        return sum(read[step].astype(np.int64) << 8 * i for i, step in enumerate(steps))
+            if len(words.start) > 1:
+                self.names.append(name)
+                self.texts.append(joined_words(words, _WORD, _FOLD)[0].tobytes().rstrip(b" "))
+
+        sizes = {len(text) for text in self.texts}
+        chosen = {size: max((run for run in RUNS if run_probability(size, run) >= RECALL), default=RUNS[0]) for size in sizes}
+        # Parts overlap by half, so that each run lies in one of them as a whole.
+        starts = [sorted({*range(0, max(len(text) - PART, 0), PART // 2), max(len(text) - PART, 0)}) for text in self.texts]
+        self._first_part = np.cumsum([0, *map(len, starts)])
+        self._part_start = np.array([start for own in starts for start in own], np.int64)
+        self._part_size = np.array([min(PART, len(text)) for text, own in zip(self.texts, starts) for _ in own], np.int64)
+        self._part_item = np.repeat(np.arange(len(self.texts)), np.diff(self._first_part))
+        # Which places of a part hold a byte; bytes with the same last 5 bits count as equal here.
+        self._places = np.zeros((len(self._part_start), 32), np.uint64)
+        for part, (item, start) in enumerate(zip(self._part_item.tolist(), self._part_start.tolist())):
+            codes = np.frombuffer(self.texts[item][start : start + PART], np.uint8) & 31
+            np.bitwise_or.at(self._places[part], codes, np.uint64(1) << np.arange(len(codes), dtype=np.uint64))
+
+        self._known = {}  # run length: (which leading bits occur, keys ascending, part and place in the item of each)
+        for run in sorted(set(chosen.values())):
+            keys, parts, places = [], [], []
+            for item, text in enumerate(self.texts):
+                if chosen[len(text)] == run:
+                    at = np.arange(len(text) - run + 1)
+                    own = np.array(starts[item])
+                    middle = np.clip(at + run // 2 - PART // 2, 0, own[-1])
+                    keys.append(next(_runs(np.frombuffer(text, np.uint8), [run]))[1][: len(at)])
+                    parts.append(self._first_part[item] + np.abs(middle[:, None] - own).argmin(axis=1))
+                    places.append(at)
+            keys, parts, places = map(np.concatenate, (keys, parts, places))
+            order = np.argsort(keys, kind="stable")
+            leading = np.zeros(1 << 20, bool)
+            leading[(keys >> np.uint64(44)).astype(np.int64)] = True
+            self._known[run] = leading, keys[order], parts[order], places[order]
+
+    def _near(self, codes: np.ndarray, start: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """Which parts are similar to the text around where they would start (bit-parallel, all at once)."""
+        one, size = np.uint64(1), self._part_size[part]
+        top = (size - 1).astype(np.uint64)
+        up, down = np.full(len(part), ~np.uint64(0)), np.zeros(len(part), np.uint64)
+        distance, best = size.copy(), size.copy()
+        at, rows, places = start + self._part_start[part] - SHIFT, part * 32, self._places.ravel()
+        for step in range(int(size.max()) + 2 * SHIFT):
+            same = places[rows + codes[np.clip(at + step, 0, len(codes) - 1)]]
+            meet = same | down
+            carry = ((same & up) + up ^ up) | same
+            right, left = down | ~(carry | up), up & carry
+            distance += (right >> top & one).view(np.int64) - (left >> top & one).view(np.int64)
+            np.minimum(best, distance, out=best)
+            right <<= one
+            up, down = left << one | ~(meet | right), right & meet
+        return best <= PART_EDITS * size
+
+    def _candidates(self, joined: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of text, item and where in the block the item would start."""
+        codes = (joined & 31).astype(np.int64)
+        for run, keys in _runs(joined, list(self._known)):
+            leading, known, parts, places = self._known[run]
+            here = np.flatnonzero(leading[(keys >> np.uint64(44)).astype(np.int64)])
+            low = np.searchsorted(known, keys[here])
+            same = known[np.minimum(low, len(known) - 1)] == keys[here]
+            here, low = here[same], low[same]
+            counts = np.searchsorted(known, keys[here], side="right") - low
+            ends = np.cumsum(counts)
+            first = 0
+            while first < len(here):
+                last = max(first + 1, int(np.searchsorted(ends, ends[first] + TOGETHER)))
+                own = counts[first:last]
+                nth = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+                row = np.repeat(low[first:last], own) + nth
+                at = np.repeat(here[first:last], own)
+                start, part = at - places[row], parts[row]
+                # Neighbouring runs of one passage tell the same.
+                _, kept = np.unique((start + (1 << 30)) * len(self._part_start) + part, return_index=True)
+                at, start, part = at[kept], start[kept], part[kept]
+                near = self._near(codes, start, part)
+                text = np.searchsorted(bounds, at[near], side="right") - 1
+                yield np.column_stack([text, self._part_item[part[near]], start[near]])
+                first = last
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
         """(text, item, distance) for each item found in a block of texts."""
         words = Words(data, offsets, _WORD, _FOLD)
         if len(words.start) < 2 or not self.names:
             return []
-        pairs = _pairs(words.hash)
-        here = np.flatnonzero(self._coarse[(pairs >> np.uint64(44)).astype(np.int64)])
-        here = here[np.isin(pairs[here], self.starts)]
-        if not len(here):
-            return []
         joined, moved = joined_words(words, _WORD, _FOLD)
-        at, bounds = moved[words.start[here]], moved[words.offsets]
-        owner = np.searchsorted(words.first, here, side="right") - 1
-        read = [self._embed(joined, at, walk, self._steps) for walk in range(WALKS)]
-        candidates = set()
-        for walk, steps, keys, views in self._samples:
-            own = self._key(read[walk], steps)
-            low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, side="right")
-            for window in np.flatnonzero(high > low).tolist():
-                for view in views[low[window] : high[window]].tolist():
-                    item = self._read[walk, view]
-                    start = min(SHARED_STEPS, len(item) // 3)
-                    if np.count_nonzero(read[walk][start : len(item), window] == item[start:]) >= AGREEMENT * (len(item) - start):
-                        name, before, _ = self._views[view]
-                        candidates.add((int(owner[window]), name, int(at[window]) - before))
+        bounds = moved[words.offsets]
+        candidates = np.concatenate([np.zeros((0, 3), np.int64), *self._candidates(joined, bounds)])
+        spans: list[list[int]] = []  # text, item, first and last start of candidates close together
+        for text, item, start in np.unique(candidates, axis=0).tolist():
+            if spans and spans[-1][:2] == [text, item] and start - spans[-1][3] <= len(self.texts[item]):
+                spans[-1][3] = start
+            else:
+                spans.append([text, item, start, start])
         found: dict[tuple[int, int], int] = {}
-        for text, item, start in sorted(candidates):
+        for text, item, first, last in spans:
             passage = self.texts[item]
             limit = int(EDITS * len(passage))
             if found.get((text, item), limit + 1) > 0:
-                low, high = max(start - limit, bounds[text]), min(start + len(passage) + limit, bounds[text + 1])
+                low, high = max(first - limit, bounds[text]), min(last + len(passage) + limit, bounds[text + 1])
                 distance = edit_distance_within(passage, joined[low:high].tobytes())
                 if distance <= min(limit, found.get((text, item), limit)):
                     found[text, item] = distance
