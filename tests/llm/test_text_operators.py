@@ -227,3 +227,14 @@ def test_secrets_are_placed_like_regular_expressions_place_them(spark, docs, emp
     assert found == [("assign", f'Token = "{"ab12" * 5}'), ("hex", "ab12" * 5), ("access", f"AKIA{'Q7' * 9}"), ("hex", "0af3" * 5), ("random", key)]
     assert row.masked == 'é [secret]" secret=token: abcdefghijklmno [secret] [secret] [secret] ingest_anshwer_rehe_tion'
     assert secrets.find_secrets(docs, model).count() == docs.count() and secrets.find_secrets(empty, model).count() == 0
+
+
+def test_rules_paths_and_dates_are_no_secrets(spark):
+    # The key is made up for the test.
+    key = "q7ZpL0xVt3Rk9BfWm2Ys8NcHj4"
+    clean = ["-" * 40, "_" * 25, "+-----+-----+------+---", "src/main/scala/project/utils", "2024-01-15/2024-02-15", "MAX_BUFFER_SIZE_IN_BYTES"]
+    english = [module.__doc__ for module in (bpe, decontaminate, fingerprints, licenses, quality, secrets, shingle_join, token_counts, token_files, url_filter)]
+    rows = list(enumerate([*clean, key, *english]))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secrets.find_secrets(table, secrets.train_models(secrets.labelled_strings(table))).where("size(secrets) > 0").collect()
+    assert [(row.doc_id, s.kind, row.text[s.start : s.end]) for row in found for s in row.secrets] == [(len(clean), "random", key)]

@@ -2,9 +2,9 @@
 
 Three patterns find secrets by their surroundings or alphabet.  Other secrets
 are random strings without a fixed form.  For those, two first-order Markov
-models of neighbouring characters, one of random strings and one of ordinary
-words and identifiers, are trained from labelled samples; a long string is a
-secret if it is likelier under the first by a margin.
+models of neighbouring characters, one of random strings and one of the texts'
+own words, numbers, paths and rules, are trained; a long string is a secret if
+it is likelier under the first by a margin.
 
 Positions count code points, the end is exclusive.  Defined results: a null or
 empty text has no spans; where patterns of different kinds overlap, each keeps
@@ -14,6 +14,7 @@ its span; a random string that touches one of them is not reported again.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,12 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 STATES = len(LETTERS) + 1
 
-#: Documents that the samples for the models are drawn from, about.
+#: Documents whose digests serve as random strings, about; random strings are alike in any corpus.
 SAMPLE = 2000
+#: Least length of the strings judged by the models.
+LONG = 20
+#: Share of an ordinary string's steps that the texts need not have shown before.
+UNSEEN = 0.1
 #: How much likelier as a random string, as a logarithm for each pair of characters.
 MARGIN = 0.5
 
@@ -63,43 +68,72 @@ def _states(string: Column) -> Column:
 
 
 def labelled_strings(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", sample: int = SAMPLE) -> DataFrame:
-    """Strings labelled ``random`` or not, from about ``sample`` documents.
+    """Strings labelled ``random`` or not, and how often each occurs (``n``).
 
-    Random ones are digests of the texts, written in both base-64 alphabets;
-    ordinary ones are the texts' longer words, alone and joined into identifiers.
+    Random ones are digests of about ``sample`` texts, written in both base-64
+    alphabets; ordinary ones are all strings of the same characters in all
+    texts, apart from what ``PATTERNS`` match.
     """
     every = max(1, docs.count() // sample)
-    some = docs.where(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0).select(F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(F.xxhash64(id_col), F.lit(0)).alias("id"))
+    some = texts.where(F.pmod("id", F.lit(every)) == 0)
     digest = F.explode(F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.base64(F.unhex(F.sha2(F.concat("text", i.cast("string")), 256)))))
     digests = some.select(digest.alias("string"))
-    words = F.regexp_extract_all("text", F.lit("[A-Za-z]{4,}"), F.lit(0))
-    ordinary = some.select(words.alias("w")).select(F.explode(F.array(
-        F.array_join("w", "_"), F.array_join(F.transform("w", F.initcap), ""), F.array_join(F.transform("w", F.lower), "-"), F.upper(F.array_join("w", "_")))).alias("string"))
-    return (digests.union(digests.select(F.translate("string", "+/", "-_"))).withColumn("random", F.lit(True))
-            .union(ordinary.withColumn("random", F.lit(False))))
+    rest = F.regexp_replace("text", "|".join(pattern for _, pattern, *_ in PATTERNS), " ")
+    own = texts.select(F.explode(F.regexp_extract_all(rest, F.lit("[A-Za-z0-9+/_=-]{2,}"), F.lit(0))).alias("string"))
+    return (digests.union(digests.select(F.translate("string", "+/", "-_"))).select("string", F.lit(True).alias("random"), F.lit(1).cast("long").alias("n"))
+            .union(own.groupBy("string").agg(F.count("*").alias("n")).select("string", F.lit(False), "n")))
+
+
+def _steps(strings: DataFrame) -> dict[tuple[int, bool], int]:
+    """How often random and ordinary strings take each step, a pair of states."""
+    states = strings.select("random", "n", _states(F.col("string")).alias("s"))
+    pairs = states.select("random", "n", F.explode(F.zip_with(F.slice("s", 1, F.greatest(F.size("s") - 1, F.lit(0))), F.expr("slice(s, 2, greatest(size(s) - 1, 0))"),
+                                                              lambda a, b: a * STATES + b)).alias("pair"))
+    return {(r.pair, r.random): r.n for r in pairs.groupBy("pair", "random").agg(F.sum("n").alias("n")).collect()}
+
+
+def _unseen(state: int) -> list[float]:
+    """How likely each step from a state is in ordinary strings of which nothing is known.
+
+    They repeat characters (rules), or go on with the same kind of character or to and from a joint (words, paths, dates).
+    """
+    kind = lambda c: "joint" if c in "+/_=-" else "digit" if c.isdigit() else "upper" if c.isupper() else "lower" if c.islower() else ""
+    kinds = [kind(c) for c in " " + LETTERS]
+    weights = [(1 if k == kinds[state] or "joint" in (k, kinds[state]) else 0.1) / kinds.count(k) for k in kinds]
+    return [0.25 * (to == state) + 0.75 * weight / sum(weights) for to, weight in enumerate(weights)]
+
+
+def _ratios(steps: dict[tuple[int, bool], int]) -> list[float]:
+    """For each step, the logarithm of how much likelier a random string takes it."""
+    table = []
+    for state in range(STATES):
+        random, own = ([steps.get((state * STATES + to, kind), 0) for to in range(STATES)] for kind in (True, False))
+        for to, unseen in enumerate(_unseen(state)):
+            ordinary = (1 - UNSEEN) * own[to] / sum(own) + UNSEEN * unseen if any(own) else unseen
+            table.append(round(math.log((random[to] + 0.5) / (sum(random) + 0.5 * STATES)) - math.log(ordinary), 3))
+    return table
 
 
 def train_models(strings: DataFrame) -> list[float]:
     """For each pair of states, the logarithm of how much likelier a random string takes that step.
 
-    ``strings`` has columns ``string`` and ``random``.  Only the table, of a
-    size given by the alphabet, comes to the driver.  Steps seen in neither
-    kind of string say nothing (0).
+    ``strings`` has columns ``string``, ``random`` and ``n``.  Long strings of
+    the texts may be secrets themselves, so they count as ordinary only if the
+    shorter ones make them look so.  Only the counts, of a size given by the
+    alphabet, come to the driver.
     """
-    states = strings.where("string is not null").select("random", _states(F.col("string")).alias("s"))
-    pairs = states.select("random", F.explode(F.zip_with(F.slice("s", 1, F.greatest(F.size("s") - 1, F.lit(0))), F.expr("slice(s, 2, greatest(size(s) - 1, 0))"),
-                                                         lambda a, b: a * STATES + b)).alias("pair"))
-    counts = pairs.groupBy("pair").agg(F.count_if("random").alias("r"), F.count_if(~F.col("random")).alias("o"))
-    totals = counts.groupBy(F.floor(F.col("pair") / STATES).alias("state")).agg(F.sum("r").alias("rs"), F.sum("o").alias("os"))
-    ratio = F.log((F.col("r") + 0.5) / (F.col("rs") + 0.5 * STATES)) - F.log((F.col("o") + 0.5) / (F.col("os") + 0.5 * STATES))
-    table = [0.0] * (STATES * STATES)
-    for row in counts.join(totals, F.floor(F.col("pair") / STATES) == F.col("state")).select("pair", F.round(ratio, 3).alias("ratio")).collect():
-        table[row.pair] = row.ratio
-    return table
+    strings = strings.where("string is not null").persist()
+    long = ~F.col("random") & (F.length("string") >= LONG)
+    steps = _steps(strings.where(~long))
+    more = _steps(strings.where(long).where(randomness(F.col("string"), _ratios(steps)) <= MARGIN))
+    strings.unpersist()
+    return _ratios({step: steps.get(step, 0) + more.get(step, 0) for step in steps.keys() | more.keys()})
 
 
 def randomness(string: Column, table: list[float]) -> Column:
-    """The mean log-likelihood ratio of a string's steps."""
+    """The mean log-likelihood ratio of a string's steps; one in capitals counts as in small letters."""
+    string = F.when(string == F.upper(string), F.lower(string)).otherwise(string)
     ratios = F.from_json(F.lit(json.dumps(table)), "array<double>")
     start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
     total = F.aggregate(_states(string), start, lambda state, s: F.struct(
@@ -113,7 +147,7 @@ def find_secrets(df: DataFrame, table: list[float], text_col: str = "text") -> D
     The kinds are those of ``PATTERNS`` and ``random``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    kinds = [*PATTERNS, ("random", CANDIDATE, 0, 20)]
+    kinds = [*PATTERNS, ("random", CANDIDATE, 0, LONG)]
     names = [f"__{kind}" for kind, *_ in kinds]
     found = df.select("*", *[F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias(name) for name, (_, pattern, *_) in zip(names, kinds)])
     # The models judge the strings first, so that texts without a random one need no second look.
