@@ -46,9 +46,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = find_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Drop documents that hold a passage of the benchmark; rows are told apart by id and text together."""
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    found = find_items(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col="__row").select("__row").distinct()
+    return rows.join(found, "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
