@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import sys
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
@@ -44,6 +45,30 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
     return df.mapInArrow(function, schema)
 
 
+class Remembered(dict):
+    """Results by piece of text that a worker keeps for the next texts, within a limit in bytes.
+
+    Beyond the limit it starts anew, which only costs time.
+    """
+
+    LIMIT = 64 << 20
+    SLOT = 110  # bytes that the dictionary itself takes for an entry
+
+    def __init__(self):
+        super().__init__()
+        self._bytes = 0
+
+    def add(self, pieces: list[str], results: list) -> None:
+        self.update(zip(pieces, results))
+        self._bytes += sum(map(sys.getsizeof, pieces)) + sum(map(sys.getsizeof, results)) + self.SLOT * len(pieces)
+
+    def settle(self) -> None:
+        """Call between blocks of text: what a block looks up stays until it is done."""
+        if self._bytes > self.LIMIT:
+            self.clear()
+            self._bytes = 0
+
+
 _BUILT: dict[str, object] = {}
 
 
@@ -51,7 +76,8 @@ class Shared:
     """An object that each worker process builds once from a broadcast payload.
 
     Payloads are model files, vocabularies and query sets whose size the
-    caller has bounded.  The built object may hold caches that outlive a task.
+    caller has bounded.  The built object may hold caches that outlive a task;
+    a worker keeps only the object used last.
     """
 
     def __init__(self, spark: SparkSession, build: Callable[[object], object], payload: object, key: str):
@@ -61,8 +87,7 @@ class Shared:
 
     def get(self):
         if self._key not in _BUILT:
-            if len(_BUILT) >= 4:
-                _BUILT.clear()
+            _BUILT.clear()
             _BUILT[self._key] = self._build(self._payload.value)
         return _BUILT[self._key]
 
