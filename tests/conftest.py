@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 def spark():
     work = tempfile.mkdtemp(prefix="tweetmood-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")  # a failed task gets a second try
         .appName("tweetmood-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

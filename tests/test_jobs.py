@@ -36,14 +36,23 @@ def test_bulk_files_round_trip(spark, small_dir, scored):
     assert Counter(written) == Counter(scored)
 
 
+def part_files(spark, table):
+    """The data files of each part of a keyed table."""
+    parts = {}
+    for file in spark.read.parquet(table).inputFiles():
+        parts.setdefault(file.split("/")[-2], set()).add(file)
+    return parts
+
+
 def test_upsert_is_idempotent(spark, small_dir, tmp_path):
     table = str(tmp_path / "docs")
     inputs = Inputs(spark, small_dir)
     first = sorted(tuple(r) for r in upsert.upsert_documents(inputs, table).collect())
+    written = part_files(spark, table)
     second = sorted(tuple(r) for r in upsert.upsert_documents(inputs, table).collect())
     assert first == second
     assert len({(r[0], r[1]) for r in first}) == len(first)
-    assert upsert.current_version(spark, table) == 1
+    assert part_files(spark, table) == written
 
 
 def test_upsert_replaces_changed_and_drops_removed_files(spark, small_dir, tmp_path):
@@ -55,14 +64,21 @@ def test_upsert_replaces_changed_and_drops_removed_files(spark, small_dir, tmp_p
     changed = lines.withColumn(
         "modified", F.when(F.col("path") == paths[0], F.col("modified") + F.expr("INTERVAL 1 HOUR")).otherwise(F.col("modified"))
     ).where(F.col("path") != paths[1])
-    before = upsert.DocumentTable(spark, table).runs
+    before = part_files(spark, table)
     after = upsert.upsert_documents(inputs, table, changed)
-    runs = upsert.DocumentTable(spark, table).runs
-    assert 1 <= sum(run != before[part] for part, run in runs.items()) <= 2  # the other parts stay as they are
+    now = part_files(spark, table)
+    assert 1 <= sum(now[part] != before[part] for part in before) <= 2  # the other parts stay as they are
     expected = corpus.accepted_lines(changed).count()
     assert after.count() == expected
     assert after.where(F.col("path") == paths[1]).count() == 0
-    assert upsert.current_version(spark, table) == 2
+
+
+def test_a_part_lost_in_a_stopped_run_is_made_again(spark, small_dir, tmp_path):
+    table, inputs = str(tmp_path / "docs"), Inputs(spark, small_dir)
+    whole = Counter(map(tuple, upsert.upsert_documents(inputs, table).collect()))
+    part = next(p for p in tmp_path.glob("docs/part=*"))
+    part.rename(tmp_path / "lost")
+    assert Counter(map(tuple, upsert.upsert_documents(inputs, table).collect())) == whole
 
 
 def test_upsert_of_files_without_accepted_lines(spark, small_dir, tmp_path):
@@ -73,7 +89,7 @@ def test_upsert_of_files_without_accepted_lines(spark, small_dir, tmp_path):
         "modified", F.lit(f"2026-03-0{day} 00:00:00").cast("timestamp_ntz"))
     counts = [upsert.upsert_documents(inputs, table, lines(*x)).count() for x in ((bad, 1), (bad, 1), (good, 2), (bad, 3), (bad, 3))]
     assert counts == [0, 0, 1, 0, 0]
-    assert upsert.current_version(spark, table) == 3
+    assert upsert.upsert_documents(inputs, table, lines(good, 4).limit(0)).count() == 0
 
 
 def test_keyed_documents_are_those_of_the_batch_job(spark, small_dir, scored):

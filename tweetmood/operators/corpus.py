@@ -60,6 +60,24 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return with_parsed_line(readable_lines(lines))
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every line, each parsed once: why it can't be scored, or its names, ``text`` and ``time``.
+
+    ``level`` is 'file' where the reason is the file's (its lines are not read), 'line' where it is the line's own.
+    """
+    path = F.col("path")
+    named = lines.select(
+        *lines.columns,
+        city_of(path).alias("cityname"),
+        genre_of(path).alias("genre"),
+        movie_of(file_name(path)).alias("moviename"),
+        file_reject_reason(path).alias("_file"),
+    )
+    judged = with_parsed_line(named)
+    level = F.when(F.col("_file").isNotNull(), F.lit("file")).when(F.col("reason").isNotNull(), F.lit("line"))
+    return judged.withColumn("level", level).withColumn("reason", F.coalesce("_file", "reason")).drop("_file")
+
+
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """One row per accepted line: path, line_no, modified, names, text and time."""
     return parsed_lines(lines).where(F.col("reason").isNull()).drop("reason", "line")

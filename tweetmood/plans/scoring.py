@@ -10,20 +10,23 @@ more than its share of input.  Each function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tweetmood.functions.times import tweet_time
-from tweetmood.operators import corpus, geo
+from tweetmood.operators import corpus, geo, persistence
 from tweetmood.operators.naive_bayes import sentiment_of as nb_sentiment
 from tweetmood.operators.naive_bayes import with_prediction
 from tweetmood.operators.svm import sentiment_of as svm_sentiment
 from tweetmood.operators.svm import with_margin
 from tweetmood.plans.common import Inputs, share
-from tweetmood.plans.models import nb_model, svm_model
+from tweetmood.plans.models import SvmModel, nb_model, svm_model
 from tweetmood.sources import sinks
-from tweetmood.store import run_id, set_aside, work_dir
+from tweetmood.store import run_id, work_dir
 
 DOCUMENT_COLUMNS = sinks.DOCUMENT_FIELDS
 TOP_MOVIES = 10
@@ -43,22 +46,23 @@ def svm_sentiments(inputs: Inputs, *keep: str, lines: DataFrame | None = None) -
     return scored.select(*keep, svm_sentiment(F.col("margin")).alias("sentiment"))
 
 
-def svm_scored_lines(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
-    """Accepted lines with ``sentiment`` from the SVM and ``location`` from the geo map."""
-    lines = inputs.tables.tweet_lines() if lines is None else lines
-    model = svm_model(inputs)
-    feats = inputs.features(corpus.accepted_lines(lines)).drop("tokens")
-    scored = with_margin(inputs.spark, feats, model.weights).withColumn("sentiment", svm_sentiment(F.col("margin")))
-    return geo.with_location(scored, "cityname", geo.city_geo_map(inputs.tables.geo_lines()))
+def with_svm_sentiment(inputs: Inputs, model: SvmModel | None = None) -> Callable[[DataFrame], DataFrame]:
+    """Adds ``sentiment`` ('neg' or 'pos') to rows with features."""
+    weights = (model or svm_model(inputs)).weights
+    return lambda feats: with_margin(inputs.spark, feats, weights).withColumn("sentiment", svm_sentiment(F.col("margin"))).drop("margin")
 
 
-def nb_scored_lines(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
-    """Accepted lines with ``sentiment`` ('neg', 'neutral' or 'pos') from Naive Bayes."""
-    lines = inputs.tables.tweet_lines() if lines is None else lines
+def with_nb_sentiment(inputs: Inputs) -> Callable[[DataFrame], DataFrame]:
+    """Adds ``sentiment`` ('neg', 'neutral' or 'pos') to rows with features."""
     model = nb_model(inputs)
-    feats = inputs.features(corpus.accepted_lines(lines))
-    scored = with_prediction(inputs.spark, feats, model.labels, model.models)
-    scored = scored.withColumn("sentiment", nb_sentiment(F.col("prediction")))
+    return lambda feats: with_prediction(inputs.spark, feats, model.labels, model.models).withColumn("sentiment", nb_sentiment(F.col("prediction"))).drop("prediction")
+
+
+def svm_scored_lines(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
+    """``path``, ``line_no``, ``modified`` and the document columns of accepted lines, scored with the SVM."""
+    lines = inputs.tables.tweet_lines() if lines is None else lines
+    feats = inputs.features(corpus.accepted_lines(lines)).select("path", "line_no", "modified", "cityname", "genre", "moviename", "time", "buckets", "tfs")
+    scored = with_svm_sentiment(inputs)(feats).drop("buckets", "tfs")
     return geo.with_location(scored, "cityname", geo.city_geo_map(inputs.tables.geo_lines()))
 
 
@@ -66,11 +70,52 @@ def documents(scored: DataFrame) -> DataFrame:
     return scored.select(*DOCUMENT_COLUMNS)
 
 
-def quarantine(inputs: Inputs) -> None:
-    """Write rejected files and lines of this run to the quarantine folder."""
-    lines, run = inputs.tables.tweet_lines(), run_id()
-    set_aside(corpus.corpus_files(lines).where(F.col("reject_reason").isNotNull()), "files", run)
-    set_aside(corpus.rejected_lines(lines), "lines", run)
+@dataclass
+class ScoringRun:
+    """What one pass over the corpus wrote.
+
+    ``documents`` has one row for each accepted line.  ``rejected`` has every other line with its ``reason`` and
+    the ``level`` ('file' or 'line') that the reason is about.  ``counts`` has the numbers of ``lines`` and ``accepted``.
+    """
+
+    documents: DataFrame
+    rejected: DataFrame
+    counts: dict[str, int]
+
+
+def score_once(inputs: Inputs, lines: DataFrame, with_sentiment: Callable[[DataFrame], DataFrame], folder: str | None = None) -> ScoringRun:
+    """Parse and score each line once, and write documents and rejected lines side by side.
+
+    The only text that goes through Python with the features is that of rejected lines.  What ``folder`` held
+    before is replaced; the default is a new one.
+    """
+    spark, folder = inputs.spark, folder or f"{work_dir(inputs.spark)}/scored/run={run_id()}"
+    accepted = F.col("reason").isNull()
+    judged = corpus.judged_lines(lines)
+    keys = [c for c in ("path", "line_no", "modified") if c in lines.columns]
+    feats = inputs.features(judged.withColumn("text", F.when(accepted, F.col("text")))).select(
+        *keys, F.when(~accepted, F.col("line")).alias("line"), "level", "reason", "cityname", "genre", "moviename", "time", "buckets", "tfs")
+    scored = geo.with_location(with_sentiment(feats).drop("buckets", "tfs"), "cityname", geo.city_geo_map(inputs.tables.geo_lines()))
+    seen = Observation("scored lines")
+    counted = scored.withColumn("accepted", accepted).observe(
+        seen, F.count_if(F.col("path").isNotNull()).alias("lines"), F.count_if(F.col("accepted")).alias("accepted"))
+    counted.write.mode("overwrite").partitionBy("accepted").parquet(folder)
+    written = spark.read.schema(counted.schema).parquet(folder)
+    return ScoringRun(
+        written.where("accepted").select(*keys, *DOCUMENT_COLUMNS), written.where("not accepted").select(*keys, "line", "level", "reason"), seen.get)
+
+
+def deliver(docs: DataFrame, index: str | None = None, index_options: dict[str, str] | None = None, folder: str | None = None) -> DataFrame:
+    """Append documents to the search index ``index`` or, where none is named, write them as bulk files and read these back.
+
+    Fails if the index or the folder can't be written.
+    """
+    if index is not None:
+        sinks.write_search_index(docs, index, index_options)
+        return docs
+    folder = folder or f"{work_dir(docs.sparkSession)}/index/run={run_id()}"
+    sinks.write_bulk_files(docs, folder)
+    return sinks.read_bulk_files(docs.sparkSession, folder, docs.columns)
 
 
 def score_corpus(
@@ -83,33 +128,45 @@ def score_corpus(
 
     Documents are appended to the search index ``index`` when one is named,
     which fails if its connector is not on the classpath; otherwise they are
-    written as bulk files to index later.  Rejected files and lines go to the
-    quarantine folder.
+    written as bulk files to index later.  Lines that give no document stay
+    beside the documents with their reason.
     """
     inputs = Inputs(spark, tables_dir)
-    quarantine(inputs)
-    docs = documents(svm_scored_lines(inputs))
-    if index is not None:
-        sinks.write_search_index(docs, index, index_options)
-        return docs
-    folder = f"{work_dir(spark)}/index/run={run_id()}"
-    sinks.write_bulk_files(docs, folder)
-    return sinks.read_bulk_files(spark, folder)
+    run = score_once(inputs, inputs.tables.unnumbered_lines(), with_svm_sentiment(inputs))
+    return deliver(documents(run.documents), index, index_options)
+
+
+def score_corpus_folder(
+    spark: SparkSession,
+    folder: str,
+    model_path: str | None = None,
+    index: str | None = None,
+    index_options: dict[str, str] | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Score a folder of raw files: ``tweet_lines/<city>/<genre>/<file>``, ``stopwords.txt`` and ``geo_lines.txt``.
+
+    The SVM is the one saved at ``model_path`` or, without a path, the one
+    trained on the folder's ``train_tweets``; a saved model of another kind is
+    an error.  Documents have the file's ``path`` beside the usual fields and go
+    to ``index`` or, as files, to the folder ``target``.
+    """
+    inputs = Inputs(spark, folder)
+    model = SvmModel(model_path, *persistence.load_svm(spark, model_path)) if model_path else svm_model(inputs)
+    run = score_once(inputs, inputs.tables.unnumbered_lines(), with_svm_sentiment(inputs, model))
+    return deliver(run.documents.select("path", *DOCUMENT_COLUMNS), index, index_options, target)
 
 
 def score_corpus_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every accepted tweet with Naive Bayes, keeping neutral as a sentiment."""
     inputs = Inputs(spark, tables_dir)
-    quarantine(inputs)
-    return documents(nb_scored_lines(inputs))
+    return documents(score_once(inputs, inputs.tables.unnumbered_lines(), with_nb_sentiment(inputs)).documents)
 
 
 def write_bulk_index_files(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write the SVM documents as newline-delimited JSON and read the folder back."""
     inputs = Inputs(spark, tables_dir)
-    folder = folder or f"{work_dir(spark)}/bulk/run={run_id()}"
-    sinks.write_bulk_files(documents(svm_scored_lines(inputs)), folder)
-    return sinks.read_bulk_files(spark, folder)
+    return deliver(documents(svm_scored_lines(inputs)), folder=folder or f"{work_dir(spark)}/bulk/run={run_id()}")
 
 
 def _pos_neg() -> list[Column]:

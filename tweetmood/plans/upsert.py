@@ -1,105 +1,81 @@
 """Scoring into a document table keyed by source file and line.
 
-Appending to an index duplicates documents when a run is repeated.  This
-job instead keeps a table with exactly one row per accepted line, keyed by
-``(path, line_no)``, that reruns and restarts leave correct:
-
-* Source files are dealt over ``PARTS`` parts by a hash of their path.  A run
-  compares the files' modification times with those it stored, and rewrites
-  only parts that hold new, changed or removed files: rows of unchanged files
-  are copied, the others scored again.
-* A manifest names the run that wrote each part last.  It appears in one step
-  after all parts are written, so a run stopped half way changes nothing.
-  When no file changed, nothing is written.
+Appending to an index duplicates documents when a run is repeated.  This job
+instead keeps a table with exactly one row per accepted line, keyed by
+``(path, line_no)``, that reruns and restarts leave correct.
+
+The table is partitioned into parts by a hash of the source path.  Beside the
+documents, each part has one row for every source file, with the file's
+modification time and no line number.  A run compares these with the corpus,
+scores new and changed files, copies the rows of unchanged files in the same
+parts, and puts both in the place of the old parts with Spark's dynamic
+partition overwrite.  Documents and file rows of a part always change
+together, so a run that stops half way leaves parts that the next one either
+finds done or, where a part is old or missing, makes anew.  When no file
+changed, nothing is written.
 """
 
 from __future__ import annotations
 
-import json
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetmood.plans.common import Inputs, per_file_side
 from tweetmood.plans.models import content_digest, svm_key
-from tweetmood.plans.scoring import DOCUMENT_COLUMNS, quarantine, svm_scored_lines
-from tweetmood.store import fingerprint, run_id, work_dir, write_file
+from tweetmood.plans.scoring import DOCUMENT_COLUMNS, score_once, with_svm_sentiment
+from tweetmood.store import fingerprint, hadoop_path_exists, run_id, work_dir
 
 KEYED_COLUMNS = ("path", "line_no", *DOCUMENT_COLUMNS)
-PARTS = 256
+PARTS = 64
 
-_FILES = "path string, modified timestamp_ntz"
-_DOCUMENTS = f"{_FILES}, line_no int, {', '.join(f'{c} string' for c in DOCUMENT_COLUMNS)}"
+_ROWS = f"path string, modified timestamp_ntz, line_no int, {', '.join(f'{c} string' for c in DOCUMENT_COLUMNS)}"
 
 
 def _part() -> Column:
     return F.pmod(F.xxhash64("path"), F.lit(PARTS)).cast("int")
 
 
-class DocumentTable:
-    """The keyed table in ``folder``: its documents, the source files behind them, and the manifests."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
-        self.version = current_version(spark, folder) or 0
-        self.runs: dict[str, str] = {}
-        if self.version:
-            self.runs = json.loads(spark.read.text(self._manifest(self.version), wholetext=True).first()[0])
-
-    def _manifest(self, version: int) -> str:
-        return f"{self.folder}/manifests/{version:06d}.json"
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        if not self.runs:
-            return self.spark.createDataFrame([], f"{schema}, run string, part int")
-        rows = self.spark.read.schema(f"{schema}, run string, part int").parquet(f"{self.folder}/{name}")
-        return rows.where(F.concat_ws("/", "run", "part").isin([f"{run}/{part}" for part, run in self.runs.items()]))
-
-    def documents(self) -> DataFrame:
-        return self._read("documents", _DOCUMENTS)
+def _stored(spark: SparkSession, table: str) -> DataFrame:
+    if not hadoop_path_exists(spark, table):
+        return spark.createDataFrame([], f"{_ROWS}, part int")
+    return spark.read.schema(f"{_ROWS}, part int").parquet(table)
 
-    def files(self) -> DataFrame:
-        """``path`` and ``modified`` of every source file, also of those without an accepted line."""
-        return self._read("files", _FILES)
 
-    def replace(self, parts: list[int], documents: DataFrame, files: DataFrame) -> None:
-        """Put new contents in the place of ``parts``."""
-        run = f"r{run_id()}"
-        for name, rows in (("documents", documents), ("files", files)):
-            rows.withColumn("part", _part()).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(f"{self.folder}/{name}/run={run}")
-        self.runs |= {str(part): run for part in parts}
-        self.version += 1
-        write_file(self.spark, self._manifest(self.version), json.dumps(self.runs).encode())
-
-
-def current_version(spark: SparkSession, table: str) -> int | None:
-    """How often the table has changed; null before its first run has ended."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/manifests/*.json")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return max((int(re.search(r"(\d+)\.json$", s.getPath().getName())[1]) for s in fs.globStatus(pattern) or []), default=None)
+def read_documents(spark: SparkSession, table: str) -> DataFrame:
+    """The keyed documents of a table."""
+    return _stored(spark, table).where("line_no is not null").select(*KEYED_COLUMNS)
 
 
 def upsert_documents(inputs: Inputs, table: str, lines: DataFrame | None = None) -> DataFrame:
     """Bring the keyed table up to date with the corpus and return its rows."""
-    lines = inputs.tables.tweet_lines() if lines is None else lines
-    stored = DocumentTable(inputs.spark, table)
+    spark, lines = inputs.spark, inputs.tables.tweet_lines() if lines is None else lines
+    stored = _stored(spark, table)
     files = lines.groupBy("path").agg(F.max("modified").alias("modified"))
-    before = stored.files().select("path", F.col("modified").alias("was"), F.lit(True).alias("known"))
-    compared = files.withColumn("present", F.lit(True)).join(before, "path", "full_outer")
+    before = stored.where("line_no is null").select("path", F.col("modified").alias("was"), F.lit(True).alias("known"))
+    compared = files.withColumn("present", F.lit(True)).join(before, "path", "full_outer").where("path is not null")
     same = F.col("present").isNotNull() & F.col("known").isNotNull() & F.col("modified").eqNullSafe(F.col("was"))
     parts = [row[0] for row in compared.where(~same).select(_part()).distinct().collect()]
-    if parts:
-        unchanged, changed = (per_file_side(compared.where(which).where(_part().isin(parts)).select("path")) for which in (same, ~same))
-        kept = stored.documents().where(F.col("part").isin(parts)).join(unchanged, "path", "left_semi")
-        fresh = svm_scored_lines(inputs, lines.join(changed, "path", "left_semi"))
-        columns = ("modified", *KEYED_COLUMNS)
-        stored.replace(parts, kept.select(*columns).unionByName(fresh.select(*columns)), files.where(_part().isin(parts)))
-    return stored.documents().select(*KEYED_COLUMNS)
+    if not parts:
+        return read_documents(spark, table)
+
+    work = f"{work_dir(spark)}/upsert/run={run_id()}"
+    touched = compared.where(_part().isin(parts)).withColumn("same", same)
+    touched.select("path", "modified", "present", "same").write.parquet(f"{work}/files")
+    touched = spark.read.parquet(f"{work}/files")
+    unchanged, changed = (per_file_side(touched.where(which).select("path")) for which in ("same", "present and not same"))
+    stored.where(F.col("part").isin(parts)).where("line_no is not null").join(unchanged, "path", "left_semi").write.parquet(f"{work}/kept")
+    fresh = score_once(inputs, lines.join(changed, "path", "left_semi"), with_svm_sentiment(inputs), f"{work}/scored").documents
+
+    known = touched.where("present").select("path", "modified", _part().alias("part"))
+    every_part = spark.createDataFrame([(part,) for part in parts], "part int")  # so that a part without files is overwritten too
+    rows = fresh.withColumn("part", _part()).unionByName(spark.read.schema(f"{_ROWS}, part int").parquet(f"{work}/kept"))
+    rows = rows.unionByName(known.unionByName(every_part, allowMissingColumns=True), allowMissingColumns=True)
+    rows.hint("rebalance", F.col("part")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
+    return read_documents(spark, table)
 
 
 def score_corpus_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """Score the corpus into the keyed document table; rejects go to quarantine.
+    """Score the corpus into the keyed document table; rejects of the files read stay in the work folder.
 
     The default table is specific to the model and geo map in use, so rows
     kept from earlier runs were always scored the same way as new ones.
@@ -108,5 +84,4 @@ def score_corpus_upsert(spark: SparkSession, tables_dir: str, table: str | None
     if table is None:
         geo_digest = content_digest(inputs.tables.geo_lines())
         table = f"{work_dir(spark)}/documents/corpus-{fingerprint(svm_key(inputs, 200), geo_digest, tables_dir)}"
-    quarantine(inputs)
     return upsert_documents(inputs, table)

@@ -10,20 +10,26 @@ loader can index offline.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 DOCUMENT_FIELDS = ("cityname", "genre", "moviename", "sentiment", "location", "time")
-DOCUMENT_SCHEMA = StructType([StructField(name, StringType()) for name in DOCUMENT_FIELDS])
 SEARCH_INDEX_FORMAT = "org.elasticsearch.spark.sql"
 
 
-def write_search_index(documents: DataFrame, resource: str, options: dict[str, str] | None = None) -> None:
-    """Append documents to an index (``index`` or the older ``index/type`` form)."""
+def write_search_index(
+    documents: DataFrame, resource: str, options: dict[str, str] | None = None, source: str = SEARCH_INDEX_FORMAT
+) -> None:
+    """Append documents to an index (``index`` or the older ``index/type`` form).
+
+    ``source`` is the data source that writes to the index, normally the
+    Elasticsearch connector.
+    """
     (
-        documents.select(*DOCUMENT_FIELDS)
-        .write.format(SEARCH_INDEX_FORMAT)
+        documents.write.format(source)
         .options(**(options or {}))
         .mode("append")
         .save(resource)
@@ -33,7 +39,7 @@ def write_search_index(documents: DataFrame, resource: str, options: dict[str, s
 def bulk_lines(documents: DataFrame) -> DataFrame:
     """One JSON object per document, null times written as JSON null."""
     return documents.select(
-        F.to_json(F.struct(*DOCUMENT_FIELDS), {"ignoreNullFields": "false"}).alias("value")
+        F.to_json(F.struct(*documents.columns), {"ignoreNullFields": "false"}).alias("value")
     )
 
 
@@ -42,5 +48,5 @@ def write_bulk_files(documents: DataFrame, folder: str) -> None:
     bulk_lines(documents).write.mode("errorifexists").text(folder)
 
 
-def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(DOCUMENT_SCHEMA).json(folder)
+def read_bulk_files(spark: SparkSession, folder: str, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:
+    return spark.read.schema(StructType([StructField(name, StringType()) for name in fields])).json(folder)

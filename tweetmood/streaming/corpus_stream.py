@@ -2,12 +2,13 @@
 
 The input is a stream of corpus lines (``path, line_no, line, modified``) in
 which each file arrives whole.  The model and the geo map are fixed when the
-stream starts.  Every micro-batch goes through the same narrow plan as the
-batch job and is written by ``foreachBatch`` into a folder named after the
-batch id, replacing that folder if the batch is replayed after a restart,
-so a restart from the checkpoint neither loses nor duplicates documents.
-Reading the table keeps, for each source file, only the rows of the latest
-batch that carried it, so a file that arrives again replaces its rows.
+stream starts.  ``foreachBatch`` scores every micro-batch like the batch job,
+parsing each line once, into a folder named after the batch id.  The folder
+is replaced if the batch is replayed after a restart, so a restart from the
+checkpoint neither loses nor duplicates documents.  Rejected lines lie beside
+the documents, so the table knows every file of a batch: reading it keeps,
+for each source file, only what the latest batch that carried it says, even
+if that has no document any more.
 
 Two running aggregates sit on the same scored stream: sentiment counts per
 city, genre and movie, and hourly event-time windows per city.  Their state
@@ -26,9 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetmood.functions.times import hours_between, tweet_time
-from tweetmood.operators import corpus
 from tweetmood.plans.common import Inputs, per_file_side, share
-from tweetmood.plans.scoring import DOCUMENT_COLUMNS, svm_scored_lines
+from tweetmood.plans.scoring import DOCUMENT_COLUMNS, score_once, svm_scored_lines, with_svm_sentiment
 
 LATE_AFTER_HOURS = 120
 KEYED_COLUMNS = ("path", "line_no", *DOCUMENT_COLUMNS)
@@ -46,34 +46,22 @@ def scored_stream(inputs: Inputs, lines: DataFrame) -> DataFrame:
     return svm_scored_lines(inputs, lines)
 
 
-def start_scoring(
-    inputs: Inputs, lines: DataFrame, table: str, checkpoint: str, quarantine: str, available_now: bool = True
-) -> list[StreamingQuery]:
-    """Start the document stream and the reject stream; returns both queries."""
-    docs = scored_stream(inputs, lines).select("modified", *KEYED_COLUMNS)
-    rejects = corpus.rejected_lines(lines)
-    bad_files = lines.where(
-        corpus.file_reject_reason(F.col("path")).isNotNull()
-    ).select("path", "line_no", corpus.file_reject_reason(F.col("path")).alias("reason"))
-    queries = []
-    for name, frame, folder in (
-        ("documents", docs, table),
-        ("rejected_lines", rejects, quarantine.rstrip("/") + "/lines"),
-        ("rejected_file_lines", bad_files, quarantine.rstrip("/") + "/files"),
-    ):
-        writer = frame.writeStream.foreachBatch(_write_batch(folder)).option(
-            "checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
+def start_scoring(inputs: Inputs, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Score the lines as they arrive; documents and rejected lines, with their reasons, go to ``table``."""
+    with_sentiment = with_svm_sentiment(inputs)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        score_once(inputs, batch, with_sentiment, f"{table.rstrip('/')}/batch={batch_id:08d}")
+
+    writer = lines.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_documents(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed documents: for each path, the rows of the latest batch that carried it."""
+    """The keyed documents: for each path, those of the latest batch that carried it."""
     rows = spark.read.parquet(table)
     latest = per_file_side(rows.groupBy("path").agg(F.max("batch").alias("batch")))
-    return rows.join(latest, ["path", "batch"], "left_semi").select(*KEYED_COLUMNS)
+    return rows.where(F.col("accepted").cast("boolean")).join(latest, ["path", "batch"], "left_semi").select(*KEYED_COLUMNS)
 
 
 def start_movie_counts(inputs: Inputs, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
