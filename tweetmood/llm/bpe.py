@@ -36,22 +36,32 @@ PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{
 #: White space in the sense of the pattern above, without the blank.
 OTHER_SPACE = [chr(c) for c in (*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
-#: Pieces a worker remembers; beyond that it starts anew, which only costs time.
-REMEMBERED = 1_000_000
+#: Token pairs whose answer a worker remembers; beyond that it starts anew, which only costs time.
+PAIRS = 400_000
 
 
 class Pieces(dict):
-    """Maps a piece of text to the packed ids of ``before`` + piece, made when first asked for."""
+    """Maps a piece of text to the packed ids of ``before`` + piece, made when first asked for.
+
+    Short pieces are remembered, within a limit in bytes; beyond it, it starts anew.
+    """
+
+    LIMIT = 48 << 20
+    LONGEST = 40  # characters; longer pieces hardly ever come again
+    ENTRY = 240  # bytes that an entry takes besides its characters and ids
 
     def __init__(self, encode: Callable[[str], bytes], before: str):
         super().__init__()
-        self._encode, self._before = encode, before
+        self._encode, self._before, self._bytes = encode, before, 0
 
     def __missing__(self, piece: str) -> bytes:
         packed = self._encode(self._before + piece)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = packed
+        if len(piece) <= self.LONGEST:
+            if self._bytes > self.LIMIT:
+                self.clear()
+                self._bytes = 0
+            self._bytes += self.ENTRY + len(piece) + len(packed)
+            self[piece] = packed
         return packed
 
 
@@ -152,7 +162,7 @@ class ByteBpe:
                     pair = (taken[-1], token)
                     fit = fits.get(pair)
                     if fit is None:
-                        if len(fits) >= 4 * REMEMBERED:
+                        if len(fits) >= PAIRS:
                             fits.clear()
                         fit = fits[pair] = self._may_follow(*pair)
                     if fit:

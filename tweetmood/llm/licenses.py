@@ -13,6 +13,7 @@ expression has no value.
 from __future__ import annotations
 
 import re
+from collections import deque
 
 import ahocorasick
 import numpy as np
@@ -141,13 +142,17 @@ def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     def judge(text: str, joined: str, phrases: ahocorasick.Automaton) -> tuple:
         names, labels, doubt, leads, freedom = [], set(), 1.0, set(), []
-        hits = [(joined.count(" ", 0, end) - size, kind, label, size, sure)
-                for end, (kind, label, size, sure) in phrases.iter(joined)]
+        hits, counted, blanks = [], 0, 0
+        for end, (kind, label, size, sure) in phrases.iter(joined):  # ends ascend
+            blanks, counted = blanks + joined.count(" ", counted, end), end
+            hits.append((blanks - size, kind, label, size, sure))
+        expressions = deque(EXPRESSION.findall(text) if any(kind == "tag" for _, kind, *_ in hits) else [])  # all are looked at with the first tag
         for start, kind, label, size, sure in sorted(hits):
             if kind == "lead":
                 leads.add(start + size)
             elif kind == "tag":
-                for expression in EXPRESSION.findall(text):
+                while expressions:
+                    expression = expressions.popleft()
                     found, value = evaluate(expression)
                     labels.update(found)
                     freedom += [value] if value is not None else []

@@ -96,6 +96,16 @@ class Neighbours:
         return np.clip(out, 0, 1)
 
 
+class Undecided:
+    """Stands in for :class:`Neighbours` where nothing is labelled."""
+
+    def __init__(self, _: None):
+        pass
+
+    def score(self, terms: np.ndarray) -> np.ndarray:
+        return np.full(len(terms), 0.5)
+
+
 def _terms_of(batches: Batches) -> Batches:
     for batch in batches:
         data, offsets = text_bytes(batch.column(0))
@@ -108,19 +118,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 sample: int = SAMPLE) -> Shared:
     """Fit on at most ``sample`` labelled documents of each class, those of least id hash.
 
-    ``labels`` holds ids with 1 (good) or 0; rows with a null in either are ignored.
+    ``labels`` holds ids with 1 (good) or 0; rows with a null in either are ignored.  Without any labelled text
+    every score will be 0.5.
     """
     spark = docs.sparkSession
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).dropna().distinct()
     sizes = {r.good: r.n for r in known.groupBy("good").agg(F.count("*").alias("n")).collect()}
     chosen = [known.where(F.col("good") == good).orderBy(F.xxhash64("id"), "id").limit(sample) for good in sizes]
     if not chosen:
-        raise ValueError("no labelled documents")
+        return Shared(spark, Undecided, None, "")
     taken = chosen[0] if len(chosen) == 1 else chosen[0].union(chosen[1])
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(taken), "id").select("text", "good")
     rows = map_batches(texts, _terms_of, "terms binary, good int").collect()
     if not rows:
-        raise ValueError("no labelled document has a text")
+        return Shared(spark, Undecided, None, "")
     terms = np.stack([np.frombuffer(r.terms, np.float32) for r in rows])
     good = np.array([r.good for r in rows])
     weights = np.array([sizes[g] / (good == g).sum() for g in good])

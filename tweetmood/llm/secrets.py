@@ -141,8 +141,8 @@ def randomness(string: Column, table: list[float]) -> Column:
     return total / F.greatest(F.length(string) - 1, F.lit(1))
 
 
-def find_secrets(df: DataFrame, table: list[float], text_col: str = "text") -> DataFrame:
-    """Add ``secrets``: an array of (start, rank, end, kind), sorted; all columns stay.
+def find_secrets(df: DataFrame, table: list[float], text_col: str = "text", out: str = "secrets") -> DataFrame:
+    """Add ``out``: an array of (start, rank, end, kind), sorted; all columns stay.
 
     The kinds are those of ``PATTERNS`` and ``random``.
     """
@@ -157,7 +157,7 @@ def find_secrets(df: DataFrame, table: list[float], text_col: str = "text") -> D
     own = F.filter(F.when(F.col("__likely"), spans[-1]).otherwise(F.array().cast("array<struct<start: int, rank: int, end: int, kind: string>>")), lambda s: (
         ~F.exists("__base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         & (randomness(F.substring(text, s["start"] + 1, s["end"] - s["start"]), table) > MARGIN)))
-    return placed.withColumn("secrets", F.array_sort(F.concat("__base", own))).drop(*names, "__likely", "__base")
+    return placed.withColumn(out, F.array_sort(F.concat("__base", own))).drop(*names, "__likely", "__base")
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:

@@ -23,14 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetmood.llm.ragged import blocks, text_bytes
-from tweetmood.llm.workers import Batches, map_batches, shared_file
+from tweetmood.llm.workers import Batches, Remembered, map_batches, shared_file
 
 PIECES = re.compile(r" *[^ ]+| +")
 BLANK = "▁"
 
-#: Pieces a worker remembers; beyond that it starts anew, which only costs time.
-REMEMBERED = 1_000_000
-
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -67,7 +64,7 @@ class PieceModel:
         self._alone = np.zeros(self.size, bool)
         self._alone[[symbol[p[:k]] for p in order for k in range(2, len(p)) if symbol.get(p[:k], -1) > symbol[p]]] = True
         self._longest = max(map(len, order))
-        self._known: dict[str, int] = {}
+        self._known = Remembered()
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The symbol that each pair joins to, or _NEVER."""
@@ -116,11 +113,10 @@ class PieceModel:
         """The number of tokens of each text."""
         cut = [PIECES.findall(" " + text.replace(BLANK, " ")) if text else [] for text in texts]
         known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
+        known.settle()
         new = list(set().union(*cut).difference(known))
         if new:
-            known.update(zip(new, self.merge(new).tolist()))
+            known.add(new, self.merge(new).tolist())
         return [sum(map(known.__getitem__, pieces)) for pieces in cut]
 
 
