@@ -25,18 +25,20 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 from tokenizers import Tokenizer
 
 from tweetmood.llm.ordering import place_of, stretch
-from tweetmood.llm.ragged import blocks, text_bytes
+from tweetmood.llm.ragged import Words, blocks, byte_set, lower_ascii, text_bytes
 from tweetmood.llm.workers import Batches, map_batches, shared_file
+from tweetmood.plans.common import per_file_side
 from tweetmood.store import run_id, work_dir
 
 MAGIC = b"TOKIDS1\n"
@@ -45,10 +47,9 @@ HEADER = struct.Struct("<8s8q")
 #: Ids gathered before a file is written; a longer document has a file of its own.
 FILE_IDS = 4_000_000
 
-#: Pieces a worker remembers; beyond that it starts anew, which only costs time.
-REMEMBERED = 1_000_000
-
-STOPS = (".", ",")
+_WORD = ~byte_set((32, 32), (10, 10))
+_STOP = byte_set((44, 44), (46, 46))
+_PLAIN = byte_set((48, 57), (65, 90), (97, 122))
 
 
 class EliasFano:
@@ -111,6 +112,12 @@ def pack(part: int, shard: int, ids: np.ndarray, ends: np.ndarray, names: list[i
     return HEADER.pack(MAGIC, part, shard, len(names), len(ids), width, len(names) - len(known), least, len(body)) + body
 
 
+def place_and_size(head: bytes) -> tuple[int, int, int]:
+    """Part, shard and number of ids from a file's first bytes."""
+    _, part, shard, _, size, *_ = HEADER.unpack_from(head)
+    return part, shard, size
+
+
 class TokenFile:
     """A file's documents; ``self[i]`` gives the ids of the i-th."""
 
@@ -129,42 +136,67 @@ class TokenFile:
         return [None] * self._nulls + (self._names.all() + self._least).tolist()
 
 
-class WordTokenizer(dict):
-    """Maps a piece of text without blanks to its packed ids, for tokenizers that drop case and white space."""
+class WordTokenizer:
+    """Encodes texts word by word, for tokenizers that drop case and white space.
+
+    Words are found on the texts' bytes and told apart by 64-bit hashes.  Their ids lie in one array, which a
+    worker keeps for the next texts within a limit.
+    """
+
+    LIMIT = 4_000_000  # words and ids
 
     def __init__(self, file: bytes):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
         self._tokenizer = Tokenizer.from_buffer(file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = ["ab", "cd", ",", "'s", "12"]
-        whole, parts = self._ids(["AB cd,\n's 12"])[0], self._ids(probe)
+        probe = ["ab", "cd", ",", "'s", "12", "."]
+        whole, parts = self._ids(["AB cd,\n's 12."])[0], self._ids(probe)
         if whole != [i for ids in parts for i in ids]:
             raise ValueError("a tokenizer is needed that drops case and white space")
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hash, self._known = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self._first, self._size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where each word's ids are
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    @staticmethod
-    def _core(piece: str) -> tuple[str, str]:
-        """A piece as a word and the mark that ends it, if its ids are those of both."""
-        word, stop = (piece[:-1], piece[-1]) if piece[-1:] in STOPS and piece[:-1].isalpha() else (piece, "")
-        return word.lower() if word.isascii() else word, stop
-
-    def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end``, and how many each has."""
-        cut = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
-        if len(self) > REMEMBERED:
-            self.clear()
-        # Most new pieces are known words with a mark behind them or in another case.
-        new = {piece: self._core(piece) for piece in set().union(*cut).difference(self)}
-        cores = list({*(core for core, _ in new.values()), *STOPS}.difference(self))
-        self.update(zip(cores, [array("I", ids).tobytes() for ids in self._ids(cores)] if cores else []))
-        self.update({piece: self[core] + self[stop] if stop else self[core] for piece, (core, stop) in new.items()})
-        last = np.uint32(end).tobytes()
-        packed = [b"".join(map(self.__getitem__, pieces)) + last for pieces in cut]
-        return np.frombuffer(b"".join(packed), np.uint32), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    def _learn(self, words: Words, hashes: np.ndarray, examples: np.ndarray) -> None:
+        """Encode the words whose ascending ``hashes`` are not known yet, from an example of each."""
+        data = words.data.tobytes()
+        ids = self._ids([data[a:b].decode() for a, b in zip(words.start[examples].tolist(), words.end[examples].tolist())])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        at, first = np.searchsorted(self._hash, hashes), len(self._known) + np.cumsum(sizes) - sizes
+        self._hash, self._first, self._size = (np.insert(old, at, new) for old, new in ((self._hash, hashes), (self._first, first), (self._size, sizes)))
+        self._known = np.concatenate([self._known, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a block of texts, each followed by ``end``, and how many each has."""
+        if len(self._hash) + len(self._known) > self.LIMIT:
+            self._forget()
+        own = data[offsets[0] : offsets[-1]]
+        special = b"<|" in own.tobytes()  # the names of special tokens are the only words whose case counts
+        words = Words(data, offsets, _WORD, None if special else lower_ascii())
+        # A full stop or comma behind a plain letter is a word of its own, so the word before it is likely known.
+        marked = np.flatnonzero(_STOP[own[words.end - 1]] & (words.end - words.start > 1) & _PLAIN[own[words.end - 2]])
+        ends = words.end.copy()
+        ends[marked] -= 1
+        words.start, words.end = np.insert(words.start, marked + 1, ends[marked]), np.insert(ends, marked + 1, words.end[marked])
+        hashes, examples, word = np.unique(words.hash, return_index=True, return_inverse=True)
+        place = np.searchsorted(self._hash, hashes)
+        new = np.ones(len(hashes), bool)
+        new[place < len(self._hash)] = self._hash[place[place < len(self._hash)]] != hashes[place < len(self._hash)]
+        if new.any():
+            self._learn(words, hashes[new], examples[new])
+            place = np.searchsorted(self._hash, hashes)
+
+        first, sizes = self._first[place][word], self._size[place][word]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._known[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)]
+        bounds = ends[np.searchsorted(words.start, words.offsets)]
+        return np.insert(ids, bounds[1:], np.uint32(end)), np.diff(bounds) + 1
 
 
 def write_token_files(df: DataFrame, folder: str, tokenizer: str, end: int, id_col: str = "doc_id", text_col: str = "text",
@@ -183,9 +215,9 @@ def write_token_files(df: DataFrame, folder: str, tokenizer: str, end: int, id_c
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
 
         for batch in batches:
-            _, offsets = text_bytes(batch.column(1))
+            data, offsets = text_bytes(batch.column(1))
             for first, last in blocks(offsets):
-                new, lengths = words.encode(batch.column(1)[first:last].to_pylist(), end)
+                new, lengths = words.encode(data, offsets[first : last + 1], end)
                 ids.append(new)
                 sizes.append(lengths)
                 names += batch.column(0)[first:last].to_pylist()
@@ -204,29 +236,34 @@ def write_token_files(df: DataFrame, folder: str, tokenizer: str, end: int, id_c
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a folder: ``doc_id``, ``start`` (ids before it in the corpus), ``n_tokens`` and ``ids_crc32``.
-
-    The sizes in the files' headers, a few numbers for each file, pass through the driver.
-    """
+    """Every document of a folder: ``doc_id``, ``start`` (ids before it in the corpus), ``n_tokens`` and ``ids_crc32``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    heads = sorted(HEADER.unpack(r.head)[1:5] for r in files.select(F.substring("content", 1, HEADER.size).alias("head")).collect())
-    before, starts = 0, {}
-    for part, shard, _, size in heads:
-        starts[part, shard], before = before, before + size
-    shared = spark.sparkContext.broadcast(starts)
+
+    def sizes(batches: Batches) -> Batches:
+        for batch in batches:
+            heads = [place_and_size(head.as_py()) for head in batch.column(1)]
+            part, shard, size = zip(*heads) if heads else ((),) * 3
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in (part, shard, size))], ["path", "part", "shard", "size"])
 
     def work(batches: Batches) -> Batches:
         for batch in batches:
-            for content in batch.column(0):
+            for content, start in zip(batch.column(0), batch.column(1).to_pylist()):
                 file = TokenFile(content.as_buffer())
                 ends = file.ends.all()
                 first = np.concatenate([[0], ends[:-1]])
                 sums = [zlib.crc32(file.ids[a:b].astype("<u4")) for a, b in zip(first.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(file.names(), pa.int64()), pa.array(first + shared.value[file.part, file.shard]),
+                    pa.array(file.names(), pa.int64()), pa.array(first + start),
                     pa.array(ends - first), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return map_batches(files.select("content"), work, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    table = f"{work_dir(spark)}/token_file_sizes/{run_id()}"
+    map_batches(files.select("path", F.substring("content", 1, HEADER.size)), sizes, "path string, part long, shard long, size long").write.parquet(table)
+    heads = spark.read.parquet(table)
+    before = lambda order: F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = heads.groupBy("part").agg(F.sum("size").alias("size")).select("part", before(Window.orderBy("part")).alias("parts"))
+    starts = heads.withColumn("start", before(Window.partitionBy("part").orderBy("shard"))).join(parts, "part").select("path", (F.col("start") + F.col("parts")).alias("start"))
+    located = files.select("path", "content").join(per_file_side(starts), "path").select("content", "start")
+    return map_batches(located, work, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, end: int = 1) -> DataFrame:
