@@ -11,7 +11,8 @@ never lists all pairs of a group of copies:
 3. Under each n-gram, every class picks the nearest one in another component
    (at first each class is its own), and those pairs are compared.  This joins
    large groups of copies in a few rounds.
-4. At last all pairs still in different components are compared.
+4. At last, all pairs still in different components are looked at where they
+   meet, and those that a finer signature doesn't rule out are compared.
 
 A pair is compared only if the classes' sizes and parity signatures, a lower
 bound of how many n-grams differ, allow it to be similar.
@@ -57,6 +58,9 @@ ROUNDS = 2
 #: Sets that one task holds to compare with a probe.
 TREE_SETS = 256
 
+#: Pairs whose fine cells a task compares at once.
+PAIRS_AT_ONCE = 16384
+
 _WORD = ~byte_set((32, 32), (9, 13))
 _FACTOR, _SALT = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
@@ -174,7 +178,10 @@ def possible_pairs(run: np.ndarray, component: np.ndarray, size: np.ndarray, par
 
 
 class ShingleJoin:
-    """One run of the join over ``docs`` (``id`` long, ``text``); intermediate tables go to the shared work folder."""
+    """One run of the join over ``docs`` (``id`` and ``name``, both long, and ``text``); intermediate tables go to the shared work folder.
+
+    A name is never null.
+    """
 
     def __init__(self, docs: DataFrame, gram: int, percent: int):
         self.docs, self.gram, self.percent = docs, gram, percent
@@ -189,6 +196,7 @@ class ShingleJoin:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _per_block(self, docs: DataFrame, make, schema: str) -> DataFrame:
+        """``make`` applied to the sets of blocks of texts, with the column ``key`` at hand."""
         gram = self.gram
 
         def work(batches: Batches) -> Batches:
@@ -199,7 +207,7 @@ class ShingleJoin:
                     columns = make(grams, bounds, batch.column(0)[first:last])
                     yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-        return map_batches(docs.select("id", "text"), work, schema)
+        return map_batches(docs.select("key", "text"), work, schema)
 
     def signed(self) -> DataFrame:
         """Every document's id, set size, class and parities; its prefix in plain hash order."""
@@ -208,11 +216,13 @@ class ShingleJoin:
         def make(grams, bounds, ids):
             first, at = prefixes(grams, bounds, none, percent)
             parity = parities(grams, bounds)
-            return {"id": ids, "n": pa.array(np.diff(bounds)), "class": pa.array(signatures(grams, bounds)),
+            return {"key": ids, "n": pa.array(np.diff(bounds)), "class": pa.array(signatures(grams, bounds)),
                     **{p: pa.array(parity[:, i].copy()) for i, p in enumerate(PARITY)},
                     "prefix": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(first.view(np.int64)))}
 
-        return self._saved(self._per_block(self.docs, make, f"id long, n long, class long, {', '.join(f'{p} long' for p in PARITY)}, prefix array<long>"))
+        both = self.docs.select(F.struct("id", "name").alias("key"), "text")
+        made = self._per_block(both, make, f"key struct<id: long, name: long>, n long, class long, {', '.join(f'{p} long' for p in PARITY)}, prefix array<long>")
+        return self._saved(made.select("key.*", "n", "class", *PARITY, "prefix"))
 
     def _late(self, signed: DataFrame) -> np.ndarray:
         """The n-grams that many prefixes hold, ascending."""
@@ -231,15 +241,17 @@ class ShingleJoin:
             first, at = prefixes(grams, bounds, late.value, percent)
             return {"gram": pa.array(first.view(np.int64)), "class": pa.array(np.repeat(signatures(grams, bounds), np.diff(at)))}
 
-        rows = self._per_block(self.docs, make, "gram long, class long").distinct()
+        rows = self._per_block(self.docs.select(F.lit(0).alias("key"), "text"), make, "gram long, class long").distinct()
         together = Window.partitionBy("gram")
         rows = rows.select("gram", "class", F.count("*").over(together).alias("size"))
         return self._saved(rows.where("size > 1"))
 
-    def pairs(self, meetings: DataFrame, members: DataFrame, components: DataFrame | None, every: bool) -> DataFrame:
-        """Pairs (class, hub) to compare: under each n-gram the nearest of another component, or ``every`` possible one."""
-        percent = self.percent
+    def pairs(self, meetings: DataFrame, members: DataFrame, components: DataFrame | None, fine: DataFrame | None = None) -> DataFrame:
+        """Pairs (class, hub) to compare: under each n-gram the nearest of another component, or all that ``fine`` cells allow."""
+        percent, every = self.percent, fine is not None
         known = members.select("class", F.col("n"), *PARITY)
+        if every:
+            known = known.join(fine, "class")
         if components is None:
             known = known.withColumn("component", F.col("class"))
         else:
@@ -249,13 +261,20 @@ class ShingleJoin:
         blocks_of = F.transform(F.sequence(F.lit(0), count - 1), lambda other: F.least(own, other) * count + F.greatest(own, other))
         rows = (meetings.select("gram", "class", F.explode(F.when(F.col("size") <= GROUP, F.array(F.lit(0))).otherwise(blocks_of)).alias("part"))
                 .join(known, "class").repartition("gram", "part").sortWithinPartitions("gram", "part")
-                .select("gram", "part", "class", "component", "n", *PARITY))
+                .select("gram", "part", "class", "component", "n", *PARITY, *["cells"] * every))
 
         def find(table: pa.Table) -> pa.RecordBatch:
             column = lambda name: np.asarray(table[name].combine_chunks())
             gram, part, names = column("gram"), column("part"), column("class")
             run = np.concatenate([[0], np.cumsum((gram[1:] != gram[:-1]) | (part[1:] != part[:-1]))])
             a, b = possible_pairs(run, column("component"), column("n"), np.column_stack([column(p).view(np.uint64) for p in PARITY]), percent, every)
+            if every:
+                cells = np.asarray(table["cells"].combine_chunks().flatten()).view(np.uint64).reshape(len(names), -1)
+                size, fits = column("n"), np.zeros(len(a), bool)
+                for some in np.array_split(np.arange(len(a)), len(a) // PAIRS_AT_ONCE + 1):
+                    differ = np.bitwise_count(cells[a[some]] ^ cells[b[some]]).sum(axis=1, dtype=np.int64)
+                    fits[some] = differ * (100 + percent) <= (100 - percent) * (size[a[some]] + size[b[some]])
+                a, b = a[fits], b[fits]
             found = np.unique(np.column_stack([np.maximum(names[a], names[b]), np.minimum(names[a], names[b])]), axis=0)
             return pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["class", "hub"])
 
@@ -277,10 +296,10 @@ class ShingleJoin:
 
     def _of_classes(self, classes: DataFrame, members: DataFrame, make, schema: str) -> DataFrame:
         """What ``make`` says of one text of each class."""
-        ids = self._saved(classes.join(members, "class").select("id").distinct())
-        few = ids.count() <= BROADCAST_IDS
-        texts = self.docs.join(F.broadcast(ids) if few else ids, "id", "left_semi")
-        return self._saved(self._per_block(texts, make, schema).dropDuplicates(["class"]))
+        names = self._saved(classes.join(members, "class").select("name").distinct())
+        few = names.count() <= BROADCAST_IDS
+        texts = self.docs.join(F.broadcast(names) if few else names, "name", "left_semi")
+        return self._saved(self._per_block(texts.select(F.lit(0).alias("key"), "text"), make, schema).dropDuplicates(["class"]))
 
     def fine_parities(self, members: DataFrame) -> DataFrame:
         """(class, cells) of all members."""
@@ -339,16 +358,19 @@ class ShingleJoin:
 
     def run(self) -> DataFrame:
         signed = self.signed()
-        members = self._saved(signed.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", *PARITY)]))
-        meetings, links, components = self.meetings(signed), None, None
+        firsts = [F.min("id").alias("id"), F.min("name").alias("name"), *[F.first(c).alias(c) for c in ("n", *PARITY)]]
+        members = self._saved(signed.where("n > 0").groupBy("class").agg(*firsts))
+        meetings, left, fine, links, components = self.meetings(signed), members, None, None, None
         for turn in range(ROUNDS + 1):
-            pairs = self.pairs(meetings, members, components, every=turn == ROUNDS)
-            if turn == 0:  # a class without a possible partner never gets one
-                some = pairs.select("class").union(pairs.select("hub")).distinct()
-                meetings = self._saved(meetings.join(some, "class", "left_semi"))
-                members_left = self._saved(members.join(some, "class", "left_semi"))
-                fine = self.fine_parities(members_left)
-            found = self.links(pairs, members_left, fine)
+            pairs = self.pairs(meetings, left, components)
+            # A class without a possible partner in another component has none in later rounds either.
+            some = pairs.select("class").union(pairs.select("hub")).distinct()
+            meetings, left = (self._saved(table.join(some, "class", "left_semi")) for table in (meetings, left))
+            if turn == 0:
+                fine = self.fine_parities(left)
+            elif turn == ROUNDS:
+                pairs = self.pairs(meetings, left, components, fine)
+            found = self.links(pairs, left, fine)
             if links is None or not found.isEmpty():
                 links = found if links is None else links.union(found)
                 components = self.components(links)
@@ -364,7 +386,8 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Ids are integers; of rows with a null id, each result has the least known id of its component, if any.
     """
-    docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    number, text = F.col(id_col).cast("long"), F.col(text_col)
+    docs = df.select(number.alias("id"), F.coalesce(number, F.xxhash64(text)).alias("name"), text.alias("text"))
     return ShingleJoin(docs, gram, percent).run().withColumnRenamed("id", id_col)
 
 
