@@ -61,23 +61,24 @@ def reply_branches(messages: DataFrame, folder: str, best: int = 1) -> DataFrame
     """
     ids = messages.select(F.col("id").alias("parent"), F.lit(True).alias("exists"))
     found = messages.select("id", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")).join(ids, "parent", "left")
-    # ``up`` is the ancestor that many steps up; ``top``, ``length`` and ``score`` cover the messages from here to below it.
+    # ``up`` is the ancestor so many steps up, null beyond the root; ``length`` and ``score`` cover the messages from here to below it.
     reach = _saved(found.select("id", F.when(F.col("exists"), F.col("parent")).alias("up"), F.col("id").alias("top"), F.lit(1).cast("long").alias("length"), "score"), f"{folder}/up=1")
-    parents = reach.select(F.col("up").alias("id")).distinct()
-    levels, messages_in_all = [reach], reach.count()
-    while 1 << (len(levels) - 1) <= messages_in_all and not reach.where("up is not null").isEmpty():
-        above = reach.select(F.col("id").alias("up"), *(F.col(c).alias(f"_{c}") for c in ("up", "top", "length", "score")))
-        more = lambda c: (F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0))).alias(c)
-        joined = reach.join(above, "up", "left").select("id", F.col("_up").alias("up"), F.coalesce("_top", "top").alias("top"), more("length"), more("score"))
+    parents, in_all = reach.select(F.col("up").alias("id")).distinct(), reach.count()
+    ended, levels = reach.where("up is null"), []
+    while not (going := reach.where("up is not null")).isEmpty() and 1 << len(levels) <= in_all:
+        levels.append(going.select("id", "up"))
+        above = ended.unionByName(going).select(F.col("id").alias("up"), *(F.col(c).alias(f"_{c}") for c in ("up", "top", "length", "score")))
+        more = lambda c: (F.col(c) + F.col(f"_{c}")).alias(c)
+        joined = going.join(above, "up").select("id", F.col("_up").alias("up"), F.col("_top").alias("top"), more("length"), more("score"))
         reach = _saved(joined, f"{folder}/up={1 << len(levels)}")
-        levels.append(reach)
+        ended = ended.unionByName(reach.where("up is null"))
 
     ranked = Window.partitionBy("top").orderBy(F.desc(F.col("score") / F.col("length")), "id")
-    leaves = reach.where("up is null").join(parents, "id", "left_anti")
+    leaves = ended.join(parents, "id", "left_anti")
     members = leaves.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= best).select(F.col("id").alias("branch"), "id", (F.col("length") - 1).alias("place"))
-    for i, level in enumerate(levels[:-1]):
+    for i, level in reversed([*enumerate(levels)]):  # the longest steps first, so that rows multiply only at the end
         both = F.array(F.struct("id", "place"), F.struct(F.col("up").alias("id"), (F.col("place") - (1 << i)).alias("place")))
-        members = members.join(level.select("id", "up"), "id").select("branch", F.inline(both)).where("id is not null")
+        members = members.join(level, "id", "left").select("branch", F.inline(both)).where("id is not null")
     return members
 
 
