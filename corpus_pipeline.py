@@ -5,6 +5,11 @@ near-duplicates and none that hold benchmark passages, masks secrets, and
 returns the token ids of what is left.  Each stage is written as Parquet to
 the shared work folder and read again, so a lost executor costs a stage's
 tasks at most.
+
+Defined results: a null text counts as an empty one; both are kept if the
+classifier accepts them.  Texts are read whole, whatever their length.  An
+empty table gives an empty result, and without labels nothing is rejected.
+All columns pass through unchanged, but for ``text`` and ``n_chars``.
 """
 
 from __future__ import annotations
@@ -54,10 +59,10 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts; ``n_chars`` follows the new text."""
-    found = find_secrets(docs, train_models(labelled_strings(docs)))
-    masked = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
+    found = find_secrets(docs, train_models(labelled_strings(docs)), out="__secrets")
+    masked = found.withColumn("text", redact(F.col("text"), F.col("__secrets")))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        masked = masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
     return masked.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
