@@ -162,8 +162,8 @@ BLOCK_SCHEMA = StructType(
 )
 
 
-def training_blocks(rows: DataFrame) -> tuple[RDD, np.ndarray, RDD]:
-    """The training rows as NumPy blocks, the buckets they use, and the cached RDD to release.
+def training_blocks(rows: DataFrame) -> tuple[RDD, np.ndarray]:
+    """The training rows as cached NumPy blocks, and the buckets they use.
 
     ``rows`` has ``y``, ``fold``, ``buckets`` and ``tfs``.  Each block holds
     the labels and folds of its rows and their flattened buckets, counts and
@@ -198,20 +198,21 @@ def training_blocks(rows: DataFrame) -> tuple[RDD, np.ndarray, RDD]:
 
     encoded = rows.select("y", "fold", "buckets", "tfs").mapInArrow(to_blocks, BLOCK_SCHEMA)
     raw = encoded.rdd.map(decode).persist(StorageLevel.MEMORY_AND_DISK)
-    support = raw.map(lambda b: np.unique(b[2])).treeReduce(lambda a, b: np.union1d(a, b), depth=2) \
-        if raw.getNumPartitions() else np.zeros(0, dtype=np.int64)
+    seen = raw.map(lambda b: (np.unique(b[2]), int(b[2].size)))
+    support, tokens = seen.treeReduce(lambda a, b: (np.union1d(a[0], b[0]), a[1] + b[1]), depth=2) if not raw.isEmpty() else (np.zeros(0, dtype=np.int64), 0)
     support_bc = rows.sparkSession.sparkContext.broadcast(support)
 
     def compact(block):
         y, fold, flat_b, flat_t, parent = block
         return y, fold, np.searchsorted(support_bc.value, flat_b), flat_t, parent
 
-    cached = raw.map(compact).persist(StorageLevel.MEMORY_AND_DISK)
-    tokens = cached.map(lambda b: int(b[2].size)).sum()
-    raw.unpersist()
+    # The partitions are settled before the blocks are cached, so every pass reads them where they are.
     wanted = max(1, -(-tokens // TOKENS_PER_PASS_PARTITION))
-    blocks = cached.coalesce(wanted) if wanted < cached.getNumPartitions() else cached
-    return blocks, support, cached
+    regrouped = raw.coalesce(wanted) if wanted < raw.getNumPartitions() else raw
+    blocks = regrouped.map(compact).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.count()
+    raw.unpersist()
+    return blocks, support
 
 
 _BLOCK_TYPES = (np.float64, np.int64, np.int64, np.float64, np.int64)

@@ -90,7 +90,7 @@ def fit_svm(
     m_count = len(held)
     snapshot_at = sorted(set(int(k) for k in snapshot_at))
     data = rows.select("y", "fold", "buckets", "tfs")
-    blocks, support, cached = training_blocks(data)
+    blocks, support = training_blocks(data)
     size = int(support.size)
 
     def widen(compact: np.ndarray) -> np.ndarray:
@@ -141,7 +141,7 @@ def fit_svm(
                 snapshots[k] = (widen(weights), steps.copy())
         return SvmFit(weights=widen(weights), steps=steps, n_rows=n_rows, snapshots=snapshots)
     finally:
-        cached.unpersist()
+        blocks.unpersist()
 
 
 def with_margin(spark: SparkSession, features: DataFrame, weights: np.ndarray, out: str = "margin") -> DataFrame:
