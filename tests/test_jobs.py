@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tweetmood.operators import corpus
 from tweetmood.plans import corpus_reports, labeled_reports, nb_jobs, scoring, sketches, svm_jobs, upsert
+from tweetmood.plans.batches import read_batches
 from tweetmood.plans.common import Inputs
 
 
@@ -36,23 +37,20 @@ def test_bulk_files_round_trip(spark, small_dir, scored):
     assert Counter(written) == Counter(scored)
 
 
-def part_files(spark, table):
-    """The data files of each part of a keyed table."""
-    parts = {}
-    for file in spark.read.parquet(table).inputFiles():
-        parts.setdefault(file.split("/")[-2], set()).add(file)
-    return parts
+def batches(spark, table):
+    """The source files that each batch of a keyed table carries."""
+    rows = read_batches(spark, table).groupBy("batch").agg(F.collect_set("path").alias("paths")).orderBy("batch").collect()
+    return [set(row.paths) for row in rows]
 
 
 def test_upsert_is_idempotent(spark, small_dir, tmp_path):
     table = str(tmp_path / "docs")
     inputs = Inputs(spark, small_dir)
     first = sorted(tuple(r) for r in upsert.upsert_documents(inputs, table).collect())
-    written = part_files(spark, table)
     second = sorted(tuple(r) for r in upsert.upsert_documents(inputs, table).collect())
     assert first == second
     assert len({(r[0], r[1]) for r in first}) == len(first)
-    assert part_files(spark, table) == written
+    assert len(batches(spark, table)) == 1
 
 
 def test_upsert_replaces_changed_and_drops_removed_files(spark, small_dir, tmp_path):
@@ -64,20 +62,19 @@ def test_upsert_replaces_changed_and_drops_removed_files(spark, small_dir, tmp_p
     changed = lines.withColumn(
         "modified", F.when(F.col("path") == paths[0], F.col("modified") + F.expr("INTERVAL 1 HOUR")).otherwise(F.col("modified"))
     ).where(F.col("path") != paths[1])
-    before = part_files(spark, table)
     after = upsert.upsert_documents(inputs, table, changed)
-    now = part_files(spark, table)
-    assert 1 <= sum(now[part] != before[part] for part in before) <= 2  # the other parts stay as they are
+    assert batches(spark, table)[1:] == [set(paths)]  # the other files stay as they are
+    assert upsert.upsert_documents(inputs, table, changed).count() == after.count() and len(batches(spark, table)) == 2
     expected = corpus.accepted_lines(changed).count()
     assert after.count() == expected
     assert after.where(F.col("path") == paths[1]).count() == 0
 
 
-def test_a_part_lost_in_a_stopped_run_is_made_again(spark, small_dir, tmp_path):
+def test_a_batch_that_was_not_finished_counts_for_nothing(spark, small_dir, tmp_path):
     table, inputs = str(tmp_path / "docs"), Inputs(spark, small_dir)
     whole = Counter(map(tuple, upsert.upsert_documents(inputs, table).collect()))
-    part = next(p for p in tmp_path.glob("docs/part=*"))
-    part.rename(tmp_path / "lost")
+    next(tmp_path.glob("docs/batch=*/_SUCCESS")).rename(tmp_path / "mark")  # as if the run had stopped before its end
+    assert read_batches(spark, table) is None
     assert Counter(map(tuple, upsert.upsert_documents(inputs, table).collect())) == whole
 
 

@@ -86,8 +86,7 @@ class ScoringRun:
 def score_once(inputs: Inputs, lines: DataFrame, with_sentiment: Callable[[DataFrame], DataFrame], folder: str | None = None) -> ScoringRun:
     """Parse and score each line once, and write documents and rejected lines side by side.
 
-    The only text that goes through Python with the features is that of rejected lines.  What ``folder`` held
-    before is replaced; the default is a new one.
+    The only text that goes through Python with the features is that of rejected lines.  ``folder`` must be a new one.
     """
     spark, folder = inputs.spark, folder or f"{work_dir(inputs.spark)}/scored/run={run_id()}"
     accepted = F.col("reason").isNull()
@@ -99,7 +98,7 @@ def score_once(inputs: Inputs, lines: DataFrame, with_sentiment: Callable[[DataF
     seen = Observation("scored lines")
     counted = scored.withColumn("accepted", accepted).observe(
         seen, F.count_if(F.col("path").isNotNull()).alias("lines"), F.count_if(F.col("accepted")).alias("accepted"))
-    counted.write.mode("overwrite").partitionBy("accepted").parquet(folder)
+    counted.write.partitionBy("accepted").parquet(folder)
     written = spark.read.schema(counted.schema).parquet(folder)
     return ScoringRun(
         written.where("accepted").select(*keys, *DOCUMENT_COLUMNS), written.where("not accepted").select(*keys, "line", "level", "reason"), seen.get)

@@ -4,78 +4,51 @@ Appending to an index duplicates documents when a run is repeated.  This job
 instead keeps a table with exactly one row per accepted line, keyed by
 ``(path, line_no)``, that reruns and restarts leave correct.
 
-The table is partitioned into parts by a hash of the source path.  Beside the
-documents, each part has one row for every source file, with the file's
-modification time and no line number.  A run compares these with the corpus,
-scores new and changed files, copies the rows of unchanged files in the same
-parts, and puts both in the place of the old parts with Spark's dynamic
-partition overwrite.  Documents and file rows of a part always change
-together, so a run that stops half way leaves parts that the next one either
-finds done or, where a part is old or missing, makes anew.  When no file
-changed, nothing is written.
+A run compares the files' modification times with those it stored and scores
+only new and changed files, into a new batch of the table
+(:mod:`tweetmood.plans.batches`).  All rows of such a file are thereby
+replaced together.  A file that is gone gets one row without a line, which puts
+its documents out of force.  When no file changed, nothing is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tweetmood.plans.batches import batch_folder, current_documents, read_batches
 from tweetmood.plans.common import Inputs, per_file_side
 from tweetmood.plans.models import content_digest, svm_key
 from tweetmood.plans.scoring import DOCUMENT_COLUMNS, score_once, with_svm_sentiment
-from tweetmood.store import fingerprint, hadoop_path_exists, run_id, work_dir
+from tweetmood.store import fingerprint, work_dir
 
 KEYED_COLUMNS = ("path", "line_no", *DOCUMENT_COLUMNS)
-PARTS = 64
-
-_ROWS = f"path string, modified timestamp_ntz, line_no int, {', '.join(f'{c} string' for c in DOCUMENT_COLUMNS)}"
-
-
-def _part() -> Column:
-    return F.pmod(F.xxhash64("path"), F.lit(PARTS)).cast("int")
-
-
-def _stored(spark: SparkSession, table: str) -> DataFrame:
-    if not hadoop_path_exists(spark, table):
-        return spark.createDataFrame([], f"{_ROWS}, part int")
-    return spark.read.schema(f"{_ROWS}, part int").parquet(table)
-
-
-def read_documents(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed documents of a table."""
-    return _stored(spark, table).where("line_no is not null").select(*KEYED_COLUMNS)
 
 
 def upsert_documents(inputs: Inputs, table: str, lines: DataFrame | None = None) -> DataFrame:
     """Bring the keyed table up to date with the corpus and return its rows."""
     spark, lines = inputs.spark, inputs.tables.tweet_lines() if lines is None else lines
-    stored = _stored(spark, table)
-    files = lines.groupBy("path").agg(F.max("modified").alias("modified"))
-    before = stored.where("line_no is null").select("path", F.col("modified").alias("was"), F.lit(True).alias("known"))
-    compared = files.withColumn("present", F.lit(True)).join(before, "path", "full_outer").where("path is not null")
-    same = F.col("present").isNotNull() & F.col("known").isNotNull() & F.col("modified").eqNullSafe(F.col("was"))
-    parts = [row[0] for row in compared.where(~same).select(_part()).distinct().collect()]
-    if not parts:
-        return read_documents(spark, table)
-
-    work = f"{work_dir(spark)}/upsert/run={run_id()}"
-    touched = compared.where(_part().isin(parts)).withColumn("same", same)
-    touched.select("path", "modified", "present", "same").write.parquet(f"{work}/files")
-    touched = spark.read.parquet(f"{work}/files")
-    unchanged, changed = (per_file_side(touched.where(which).select("path")) for which in ("same", "present and not same"))
-    stored.where(F.col("part").isin(parts)).where("line_no is not null").join(unchanged, "path", "left_semi").write.parquet(f"{work}/kept")
-    fresh = score_once(inputs, lines.join(changed, "path", "left_semi"), with_svm_sentiment(inputs), f"{work}/scored").documents
-
-    known = touched.where("present").select("path", "modified", _part().alias("part"))
-    every_part = spark.createDataFrame([(part,) for part in parts], "part int")  # so that a part without files is overwritten too
-    rows = fresh.withColumn("part", _part()).unionByName(spark.read.schema(f"{_ROWS}, part int").parquet(f"{work}/kept"))
-    rows = rows.unionByName(known.unionByName(every_part, allowMissingColumns=True), allowMissingColumns=True)
-    rows.hint("rebalance", F.col("part")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
-    return read_documents(spark, table)
+    stored, number = read_batches(spark, table), 0
+    files = lines.groupBy("path").agg(F.max("modified").alias("modified"), F.lit(True).alias("present"))
+    if stored is None:
+        changed = lines
+    else:
+        number = int(stored.agg(F.max("batch")).first()[0].split("-")[0]) + 1
+        by_batch = stored.groupBy("path", "batch").agg(F.max("modified").alias("was"), (F.count("line_no") > 0).alias("known"))
+        before = by_batch.groupBy("path").agg(F.max_by(F.struct("was", "known"), "batch").alias("last")).select("path", "last.*").where("known")
+        compared = files.join(before, "path", "full_outer")
+        same = F.col("present").isNotNull() & F.col("known").isNotNull() & F.col("modified").eqNullSafe(F.col("was"))
+        compared = compared.where(~same).select("path", "present")
+        gone = compared.where("present is null").select("path")
+        changed = lines.join(per_file_side(compared.where("present").select("path")), "path", "left_semi").unionByName(gone, allowMissingColumns=True)
+        if compared.isEmpty():
+            return current_documents(stored, KEYED_COLUMNS)
+    score_once(inputs, changed, with_svm_sentiment(inputs), batch_folder(table, number))
+    return current_documents(read_batches(spark, table), KEYED_COLUMNS)
 
 
 def score_corpus_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """Score the corpus into the keyed document table; rejects of the files read stay in the work folder.
+    """Score the corpus into the keyed document table; rejected lines lie beside the documents.
 
     The default table is specific to the model and geo map in use, so rows
     kept from earlier runs were always scored the same way as new ones.

@@ -3,12 +3,11 @@
 The input is a stream of corpus lines (``path, line_no, line, modified``) in
 which each file arrives whole.  The model and the geo map are fixed when the
 stream starts.  ``foreachBatch`` scores every micro-batch like the batch job,
-parsing each line once, into a folder named after the batch id.  The folder
-is replaced if the batch is replayed after a restart, so a restart from the
-checkpoint neither loses nor duplicates documents.  Rejected lines lie beside
-the documents, so the table knows every file of a batch: reading it keeps,
-for each source file, only what the latest batch that carried it says, even
-if that has no document any more.
+parsing each line once, into a batch of the document table
+(:mod:`tweetmood.plans.batches`).  A batch that is replayed after a restart
+only adds a newer copy, so a restart from the checkpoint neither loses nor
+duplicates documents.  Rejected lines lie beside the documents, so a file that
+arrives again without any document puts its earlier ones out of force.
 
 Two running aggregates sit on the same scored stream: sentiment counts per
 city, genre and movie, and hourly event-time windows per city.  Their state
@@ -27,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetmood.functions.times import hours_between, tweet_time
-from tweetmood.plans.common import Inputs, per_file_side, share
+from tweetmood.plans.batches import batch_folder, current_documents, latest_batch, read_batches
+from tweetmood.plans.common import Inputs, share
 from tweetmood.plans.scoring import DOCUMENT_COLUMNS, score_once, svm_scored_lines, with_svm_sentiment
 
 LATE_AFTER_HOURS = 120
@@ -36,7 +36,7 @@ KEYED_COLUMNS = ("path", "line_no", *DOCUMENT_COLUMNS)
 
 def _write_batch(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id:08d}")
+        batch.write.parquet(batch_folder(folder, batch_id))
 
     return write
 
@@ -51,7 +51,7 @@ def start_scoring(inputs: Inputs, lines: DataFrame, table: str, checkpoint: str,
     with_sentiment = with_svm_sentiment(inputs)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        score_once(inputs, batch, with_sentiment, f"{table.rstrip('/')}/batch={batch_id:08d}")
+        score_once(inputs, batch, with_sentiment, batch_folder(table, batch_id))
 
     writer = lines.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -59,9 +59,7 @@ def start_scoring(inputs: Inputs, lines: DataFrame, table: str, checkpoint: str,
 
 def read_documents(spark: SparkSession, table: str) -> DataFrame:
     """The keyed documents: for each path, those of the latest batch that carried it."""
-    rows = spark.read.parquet(table)
-    latest = per_file_side(rows.groupBy("path").agg(F.max("batch").alias("batch")))
-    return rows.where(F.col("accepted").cast("boolean")).join(latest, ["path", "batch"], "left_semi").select(*KEYED_COLUMNS)
+    return current_documents(read_batches(spark, table), KEYED_COLUMNS)
 
 
 def start_movie_counts(inputs: Inputs, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -78,9 +76,7 @@ def start_movie_counts(inputs: Inputs, lines: DataFrame, table: str, checkpoint:
 
 
 def read_movie_counts(spark: SparkSession, table: str) -> DataFrame:
-    rows = spark.read.parquet(table)
-    last = rows.agg(F.max("batch")).first()[0]
-    current = rows.where(F.col("batch") == last)
+    current = latest_batch(read_batches(spark, table))
     totals = current.withColumn("total", F.col("pos") + F.col("neg"))
     return totals.select("cityname", "genre", "moviename", "pos", "neg", "total", share("pos", "total").alias("pos_share"))
 
@@ -103,9 +99,7 @@ def start_hourly_windows(inputs: Inputs, lines: DataFrame, table: str, checkpoin
 
 
 def read_hourly_windows(spark: SparkSession, table: str) -> DataFrame:
-    rows = spark.read.parquet(table)
-    last = rows.agg(F.max("batch")).first()[0]
-    current = rows.where(F.col("batch") == last)
+    current = latest_batch(read_batches(spark, table))
     return current.select(
         "cityname",
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),
