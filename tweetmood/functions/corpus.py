@@ -80,9 +80,18 @@ def _as_written(raw: Column, key: str, value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike(_NUMBER_TYPES), F.coalesce(F.try_element_at(same, F.lit(-1)), plain)).otherwise(plain)
 
 
-def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
+def _typed(obj: str, key: str, kind: str) -> Column:
+    """A top-level field if its JSON type is ``kind``: 'string', or 'bigint' for whole numbers without fraction or exponent."""
+    value = F.try_variant_get(obj, f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(value) == kind.upper(), F.try_variant_get(value, "$", kind)).alias(key)
+
+
+def with_parsed_line(df: DataFrame, line: str = "line", fields: dict[str, str] | None = None) -> DataFrame:
     """Add ``reason`` (null when accepted), ``text`` and ``time`` parsed from a corpus line.
 
+    ``fields`` names more top-level fields to add, with 'string' or 'bigint'
+    as type; a field of another JSON type is null.
+
     A line is accepted when, ignoring surrounding whitespace, it is exactly
     one JSON object in strict syntax whose ``text`` is a string or number
     and whose ``datetime`` is a string, number or null.  Of a repeated key the
@@ -127,6 +136,7 @@ def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
         reason.alias("reason"),
         _as_written(raw, "text", text_v).alias("text"),
         _as_written(raw, "datetime", time_v).alias("time"),
+        *(_typed("_obj", key, kind) for key, kind in (fields or {}).items()),
     )
     keep = [c for c in df.columns]
     return staged.select(*keep, F.inline_outer(F.array(parsed)))

@@ -55,12 +55,12 @@ def readable_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Readable lines with ``reason`` (null when accepted), ``text`` and ``time``."""
-    return with_parsed_line(readable_lines(lines))
+def parsed_lines(lines: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
+    """Readable lines with ``reason`` (null when accepted), ``text``, ``time`` and more ``fields`` by name and type."""
+    return with_parsed_line(readable_lines(lines), fields=fields)
 
 
-def judged_lines(lines: DataFrame) -> DataFrame:
+def judged_lines(lines: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """Every line, each parsed once: why it can't be scored, or its names, ``text`` and ``time``.
 
     ``level`` is 'file' where the reason is the file's (its lines are not read), 'line' where it is the line's own.
@@ -73,14 +73,14 @@ def judged_lines(lines: DataFrame) -> DataFrame:
         movie_of(file_name(path)).alias("moviename"),
         file_reject_reason(path).alias("_file"),
     )
-    judged = with_parsed_line(named)
+    judged = with_parsed_line(named, fields=fields)
     level = F.when(F.col("_file").isNotNull(), F.lit("file")).when(F.col("reason").isNotNull(), F.lit("line"))
     return judged.withColumn("level", level).withColumn("reason", F.coalesce("_file", "reason")).drop("_file")
 
 
-def accepted_lines(lines: DataFrame) -> DataFrame:
-    """One row per accepted line: path, line_no, modified, names, text and time."""
-    return parsed_lines(lines).where(F.col("reason").isNull()).drop("reason", "line")
+def accepted_lines(lines: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
+    """One row per accepted line: path, line_no, modified, names, text, time and more ``fields`` by name and type."""
+    return parsed_lines(lines, fields).where(F.col("reason").isNull()).drop("reason", "line")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -70,6 +70,13 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"cannot rename {path}.partial")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write rows to a new folder of the work folder and read them back, which cuts their lineage."""
+    path = f"{work_dir(df.sparkSession)}/{name}/{run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def set_aside(rejected: DataFrame, name: str, run: str | None = None) -> DataFrame:
     """Write rejected rows, with their reasons, to a new quarantine table; return it."""
     spark = rejected.sparkSession
