@@ -140,6 +140,32 @@ def test_urls_follow_the_longest_rule_and_else_their_terms(spark):
     assert pairs(rows, "host", "path", "rule", "verdict") == sorted(urls.values(), key=repr)
 
 
+def test_url_terms_add_up_by_weight(spark):
+    """Against a plain search for every term in every URL."""
+    r = random.Random(8)
+    terms = [*url_filter.VOCABULARY, *(term + "ly" for term in url_filter.VOCABULARY), "news", "été", "2024"]
+    urls = [f"http://site.net/{r.choice('-/._')}".join(["", r.choice("-/_x").join(r.choice(terms) for _ in range(r.randrange(1, 5)))]) for _ in range(2000)]
+    got = {row.page_id: row for row in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), []).collect()}
+    verdicts = set()
+    for i, url in enumerate(urls):
+        found = {term for term in url_filter.VOCABULARY if re.search(rf"(?<![^\W_]){term}(?![^\W_])", url)}
+        weight = sum(url_filter.VOCABULARY[term] for term in found)
+        assert (got[i].weight, got[i].verdict) == (weight, "block" if weight >= url_filter.LIMIT else "allow")
+        assert {*got[i].strict_terms, *got[i].soft_terms} == found
+        verdicts.add((len(found), got[i].verdict))
+    assert {(1, "block"), (1, "allow"), (2, "allow"), (2, "block"), (3, "block")} <= verdicts
+
+
+def test_quality_is_learned_from_the_choice_of_words(spark):
+    # Made-up texts of the same shape: only their words tell good from bad ones.
+    r = random.Random(5)
+    words = ["".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(80)]
+    rows = [(i, " ".join(r.choice(words[:50] if i % 2 else words[30:]) for _ in range(60)), i % 2) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality.score_quality(table, quality.fit_quality(table, table.where("doc_id < 150"))).where("doc_id >= 150")
+    assert scored.where("(score >= 0.5) = (quality = 1)").count() >= 145
+
+
 def test_quality_is_learned_from_text(spark, docs, empty):
     rows = [(i, prose(i, 60) if i % 3 else " ".join(f"{w}!!" for w in prose(i, 60).upper().split()), i % 3 and 1) for i in range(300)]
     table = spark.createDataFrame([(i, t, int(q)) for i, t, q in rows], "doc_id long, text string, quality int")

@@ -1,10 +1,10 @@
 """Text quality by a vote of the nearest labelled documents.
 
-A document is described by its *surface terms*: pairs of neighbouring
-character classes (letters, digits, line ends, each punctuation mark) and
-words that return after one to four words.  Term weights of a bounded sample
-of labelled documents are reduced to a few latent dimensions by a singular
-value decomposition.  The sample's vectors are broadcast; each partition
+A document is described by its terms: its words, hashed into buckets, pairs
+of neighbouring character classes (letters, digits, line ends, each
+punctuation mark) and words that return after one to four words.  Term weights
+of a bounded sample of labelled documents are reduced to a few latent
+dimensions by a singular value decomposition.  The sample's vectors are broadcast; each partition
 multiplies its own documents' vectors with them in blocks, takes the nearest
 labelled documents and lets them vote with their cosine as weight.
 
@@ -15,18 +15,23 @@ text is like no other and gets the share of good documents among the labelled.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetmood.llm.ragged import Words, blocks, byte_set, text_bytes
+from tweetmood.llm.ragged import Words, blocks, byte_set, lower_ascii, text_bytes
 from tweetmood.llm.workers import Batches, Shared, map_batches
 
 #: Labelled documents of each class that a fit uses at most.
 SAMPLE = 2000
 DIMENSIONS, NEIGHBOURS, LAGS = 48, 15, 4
+#: Words are hashed into 2 ** WORD_BITS terms.
+WORD_BITS = 10
+#: Texts handled at once, for blocks of very short ones.
+TEXTS = 2048
 
 _WORD = ~byte_set((32, 32), (9, 13))
 
@@ -43,12 +48,12 @@ def _classes() -> np.ndarray:
 
 _CLASS = _classes()
 _KINDS = int(_CLASS.max()) + 1
-TERMS = _KINDS * _KINDS + LAGS
+_FOLD = lower_ascii()
 
 
-def surface_terms(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def text_terms(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Damped term frequencies of a block of texts, one row each."""
-    words = Words(data, offsets, _WORD)
+    words = Words(data, offsets, _WORD, _FOLD)
     texts, offsets = len(offsets) - 1, words.offsets
     codes = _CLASS[words.data]
     owner = np.repeat(np.arange(texts), np.diff(offsets))
@@ -59,7 +64,16 @@ def surface_terms(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     owner = np.repeat(np.arange(texts), sizes)
     again = [np.bincount(owner[lag:][(hashes[lag:] == hashes[:-lag]) & (owner[lag:] == owner[:-lag])], minlength=texts) / np.maximum(sizes, 1)
              for lag in range(1, LAGS + 1)]
-    return np.log1p(1000 * np.column_stack([shares, *again])).astype(np.float32)
+    buckets = (owner << WORD_BITS) + (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    used = np.bincount(buckets, minlength=texts << WORD_BITS).reshape(texts, -1) / np.maximum(sizes, 1)[:, None]
+    return np.log1p(1000 * np.column_stack([shares, *again, used])).astype(np.float32)
+
+
+def text_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of whole texts, limited in bytes and in number."""
+    for first, last in blocks(offsets):
+        for start in range(first, last, TEXTS):
+            yield start, min(start + TEXTS, last)
 
 
 class Neighbours:
@@ -109,8 +123,8 @@ class Undecided:
 def _terms_of(batches: Batches) -> Batches:
     for batch in batches:
         data, offsets = text_bytes(batch.column(0))
-        for first, last in blocks(offsets):
-            rows = [row.tobytes() for row in surface_terms(data, offsets[first : last + 1])]
+        for first, last in text_blocks(offsets):
+            rows = [row.tobytes() for row in text_terms(data, offsets[first : last + 1])]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)[first:last]], ["terms", "good"])
 
 
@@ -147,8 +161,8 @@ def score_quality(docs: DataFrame, model: Shared, text_col: str = "text", out: s
         near = model.get()
         for batch in batches:
             data, offsets = text_bytes(batch.column(batch.num_columns - 1))
-            for first, last in blocks(offsets):
-                scores = pa.array(near.score(surface_terms(data, offsets[first : last + 1])))
+            for first, last in text_blocks(offsets):
+                scores = pa.array(near.score(text_terms(data, offsets[first : last + 1])))
                 yield pa.RecordBatch.from_arrays([*(c[first:last] for c in batch.columns[:-1]), scores], [*batch.schema.names[:-1], out])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[:-1])
