@@ -143,3 +143,10 @@ def test_recommendations(spark, small_dir, tweets):
         best = sorted((-round(s, 9), m.encode(), m) for m, s in scores.items() if s > 0)[:5]
         want |= {(author, i): (m, pytest.approx(-s, abs=1e-8)) for i, (s, _, m) in enumerate(best, 1)}
     assert {(r.author, r.rank): tuple(r)[2:] for r in audience_reports.movie_recommendations(spark, small_dir).collect()} == want and want
+
+
+def test_empty_corpus(spark, small_dir, tmp_path):
+    for name, rows in (("tweet_lines", 0), ("stopwords", 10)):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    for report in (tweet_table.unique_tweets, audience_reports.movie_talking_points, audience_reports.author_influence):
+        assert report(spark, str(tmp_path)).collect() == []
