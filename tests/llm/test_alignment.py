@@ -87,3 +87,15 @@ def test_report_and_empty_table(spark, tmp_path):
     assert got == [(1, n_a, n_b, n_groups, len(links), len(links), len(links), hashlib.sha256(groups.encode()).hexdigest()), *2 * [(2, 0, 0, 0, 0, 0, 0, "")]]
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/none/documents.parquet")
     assert alignment.alignment_report(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_both_sides_forget_words_together(monkeypatch):
+    with open(FILES[0], "rb") as a, open(FILES[1], "rb") as b:
+        pair = alignment.TokenizerPair((a.read(), b.read()))
+    texts = ["12345678 87654321"]  # more tokens on the second side
+    expected = pair.align(texts)
+    assert pair._known_a._bytes < pair._known_b._bytes
+    monkeypatch.setattr(alignment.Remembered, "LIMIT", pair._known_a._bytes)  # only the second side is beyond it
+    for _ in range(3):
+        again = pair.align(texts)
+        assert all((again[name] == expected[name]).all() for name in expected)

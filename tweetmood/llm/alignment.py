@@ -110,8 +110,7 @@ class TokenizerPair:
         self._learn(set().union(*cut))
         a, b = self._known_a, self._known_b
         lanes = [(i, b"".join(map(a.__getitem__, some)), b"".join(map(b.__getitem__, some))) for i, words in enumerate(cut) for some in batched(words, LANE)]
-        for known in (a, b):
-            known.settle()
+        a.settle(b)
         text = np.array([i for i, _, _ in lanes], np.int64)
         ids = [np.frombuffer(b"".join(column), np.int32) for column in ([x for _, x, _ in lanes], [x for _, _, x in lanes])]
         sizes = [np.array([len(lane[side]) // 4 for lane in lanes], np.int64) for side in (1, 2)]

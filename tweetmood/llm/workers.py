@@ -62,11 +62,16 @@ class Remembered(dict):
         self.update(zip(pieces, results))
         self._bytes += sum(map(sys.getsizeof, pieces)) + sum(map(sys.getsizeof, results)) + self.SLOT * len(pieces)
 
-    def settle(self) -> None:
-        """Call between blocks of text: what a block looks up stays until it is done."""
-        if self._bytes > self.LIMIT:
-            self.clear()
-            self._bytes = 0
+    def settle(self, *others: Remembered) -> None:
+        """Call between blocks of text: what a block looks up stays until it is done.
+
+        ``others`` hold more results for the same pieces, so all start anew together.
+        """
+        together = (self, *others)
+        if any(known._bytes > known.LIMIT for known in together):
+            for known in together:
+                known.clear()
+                known._bytes = 0
 
 
 _BUILT: dict[str, object] = {}
