@@ -150,3 +150,13 @@ def test_empty_corpus(spark, small_dir, tmp_path):
         spark.read.parquet(f"{small_dir}/{name}.parquet").limit(rows).write.parquet(f"{tmp_path}/{name}.parquet")
     for report in (tweet_table.unique_tweets, audience_reports.movie_talking_points, audience_reports.author_influence):
         assert report(spark, str(tmp_path)).collect() == []
+
+
+def test_recommendations_never_broadcast_authors(spark, small_dir, monkeypatch):
+    found = audience_reports.movie_recommendations(spark, small_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan)) <= {"movie", "other"}
+    monkeypatch.setattr(audience_reports, "BROADCAST_PAIRS", 0)
+    shuffled = audience_reports.movie_recommendations(spark, small_dir)
+    ranked = lambda df: sorted((r.author, r.rank, r.moviename, round(r.score, 9)) for r in df.collect())
+    assert ranked(shuffled) == ranked(found) != []

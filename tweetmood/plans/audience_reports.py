@@ -18,6 +18,10 @@ from tweetmood.store import written
 
 TOP_TERMS = 10
 TOP_MOVIES = 5
+#: Pairs of movies whose closeness is broadcast; more are joined with a shuffle.
+BROADCAST_PAIRS = 500_000
+#: Authors whose recommendations one task works out, so that their scores fit its memory.
+AUTHORS_PER_TASK = 4_000
 #: The share of a person's influence that comes from those who mention them.
 DAMPING = 0.85
 #: Influence is settled once no one's changes by more than this share of it.
@@ -142,9 +146,9 @@ def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to five movies for each author that they have not tweeted about, but people with the same favorites like.
 
-    Two movies are close if many of those who like one like both.  Authors
-    with the same favorites share one ranking of all movies, so it is worked
-    out once for each set of favorites.  No author's rows, however many, exceed one for each movie.
+    Two movies are close if many of those who like one like both.  Authors are
+    spread over partitions once, and all that follows for an author happens there.
+    No author's rows, however many, exceed one for each movie.
     """
     inputs = Inputs(spark, tables_dir)
     lines = corpus.accepted_lines(inputs.tables.tweet_lines(), {"user": "string"}).where("user != '' and moviename != ''")
@@ -153,20 +157,19 @@ def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     opinions = docs.groupBy(F.col("user").alias("author"), "moviename").agg(lean.alias("lean"))
     liked = F.when(F.col("lean") > 0, F.col("moviename"))
     authors = written(
-        opinions.groupBy("author").agg(F.array_sort(F.collect_set(liked)).alias("likes"), F.collect_set("moviename").alias("seen")).where("size(likes) > 0"),
+        opinions.groupBy("author").agg(F.collect_set(liked).alias("likes"), F.collect_set("moviename").alias("seen")).where("size(likes) > 0"),
         "author_likes")
 
-    tastes = authors.groupBy("likes").agg(F.count(F.lit(1)).alias("authors"))
-    single = tastes.select("authors", "likes", F.explode("likes").alias("movie"))
-    pairs = single.select("authors", "movie", F.explode("likes").alias("other")).groupBy("movie", "other").agg(F.sum("authors").alias("both"))
-    pairs = written(pairs, "liked_together")
+    pairs = authors.select("likes", F.explode("likes").alias("movie")).select("movie", F.explode("likes").alias("other"))
+    pairs = written(pairs.groupBy("movie", "other").agg(F.count(F.lit(1)).alias("both")), "liked_together")
     fans = pairs.where("movie = other").select("movie", F.col("both").alias("fans"))
     close = pairs.where("movie != other").join(fans, "movie").join(fans.withColumnsRenamed({"movie": "other", "fans": "other_fans"}), "other")
     close = close.select("movie", "other", (F.col("both") / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))).alias("closeness"))
-
-    scores = single.join(close, "movie").groupBy("likes", "other").agg(F.sum("closeness").alias("score"))
-    best_first = F.array_sort(F.collect_list(F.struct((-F.round("score", 9)).alias("order"), F.col("other").alias("moviename"), "score")))
-    rankings = scores.groupBy("likes").agg(best_first.alias("ranking"))
-    unseen = F.slice(F.filter("ranking", lambda r: ~F.array_contains("seen", r["moviename"])), 1, TOP_MOVIES)
-    return authors.join(rankings, "likes").select("author", F.posexplode(unseen).alias("at", "found")).select(
-        "author", (F.col("at") + 1).alias("rank"), "found.moviename", "found.score")
+    close = F.broadcast(close) if pairs.count() <= BROADCAST_PAIRS else close.hint("merge")
+
+    spread = authors.repartition(max(spark.sparkContext.defaultParallelism, authors.count() // AUTHORS_PER_TASK), "author")
+    near = spread.select("author", "seen", F.explode("likes").alias("movie")).join(close, "movie").where(~F.array_contains("seen", F.col("other")))
+    scores = near.groupBy("author", F.col("other").alias("moviename")).agg(F.sum("closeness").alias("score"))
+    order = Window.partitionBy("author").orderBy(F.desc(F.round("score", 9)), "moviename")
+    ranked = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_MOVIES)
+    return ranked.select("author", "rank", "moviename", "score")
