@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tweetmood.operators import persistence
-from tweetmood.operators.linear import LinearModels, with_linear_scores
+from tweetmood.operators.linear import LinearModels, training_blocks, with_linear_scores
 from tweetmood.operators.naive_bayes import fit_naive_bayes, linear_models, with_prediction
 from tweetmood.operators.svm import fit_svm
 from tweetmood.plans.models import StoredProgress
@@ -172,3 +172,11 @@ def test_persistence_round_trip_and_kind_check(spark):
         persistence.load_naive_bayes(spark, folder + "/m")
     meta_nb, _, models = persistence.load_naive_bayes(spark, folder + "/nb")
     assert meta_nb["labels"] == [0, 4] and models.size == 2
+
+
+def test_training_blocks_are_small(spark):
+    rows = [(i % 2, list(range(i % 7, 90, 3)), [1.0 + i % 3] * len(range(i % 7, 90, 3))) for i in range(200)]
+    blocks, support = training_blocks(svm_rows(spark, rows, 2))
+    tokens = sum(len(buckets) for _, buckets, _ in rows)
+    assert sum(part.nbytes for block in blocks.collect() for part in block) < 6 * tokens
+    assert support.tolist() == list(range(90))

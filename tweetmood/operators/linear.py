@@ -12,10 +12,9 @@ narrow, shuffle-free stage.
 The gradient step of SVM training is the same computation repeated up to
 200 times, so its rows are converted once into cached NumPy blocks and each
 step is one pass over them: every partition sums ``y * x`` over its
-margin-violating rows and emits the nonzero buckets, and a tree reduction
-merges the partial sums.  Because term counts and labels are integers,
-these sums are exact, so the trained weights do not depend on partitioning
-or on the order in which partial sums arrive.
+margin-violating rows, and the partial sums are added up.  Because term
+counts and labels are integers, these sums are exact, so the trained weights
+do not depend on partitioning or on the order in which partial sums arrive.
 """
 
 from __future__ import annotations
@@ -151,24 +150,23 @@ def with_linear_scores(
     return df.mapInArrow(score, schema)
 
 
-BLOCK_SCHEMA = StructType(
-    [
-        StructField("y", BinaryType(), nullable=False),
-        StructField("fold", BinaryType(), nullable=False),
-        StructField("buckets", BinaryType(), nullable=False),
-        StructField("tfs", BinaryType(), nullable=False),
-        StructField("parent", BinaryType(), nullable=False),
-    ]
-)
+BLOCK_SCHEMA = StructType([StructField(name, BinaryType(), nullable=False) for name in ("y", "fold", "sizes", "buckets", "tfs")])
+
+# Gradient passes run once per step, so a small input is regrouped into partitions of about this many
+# tokens, which outweigh a task's fixed cost; a larger one has a partition for each core.
+TOKENS_PER_PASS_PARTITION = 250_000
+
+#: Partial sums that the driver adds up itself; more are first merged in a tree.
+DIRECT_SUMS = 8_000_000
 
 
 def training_blocks(rows: DataFrame) -> tuple[RDD, np.ndarray]:
     """The training rows as cached NumPy blocks, and the buckets they use.
 
-    ``rows`` has ``y``, ``fold``, ``buckets`` and ``tfs``.  Each block holds
-    the labels and folds of its rows and their flattened buckets, counts and
-    row positions, so that every gradient pass reads plain arrays instead of
-    converting rows again.  Buckets are renumbered as positions in the
+    ``rows`` has ``y`` (1 or -1), ``fold``, ``buckets`` and ``tfs`` (whole numbers).  Each block
+    holds the labels and folds of its rows, their numbers of buckets, and the
+    flattened buckets and counts, in small integers: every gradient pass reads
+    all of them, so their size is most of its time.  Buckets are renumbered as positions in the
     sorted ``support`` (the distinct buckets of all rows, at most the hash
     size), so weights and gradients during training have one entry per
     bucket actually seen rather than per possible bucket.  The blocks are
@@ -179,35 +177,33 @@ def training_blocks(rows: DataFrame) -> tuple[RDD, np.ndarray]:
     def to_blocks(batches):
         for batch in batches:
             names = batch.schema.names
-            y = batch.column(names.index("y")).to_numpy(zero_copy_only=False).astype(np.float64)
-            fold = batch.column(names.index("fold")).to_numpy(zero_copy_only=False).astype(np.int64)
             flat_b, flat_t, parent = _flat(batch, "buckets", "tfs")
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([y.tobytes()], pa.binary()),
-                    pa.array([fold.tobytes()], pa.binary()),
-                    pa.array([flat_b.astype(np.int64).tobytes()], pa.binary()),
-                    pa.array([flat_t.tobytes()], pa.binary()),
-                    pa.array([np.asarray(parent, dtype=np.int64).tobytes()], pa.binary()),
-                ],
-                names=["y", "fold", "buckets", "tfs", "parent"],
-            )
+            columns = [
+                batch.column(names.index("y")).to_numpy(zero_copy_only=False).astype(np.int8),
+                batch.column(names.index("fold")).to_numpy(zero_copy_only=False).astype(np.int32),
+                np.bincount(parent, minlength=batch.num_rows).astype(np.int32),
+                flat_b.astype(np.int32),
+                flat_t.astype(np.int64),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], names=BLOCK_SCHEMA.names)
 
     def decode(row):
-        return tuple(np.frombuffer(row[i], dtype=t) for i, t in enumerate(_BLOCK_TYPES))
+        y, fold, sizes, flat_b, flat_t = (np.frombuffer(row[i], dtype=t) for i, t in enumerate(_BLOCK_TYPES))
+        return y, fold, sizes, flat_b, flat_t.astype(np.min_scalar_type(flat_t.max(initial=0)))
 
     encoded = rows.select("y", "fold", "buckets", "tfs").mapInArrow(to_blocks, BLOCK_SCHEMA)
     raw = encoded.rdd.map(decode).persist(StorageLevel.MEMORY_AND_DISK)
-    seen = raw.map(lambda b: (np.unique(b[2]), int(b[2].size)))
-    support, tokens = seen.treeReduce(lambda a, b: (np.union1d(a[0], b[0]), a[1] + b[1]), depth=2) if not raw.isEmpty() else (np.zeros(0, dtype=np.int64), 0)
+    seen = raw.map(lambda b: (np.unique(b[3]), int(b[3].size)))
+    merge = lambda a, b: (np.union1d(a[0], b[0]), a[1] + b[1])
+    support, tokens = seen.treeAggregate((np.zeros(0, dtype=np.int32), 0), merge, merge, depth=2)
     support_bc = rows.sparkSession.sparkContext.broadcast(support)
 
     def compact(block):
-        y, fold, flat_b, flat_t, parent = block
-        return y, fold, np.searchsorted(support_bc.value, flat_b), flat_t, parent
+        y, fold, sizes, flat_b, flat_t = block
+        return y, fold, sizes, np.searchsorted(support_bc.value, flat_b).astype(np.int32), flat_t
 
     # The partitions are settled before the blocks are cached, so every pass reads them where they are.
-    wanted = max(1, -(-tokens // TOKENS_PER_PASS_PARTITION))
+    wanted = max(1, min(rows.sparkSession.sparkContext.defaultParallelism, -(-tokens // TOKENS_PER_PASS_PARTITION)))
     regrouped = raw.coalesce(wanted) if wanted < raw.getNumPartitions() else raw
     blocks = regrouped.map(compact).persist(StorageLevel.MEMORY_AND_DISK)
     blocks.count()
@@ -215,63 +211,36 @@ def training_blocks(rows: DataFrame) -> tuple[RDD, np.ndarray]:
     return blocks, support
 
 
-_BLOCK_TYPES = (np.float64, np.int64, np.int64, np.float64, np.int64)
-
-# Gradient passes run once per step, so their fixed cost per task matters:
-# the cached blocks are regrouped into partitions of about this many tokens.
-TOKENS_PER_PASS_PARTITION = 4_000_000
-
-
-def _merge_sparse(a, b):
-    keys = np.concatenate([a[0], b[0]])
-    vals = np.concatenate([a[1], b[1]])
-    if keys.size == 0:
-        return a
-    uniq, inverse = np.unique(keys, return_inverse=True)
-    return uniq, np.bincount(inverse, weights=vals)
+_BLOCK_TYPES = (np.int8, np.int32, np.int32, np.int32, np.int64)
 
 
-def hinge_gradient_sums(
-    spark: SparkSession,
-    blocks: RDD,
-    models: LinearModels,
-    held_out: list[int],
-) -> np.ndarray:
+def hinge_gradient_sums(spark: SparkSession, blocks: RDD, weights: np.ndarray, held_out: list[int]) -> np.ndarray:
     """Sum of ``y * x`` over rows with ``y * (w . x) < 1``, per model, as exact integers.
 
-    ``blocks`` comes from :func:`training_blocks`.  Model ``m`` trains on
-    the rows whose fold differs from ``held_out[m]`` (-1 trains on all
-    rows).  Each partition sums into a dense accumulator and emits only its
-    nonzero entries; the partial sums are merged in a tree, so no single
-    task or the driver receives one partial per partition.  Returns a dense
-    ``(M, num_buckets)`` int64 array.
+    ``blocks`` comes from :func:`training_blocks`; ``weights`` has a row for each model and a column for
+    each bucket of the support.  Model ``m`` trains on the rows whose fold
+    differs from ``held_out[m]`` (-1 trains on all rows).  Each partition sums
+    into one array of the weights' shape.  Where these are large, they are
+    merged in a tree, so that the driver never receives one per partition.
     """
-    bc = spark.sparkContext.broadcast(models.payload())
-    key = uuid.uuid4().hex
+    bc = spark.sparkContext.broadcast(weights)
     held = np.asarray(held_out, dtype=np.int64)
-    num_buckets = models.num_buckets
 
     def partial_sums(parts):
-        weights, _ = _dense_from_broadcast(bc, key)
-        m_count = weights.shape[0]
-        acc = np.zeros((m_count, num_buckets), dtype=np.float64)
-        for y, fold, flat_b, flat_t, parent in parts:
-            if flat_b.size == 0:
-                continue
-            margins = _row_scores(weights, np.zeros(m_count), flat_b, flat_t, parent, y.size)
-            signed_tf = y[parent] * flat_t
-            for m in range(m_count):
-                violating = (fold != held[m]) & (y * margins[:, m] < 1.0)
-                mask = violating[parent]
-                if mask.any():
-                    acc[m] += np.bincount(flat_b[mask], weights=signed_tf[mask], minlength=num_buckets)
-        flat = acc.ravel()
-        nz = np.flatnonzero(flat)
-        yield nz.astype(np.int64), flat[nz]
-
-    empty = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float64))
-    keys, vals = blocks.mapPartitions(partial_sums).treeReduce(_merge_sparse, depth=2) if blocks.getNumPartitions() else empty
+        weights = bc.value
+        acc = np.zeros(weights.shape)
+        for y, fold, sizes, flat_b, flat_t in parts:
+            flat_b, flat_t = flat_b.astype(np.int64), flat_t.astype(np.float64)
+            parent = np.repeat(np.arange(y.size), sizes)
+            for m, own in enumerate(weights):
+                margins = np.bincount(parent, weights=own[flat_b] * flat_t, minlength=y.size)
+                pull = np.where((fold != held[m]) & (y * margins < 1.0), y, 0).astype(np.float64)
+                np.add.at(acc[m], flat_b, pull[parent] * flat_t)
+        yield np.rint(acc).astype(np.int64)
+
+    sums, count = blocks.mapPartitions(partial_sums), blocks.getNumPartitions()
+    if not count:
+        return np.zeros(weights.shape, dtype=np.int64)
+    total = sums.reduce(np.add) if count * weights.size <= DIRECT_SUMS else sums.treeReduce(np.add, depth=2)
     bc.unpersist()
-    out = np.zeros(models.size * num_buckets, dtype=np.int64)
-    out[keys] = np.rint(vals).astype(np.int64)
-    return out.reshape(models.size, num_buckets)
+    return total

@@ -120,9 +120,7 @@ def fit_svm(
             live = np.flatnonzero(active)
             if live.size == 0:
                 break
-            sums = hinge_gradient_sums(
-                spark, blocks, LinearModels.from_dense(weights[live]), [held[i] for i in live]
-            ) if size else np.zeros((live.size, 0), dtype=np.int64)
+            sums = hinge_gradient_sums(spark, blocks, weights[live], [held[i] for i in live]) if size else np.zeros((live.size, 0), dtype=np.int64)
             shrink = 1.0 - REG_PARAM * STEP_SIZE / math.sqrt(t)
             rate = STEP_SIZE / math.sqrt(t)
             for j, m in enumerate(live):
