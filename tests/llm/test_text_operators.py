@@ -264,3 +264,14 @@ def test_rules_paths_and_dates_are_no_secrets(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = secrets.find_secrets(table, secrets.train_models(secrets.labelled_strings(table))).where("size(secrets) > 0").collect()
     assert [(row.doc_id, s.kind, row.text[s.start : s.end]) for row in found for s in row.secrets] == [(len(clean), "random", key)]
+
+
+def test_main_axes_span_those_of_a_full_decomposition(monkeypatch):
+    data = np.random.default_rng(3).standard_normal((80, 60)) * np.linspace(3, 0.1, 60)
+    products = data.T @ data
+    full, sizes = np.linalg.eigh, []
+    monkeypatch.setattr(np.linalg, "eigh", lambda matrix: sizes.append(len(matrix)) or full(matrix))
+    found = quality.main_axes(products, 5)
+    expected = full(products)[1][:, -5:]
+    assert np.allclose(found @ found.T, expected @ expected.T, atol=1e-5)
+    assert max(sizes) <= 10  # only small matrices are decomposed in full

@@ -15,6 +15,7 @@ text is like no other and gets the share of good documents among the labelled.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,6 +77,24 @@ def text_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
             yield start, min(start + TEXTS, last)
 
 
+def main_axes(products: np.ndarray, count: int) -> np.ndarray:
+    """The eigenvectors of the ``count`` largest eigenvalues of a symmetric matrix without negative ones.
+
+    Repeated multiplication turns a few random vectors towards them; a full
+    decomposition would take several times the matrix's memory.
+    """
+    axes = np.random.default_rng(0).standard_normal((len(products), min(2 * count, len(products))))
+    before = np.zeros(count)
+    for _ in range(500):
+        axes, _ = np.linalg.qr(products @ axes)
+        values, turn = np.linalg.eigh(axes.T @ (products @ axes))
+        largest = values[::-1][:count]
+        if np.abs(largest - before[: len(largest)]).max() <= 1e-13 * largest[0]:
+            break
+        before = largest
+    return axes @ turn[:, ::-1][:, :count]
+
+
 class Neighbours:
     """Labelled documents in latent space."""
 
@@ -87,8 +106,7 @@ class Neighbours:
         """``weights``: how many documents of its class each labelled one stands for."""
         rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))).astype(np.float32) + 1
         scaled = terms * rarity
-        values, axes = np.linalg.eigh((scaled.T @ scaled).astype(np.float64))
-        project = (rarity[:, None] * axes[:, np.argsort(-values)[:DIMENSIONS]]).astype(np.float32)
+        project = (rarity[:, None] * main_axes((scaled.T @ scaled).astype(np.float64), DIMENSIONS)).astype(np.float32)
         return project, cls._unit(terms @ project), good.astype(np.float32), weights.astype(np.float32), float(np.average(good, weights=weights))
 
     @staticmethod
@@ -124,7 +142,7 @@ def _terms_of(batches: Batches) -> Batches:
     for batch in batches:
         data, offsets = text_bytes(batch.column(0))
         for first, last in text_blocks(offsets):
-            rows = [row.tobytes() for row in text_terms(data, offsets[first : last + 1])]
+            rows = [zlib.compress(row.tobytes(), 1) for row in text_terms(data, offsets[first : last + 1])]  # most are zeros
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)[first:last]], ["terms", "good"])
 
 
@@ -146,7 +164,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     rows = map_batches(texts, _terms_of, "terms binary, good int").collect()
     if not rows:
         return Shared(spark, Undecided, None, "")
-    terms = np.stack([np.frombuffer(r.terms, np.float32) for r in rows])
+    terms = np.stack([np.frombuffer(zlib.decompress(r.terms), np.float32) for r in rows])
     good = np.array([r.good for r in rows])
     weights = np.array([sizes[g] / (good == g).sum() for g in good])
     return Shared(spark, Neighbours, Neighbours.fit(terms, good, weights), uuid.uuid4().hex)
