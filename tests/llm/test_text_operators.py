@@ -275,3 +275,10 @@ def test_main_axes_span_those_of_a_full_decomposition(monkeypatch):
     expected = full(products)[1][:, -5:]
     assert np.allclose(found @ found.T, expected @ expected.T, atol=1e-5)
     assert max(sizes) <= 10  # only small matrices are decomposed in full
+
+
+def test_near_duplicates_are_looked_at_only_where_they_can_meet_first():
+    run, component, size = np.zeros(2, np.int64), np.arange(2), np.array([100, 100])
+    same = np.zeros((2, 8), np.uint64)
+    found = [len(shingle_join.possible_pairs(run, component, size, np.array([0, place]), same, 80, True)[0]) for place in (0, 11, 12, 20)]
+    assert found == [1, 1, 0, 0]  # 89 of 100 n-grams must be shared

@@ -15,7 +15,9 @@ never lists all pairs of a group of copies:
    meet, and those that a finer signature doesn't rule out are compared.
 
 A pair is compared only if the classes' sizes and parity signatures, a lower
-bound of how many n-grams differ, allow it to be similar.
+bound of how many n-grams differ, allow it to be similar.  It is looked at only
+under n-grams that can be its first common one: those that come too late in
+either set leave too few for the overlap.
 
 A comparison is a prefix-tree join: the ordered sets to compare with one probe
 form a tree, a walk through it counts the overlap of a common path once, and a
@@ -145,10 +147,10 @@ def similar(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> list[boo
     return found
 
 
-def possible_pairs(run: np.ndarray, component: np.ndarray, size: np.ndarray, parity: np.ndarray, percent: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of the same run, in different components, that may be similar.
+def possible_pairs(run: np.ndarray, component: np.ndarray, size: np.ndarray, place: np.ndarray, parity: np.ndarray, percent: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of the same run, in different components, that may be similar and first meet here.
 
-    ``run`` ascends.  Unless ``every`` pair is asked for, each row has one with the nearest other.
+    ``run`` ascends; ``place`` is that of the run's n-gram in each row's ordered set.  Unless ``every`` pair is asked for, each row has one with the nearest other.
     """
     firsts, seconds = [], []
     nearest, partner = np.full(len(run), np.iinfo(np.int64).max), np.full(len(run), -1)
@@ -160,6 +162,9 @@ def possible_pairs(run: np.ndarray, component: np.ndarray, size: np.ndarray, par
         a, b = left, left + step
         fits = (component[a] != component[b]) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
         a, b = a[fits], b[fits]
+        # If this is the first n-gram in common, all others come later in both sets.
+        fits = np.minimum(size[a] - place[a], size[b] - place[b]) * (100 + percent) >= percent * (size[a] + size[b])
+        a, b = a[fits], b[fits]
         differ = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
         # The overlap must be percent * (n + m) / (100 + percent), so at most this share of n + m differs.
         fits = differ * (100 + percent) <= (100 - percent) * (size[a] + size[b])
@@ -234,16 +239,17 @@ class ShingleJoin:
         return np.sort(np.asarray(table["gram"].combine_chunks()).view(np.uint64))
 
     def meetings(self, signed: DataFrame) -> DataFrame:
-        """(gram, class, hub): classes under each prefix n-gram that several share; the hub is one of them."""
+        """(gram, class, place, size): classes under each prefix n-gram that several share, and its place in their ordered sets."""
         late, percent = self.spark.sparkContext.broadcast(self._late(signed)), self.percent
 
         def make(grams, bounds, ids):
             first, at = prefixes(grams, bounds, late.value, percent)
-            return {"gram": pa.array(first.view(np.int64)), "class": pa.array(np.repeat(signatures(grams, bounds), np.diff(at)))}
+            place = np.arange(len(first)) - np.repeat(at[:-1], np.diff(at))
+            return {"gram": pa.array(first.view(np.int64)), "class": pa.array(np.repeat(signatures(grams, bounds), np.diff(at))), "place": pa.array(place)}
 
-        rows = self._per_block(self.docs.select(F.lit(0).alias("key"), "text"), make, "gram long, class long").distinct()
+        rows = self._per_block(self.docs.select(F.lit(0).alias("key"), "text"), make, "gram long, class long, place long").distinct()
         together = Window.partitionBy("gram")
-        rows = rows.select("gram", "class", F.count("*").over(together).alias("size"))
+        rows = rows.select("gram", "class", "place", F.count("*").over(together).alias("size"))
         return self._saved(rows.where("size > 1"))
 
     def pairs(self, meetings: DataFrame, members: DataFrame, components: DataFrame | None, fine: DataFrame | None = None) -> DataFrame:
@@ -259,15 +265,15 @@ class ShingleJoin:
         count = F.ceil(F.col("size") / GROUP).cast("int")
         own = F.pmod(F.hash("class"), count)
         blocks_of = F.transform(F.sequence(F.lit(0), count - 1), lambda other: F.least(own, other) * count + F.greatest(own, other))
-        rows = (meetings.select("gram", "class", F.explode(F.when(F.col("size") <= GROUP, F.array(F.lit(0))).otherwise(blocks_of)).alias("part"))
+        rows = (meetings.select("gram", "class", "place", F.explode(F.when(F.col("size") <= GROUP, F.array(F.lit(0))).otherwise(blocks_of)).alias("part"))
                 .join(known, "class").repartition("gram", "part").sortWithinPartitions("gram", "part")
-                .select("gram", "part", "class", "component", "n", *PARITY, *["cells"] * every))
+                .select("gram", "part", "class", "place", "component", "n", *PARITY, *["cells"] * every))
 
         def find(table: pa.Table) -> pa.RecordBatch:
             column = lambda name: np.asarray(table[name].combine_chunks())
             gram, part, names = column("gram"), column("part"), column("class")
             run = np.concatenate([[0], np.cumsum((gram[1:] != gram[:-1]) | (part[1:] != part[:-1]))])
-            a, b = possible_pairs(run, column("component"), column("n"), np.column_stack([column(p).view(np.uint64) for p in PARITY]), percent, every)
+            a, b = possible_pairs(run, column("component"), column("n"), column("place"), np.column_stack([column(p).view(np.uint64) for p in PARITY]), percent, every)
             if every:
                 cells = np.asarray(table["cells"].combine_chunks().flatten()).view(np.uint64).reshape(len(names), -1)
                 size, fits = column("n"), np.zeros(len(a), bool)
