@@ -10,7 +10,8 @@ from tweetmood.operators import persistence
 from tweetmood.operators.linear import LinearModels, training_blocks, with_linear_scores
 from tweetmood.operators.naive_bayes import fit_naive_bayes, linear_models, with_prediction
 from tweetmood.operators.svm import fit_svm
-from tweetmood.plans.models import StoredProgress
+from tweetmood.plans.common import Inputs
+from tweetmood.plans.models import StoredProgress, fit_nb
 
 TINY = [(0, [1, 2], [2.0, 1.0]), (1, [0, 2], [2.0, 1.0]), (1, [0], [1.0])]
 
@@ -180,3 +181,14 @@ def test_training_blocks_are_small(spark):
     tokens = sum(len(buckets) for _, buckets, _ in rows)
     assert sum(part.nbytes for block in blocks.collect() for part in block) < 6 * tokens
     assert support.tolist() == list(range(90))
+
+
+def test_naive_bayes_cleans_its_texts_once(spark, tmp_path, capsys):
+    # Tweets made up for the test.
+    rows = [(0, 1, "", "", "", "awful film"), (4, 2, "", "", "", "good good film")]
+    spark.createDataFrame(rows, "polarity int, id long, date string, query string, user string, text string").write.parquet(f"{tmp_path}/train_tweets.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{tmp_path}/stopwords.parquet")
+    fit = fit_nb(Inputs(spark, str(tmp_path)))
+    assert fit.n_tokens == [2.0, 3.0] and fit.params.count() == 6
+    fit.params.explain()
+    assert "regexp" not in capsys.readouterr().out

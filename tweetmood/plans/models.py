@@ -24,7 +24,7 @@ from tweetmood.operators import persistence
 from tweetmood.operators.naive_bayes import NaiveBayesFit, fit_naive_bayes
 from tweetmood.operators.svm import Progress, fit_svm, training_rows
 from tweetmood.plans.common import Inputs
-from tweetmood.store import fingerprint, hadoop_path_exists, run_id, work_dir, write_file
+from tweetmood.store import fingerprint, hadoop_path_exists, run_id, work_dir, write_file, written
 
 SVM_SOLVER = "full-batch-gd-v1"
 NB_SOLVER = "multinomial-v1"
@@ -204,8 +204,9 @@ def nb_key(inputs: Inputs) -> str:
 
 
 def fit_nb(inputs: Inputs) -> NaiveBayesFit:
+    """The fit, whose parameters are worked out anew on each use, from features that are written once."""
     rows = inputs.features(inputs.valid_train()).select(F.col("polarity").alias("label"), "buckets", "tfs")
-    return fit_naive_bayes(rows)
+    return fit_naive_bayes(written(rows, "nb_features"))
 
 
 def train_nb(inputs: Inputs, path: str | None = None) -> NbModel:
