@@ -25,16 +25,13 @@ def bucket_of(token: Column, num_buckets: int = HASH_BUCKETS) -> Column:
     return F.pmod(F.hash(token), F.lit(num_buckets))
 
 
+def _run_starts(s: Column) -> Column:
+    return F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))
+
+
 def _runs(df: DataFrame, sorted_col: str, starts_col: str) -> DataFrame:
     """Add the 0-based start index of each run of equal values in a sorted array column."""
-    s = F.col(sorted_col)
-    return df.withColumn(
-        starts_col,
-        F.filter(
-            F.sequence(F.lit(0), F.size(s) - 1),
-            lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)),
-        ),
-    )
+    return df.withColumn(starts_col, _run_starts(F.col(sorted_col)))
 
 
 def with_term_frequencies(
@@ -49,27 +46,16 @@ def with_term_frequencies(
         "_tf_sorted",
         F.sort_array(F.transform(F.coalesce(F.col(tokens), empty), lambda t: bucket_of(t, num_buckets))),
     )
-    staged = _runs(staged, "_tf_sorted", "_tf_starts")
-    s, starts = F.col("_tf_sorted"), F.col("_tf_starts")
+    s = F.col("_tf_sorted")
     n = F.size(s)
-    staged = staged.withColumn(
-        "_tf_pairs",
-        F.when(
-            n > 0,
-            F.transform(
-                starts,
-                lambda i, k: F.struct(
-                    F.get(s, i).alias("b"), (F.coalesce(F.get(starts, k + 1), n) - i).cast("double").alias("c")
-                ),
-            ),
-        ).otherwise(F.array().cast("array<struct<b:int,c:double>>")),
-    )
-    pairs = F.col("_tf_pairs")
-    return (
-        staged.withColumn(buckets, F.transform(pairs, lambda p: p["b"]))
-        .withColumn(tfs, F.transform(pairs, lambda p: p["c"]))
-        .drop("_tf_sorted", "_tf_starts", "_tf_pairs")
+    staged = staged.withColumn(buckets, F.array_distinct(s))
+    # Only rows that repeat a bucket have runs to count; an array of one holds their starts.
+    counts = F.transform(
+        F.array(_run_starts(s)),
+        lambda starts: F.transform(starts, lambda i, k: (F.coalesce(F.get(starts, k + 1), n) - i).cast("double")),
     )
+    once = F.size(buckets) == n
+    return staged.withColumn(tfs, F.when(once, F.array_repeat(F.lit(1.0), n)).otherwise(F.get(counts, F.lit(0)))).drop("_tf_sorted")
 
 
 def with_token_counts(df: DataFrame, tokens: str, out: str) -> DataFrame:
