@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tweetmood.functions.corpus import file_reject_reason, has_three_parts, movie_of, with_parsed_line
+from tweetmood.functions.strings import trim_control
 from tweetmood.functions.times import time_form, tweet_time
 from tweetmood.operators import geo
 
@@ -112,3 +113,15 @@ def test_location_lookup_keeps_rows_and_falls_back(spark):
     assert {(r["city"], r["location"], r["missing"]) for r in located} == {
         ("oslo ", "1,1", False), ("Paris", geo.FALLBACK_LOCATION, True)
     }
+
+
+def test_line_results_are_ready_before_the_generator(spark):
+    parsed = with_parsed_line(spark.createDataFrame([("{}",)], "line string"))
+    generators = [step for step in parsed._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Generate" in step]
+    assert len(generators) == 1 and "CASE" not in generators[0]
+
+
+def test_control_characters_are_trimmed_at_both_ends_only(spark):
+    texts = ["", " ", "\x00\t a b\x1f\n", "a\x00b", " a ", "\r\n\x7f "]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "t string").select(trim_control(F.col("t"))).collect()
+    assert [r[0] for r in rows] == ["", "", "a b", "a\x00b", " a ", "\x7f", None]

@@ -55,7 +55,7 @@ def file_reject_reason(path: Column) -> Column:
     return (
         F.when(path_depth(path) != 3, F.lit("depth"))
         .when(name.startswith("_") | name.startswith("."), F.lit("hidden"))
-        .when(movie_of(name).isNull(), F.lit("movie_name"))
+        .when(~F.coalesce(F.length(name_head(name)) >= 4, F.lit(False)), F.lit("movie_name"))
     )
 
 
@@ -104,7 +104,8 @@ def with_parsed_line(df: DataFrame, line: str = "line", fields: dict[str, str] |
     The parse runs in stages, each materialised as a column, so every line
     is parsed once.  The results come out of a one-row generator, which
     keeps later filters on ``reason`` from being pushed below the parse
-    and evaluating it a second time.
+    and evaluating it a second time.  They are ready before it, since Spark
+    compiles a projection but interprets such a generator.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(line)
@@ -139,4 +140,4 @@ def with_parsed_line(df: DataFrame, line: str = "line", fields: dict[str, str] |
         *(_typed("_obj", key, kind) for key, kind in (fields or {}).items()),
     )
     keep = [c for c in df.columns]
-    return staged.select(*keep, F.inline_outer(F.array(parsed)))
+    return staged.select(*keep, F.array(parsed).alias("_parsed")).select(*keep, F.inline_outer("_parsed"))

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CONTROL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_CONTROL = "".join(map(chr, range(0x21)))
 
 
 def trim_control(c: Column) -> Column:
     """Remove every character up to U+0020 from both ends."""
-    return F.regexp_replace(c, _CONTROL_TRIM, "")
+    return F.btrim(c, F.lit(_CONTROL))
 
 
 def split_dropping_trailing_empty(c: Column, sep: str) -> Column:
