@@ -24,3 +24,12 @@ def test_a_file_that_arrives_again_replaces_its_documents(spark, small_dir, tmp_
     assert seen == [[("Film", 1), ("Film", 2), ("Othe", 1)], [("Othe", 1)], [("Othe", 2), ("Othe", 3)]]
     rejected = spark.read.parquet(f"{tmp_path}/table").where("accepted = 'false'")
     assert {r.reason for r in rejected.collect()} == {"not_json"}
+
+
+def test_late_tweets_are_dropped_before_their_text_is_cleaned(spark, small_dir):
+    rows = [("a/b/Film_near-1-1", i, f'{{"text": "good film", "datetime": {time}}}') for i, time in enumerate(['"2026-03-01 10:00:00"', '"2026-02-25 00:00:00"', '"2026-02-24 23:59:59"', "null"])]
+    lines = spark.createDataFrame(rows, "path string, line_no int, line string").withColumn("modified", F.lit("2026-03-02 00:00:00").cast("timestamp_ntz"))
+    timely = corpus_stream.timely_stream(Inputs(spark, small_dir), lines)
+    assert sorted(r.line_no for r in timely.collect()) == [0, 1]
+    scored, unscored = timely._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")
+    assert "timestampdiff" in unscored and "timestampdiff" not in scored

@@ -58,10 +58,14 @@ def with_nb_sentiment(inputs: Inputs) -> Callable[[DataFrame], DataFrame]:
     return lambda feats: with_prediction(inputs.spark, feats, model.labels, model.models).withColumn("sentiment", nb_sentiment(F.col("prediction"))).drop("prediction")
 
 
-def svm_scored_lines(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
-    """``path``, ``line_no``, ``modified`` and the document columns of accepted lines, scored with the SVM."""
+def svm_scored_lines(inputs: Inputs, lines: DataFrame | None = None, only: Column | None = None) -> DataFrame:
+    """``path``, ``line_no``, ``modified`` and the document columns of accepted lines, scored with the SVM.
+
+    ``only`` is a condition on the parsed line; others are dropped before their text is cleaned.
+    """
     lines = inputs.tables.tweet_lines() if lines is None else lines
-    feats = inputs.features(corpus.accepted_lines(lines)).select("path", "line_no", "modified", "cityname", "genre", "moviename", "time", "buckets", "tfs")
+    accepted = corpus.accepted_lines(lines)
+    feats = inputs.features(accepted if only is None else accepted.where(only)).select("path", "line_no", "modified", "cityname", "genre", "moviename", "time", "buckets", "tfs")
     scored = with_svm_sentiment(inputs)(feats).drop("buckets", "tfs")
     return geo.with_location(scored, "cityname", geo.city_geo_map(inputs.tables.geo_lines()))
 

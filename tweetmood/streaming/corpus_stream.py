@@ -46,6 +46,12 @@ def scored_stream(inputs: Inputs, lines: DataFrame) -> DataFrame:
     return svm_scored_lines(inputs, lines)
 
 
+def timely_stream(inputs: Inputs, lines: DataFrame) -> DataFrame:
+    """The scored stream with ``tweet_time``, without tweets that are late or have no usable time; these are never scored."""
+    in_time = hours_between(tweet_time(F.col("time")), F.col("modified")) <= LATE_AFTER_HOURS
+    return svm_scored_lines(inputs, lines, in_time).withColumn("tweet_time", tweet_time(F.col("time")))
+
+
 def start_scoring(inputs: Inputs, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Score the lines as they arrive; documents and rejected lines, with their reasons, go to ``table``."""
     with_sentiment = with_svm_sentiment(inputs)
@@ -83,12 +89,7 @@ def read_movie_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def start_hourly_windows(inputs: Inputs, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Hourly event-time sentiment windows per city, late tweets dropped."""
-    docs = scored_stream(inputs, lines).withColumn("tweet_time", tweet_time(F.col("time")))
-    timely = docs.where(
-        F.col("tweet_time").isNotNull()
-        & (hours_between(F.col("tweet_time"), F.col("modified")) <= LATE_AFTER_HOURS)
-    )
-    windows = timely.groupBy("cityname", F.window("tweet_time", "1 hour").alias("w")).agg(
+    windows = timely_stream(inputs, lines).groupBy("cityname", F.window("tweet_time", "1 hour").alias("w")).agg(
         F.count_if(F.col("sentiment") == "pos").alias("pos"),
         F.count_if(F.col("sentiment") == "neg").alias("neg"),
     )
