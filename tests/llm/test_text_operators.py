@@ -282,3 +282,12 @@ def test_near_duplicates_are_looked_at_only_where_they_can_meet_first():
     same = np.zeros((2, 8), np.uint64)
     found = [len(shingle_join.possible_pairs(run, component, size, np.array([0, place]), same, 80, True)[0]) for place in (0, 11, 12, 20)]
     assert found == [1, 1, 0, 0]  # 89 of 100 n-grams must be shared
+
+
+def test_meetings_take_one_shuffle(spark):
+    rows = spark.createDataFrame([(i, i, prose(i % 3, 40)) for i in range(6)], "id long, name long, text string")
+    join, plans = shingle_join.ShingleJoin(rows, 4, 85), []
+    signed, saved = join.signed(), join._saved
+    join._saved = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or saved(df)
+    join.meetings(signed)
+    assert plans[-1].count("Exchange ") == 1

@@ -244,10 +244,15 @@ class ShingleJoin:
 
         def make(grams, bounds, ids):
             first, at = prefixes(grams, bounds, late.value, percent)
-            place = np.arange(len(first)) - np.repeat(at[:-1], np.diff(at))
-            return {"gram": pa.array(first.view(np.int64)), "class": pa.array(np.repeat(signatures(grams, bounds), np.diff(at))), "place": pa.array(place)}
-
-        rows = self._per_block(self.docs.select(F.lit(0).alias("key"), "text"), make, "gram long, class long, place long").distinct()
+            names, sizes = signatures(grams, bounds), np.diff(at)
+            fresh = np.zeros(len(names), bool)
+            fresh[np.unique(names, return_index=True)[1]] = True  # copies within a block need not be shuffled
+            kept = np.repeat(fresh, sizes)
+            place = np.arange(len(first)) - np.repeat(at[:-1], sizes)
+            return {"gram": pa.array(first.view(np.int64)[kept]), "class": pa.array(np.repeat(names, sizes)[kept]), "place": pa.array(place[kept])}
+
+        # Dealt by n-gram, the rows need no other shuffle to be made distinct and counted.
+        rows = self._per_block(self.docs.select(F.lit(0).alias("key"), "text"), make, "gram long, class long, place long").repartition("gram").distinct()
         together = Window.partitionBy("gram")
         rows = rows.select("gram", "class", "place", F.count("*").over(together).alias("size"))
         return self._saved(rows.where("size > 1"))
