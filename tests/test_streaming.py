@@ -33,3 +33,10 @@ def test_late_tweets_are_dropped_before_their_text_is_cleaned(spark, small_dir):
     assert sorted(r.line_no for r in timely.collect()) == [0, 1]
     scored, unscored = timely._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")
     assert "timestampdiff" in unscored and "timestampdiff" not in scored
+
+
+def test_only_what_the_windows_need_is_carried_through_the_scoring(spark, small_dir):
+    timely = corpus_stream.timely_stream(Inputs(spark, small_dir), Inputs(spark, small_dir).tables.tweet_lines())
+    assert timely.columns == ["line_no", "cityname", "tweet_time", "sentiment", "location"]
+    scored = timely._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
+    assert "cityname" in scored and "moviename" not in scored

@@ -15,7 +15,7 @@ from tweetmood.functions.strings import split_dropping_trailing_empty, trim_cont
 
 
 def path_depth(path: Column) -> Column:
-    return F.size(F.split(path, "/"))
+    return F.length(path) - F.length(F.replace(path, F.lit("/"), F.lit(""))) + 1
 
 
 def file_name(path: Column) -> Column:
@@ -24,11 +24,11 @@ def file_name(path: Column) -> Column:
 
 def city_of(path: Column) -> Column:
     """The first path segment when the file lies exactly three levels deep."""
-    return F.when(path_depth(path) == 3, F.split(path, "/").getItem(0))
+    return F.when(path_depth(path) == 3, F.substring_index(path, "/", 1))
 
 
 def genre_of(path: Column) -> Column:
-    return F.when(path_depth(path) == 3, F.split(path, "/").getItem(1))
+    return F.when(path_depth(path) == 3, F.substring_index(F.substring_index(path, "/", 2), "/", -1))
 
 
 def name_head(name: Column) -> Column:
@@ -80,9 +80,9 @@ def _as_written(raw: Column, key: str, value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike(_NUMBER_TYPES), F.coalesce(F.try_element_at(same, F.lit(-1)), plain)).otherwise(plain)
 
 
-def _typed(obj: str, key: str, kind: str) -> Column:
-    """A top-level field if its JSON type is ``kind``: 'string', or 'bigint' for whole numbers without fraction or exponent."""
-    value = F.try_variant_get(obj, f"$.{key}", "variant")
+def _typed(line: str, key: str, kind: str) -> Column:
+    """A top-level field of a wrapped line if its JSON type is ``kind``: 'string', or 'bigint' for whole numbers without fraction or exponent."""
+    value = F.try_variant_get(line, f"$[0].{key}", "variant")
     return F.when(F.schema_of_variant(value) == kind.upper(), F.try_variant_get(value, "$", kind)).alias(key)
 
 
@@ -112,11 +112,10 @@ def with_parsed_line(df: DataFrame, line: str = "line", fields: dict[str, str] |
     closed = F.when(raw.contains("]"), F.try_parse_json(F.concat(F.lit('{"line":'), raw, F.lit("}"))).isNotNull()).otherwise(True)
     staged = df.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))))
     single = F.col("_json").isNotNull() & F.try_variant_get("_json", "$[1]", "variant").isNull()
-    staged = staged.withColumn(
-        "_obj", F.when(raw.rlike(_OBJECT_START) & single & closed, F.try_variant_get("_json", "$[0]", "variant"))
-    )
-    staged = staged.withColumn("_text_v", F.try_variant_get("_obj", "$.text", "variant")).withColumn(
-        "_time_v", F.try_variant_get("_obj", "$.datetime", "variant")
+    # Fields are taken out of the wrapped line: taking the object out first would build it anew for each line.
+    staged = staged.withColumn("_line", F.when(raw.rlike(_OBJECT_START) & single & closed, F.col("_json")))
+    staged = staged.withColumn("_text_v", F.try_variant_get("_line", "$[0].text", "variant")).withColumn(
+        "_time_v", F.try_variant_get("_line", "$[0].datetime", "variant")
     )
     text_v, time_v = F.col("_text_v"), F.col("_time_v")
 
@@ -125,8 +124,7 @@ def with_parsed_line(df: DataFrame, line: str = "line", fields: dict[str, str] |
         return (kind == "STRING") | kind.rlike(_NUMBER_TYPES)
 
     reason = (
-        F.when(raw.rlike(_BLANK), F.lit("blank"))
-        .when(F.col("_obj").isNull(), F.lit("not_json"))
+        F.when(F.col("_line").isNull(), F.when(raw.rlike(_BLANK), F.lit("blank")).otherwise(F.lit("not_json")))
         .when(text_v.isNull(), F.lit("no_text"))
         .when(F.is_variant_null(text_v), F.lit("null_text"))
         .when(~scalar_ok(text_v), F.lit("bad_text"))
@@ -137,7 +135,7 @@ def with_parsed_line(df: DataFrame, line: str = "line", fields: dict[str, str] |
         reason.alias("reason"),
         _as_written(raw, "text", text_v).alias("text"),
         _as_written(raw, "datetime", time_v).alias("time"),
-        *(_typed("_obj", key, kind) for key, kind in (fields or {}).items()),
+        *(_typed("_line", key, kind) for key, kind in (fields or {}).items()),
     )
     keep = [c for c in df.columns]
     return staged.select(*keep, F.array(parsed).alias("_parsed")).select(*keep, F.inline_outer("_parsed"))

@@ -22,6 +22,8 @@ from tweetmood import HASH_BUCKETS
 
 def bucket_of(token: Column, num_buckets: int = HASH_BUCKETS) -> Column:
     """Non-negative hash bucket of one token."""
+    if num_buckets & (num_buckets - 1) == 0:  # the low bits are the remainder, and never null: arrays of them sort as plain ints
+        return F.hash(token).bitwiseAND(F.lit(num_buckets - 1))
     return F.pmod(F.hash(token), F.lit(num_buckets))
 
 

@@ -200,7 +200,7 @@ def training_blocks(rows: DataFrame) -> tuple[RDD, np.ndarray]:
 
     def compact(block):
         y, fold, sizes, flat_b, flat_t = block
-        return y, fold, sizes, np.searchsorted(support_bc.value, flat_b).astype(np.int32), flat_t
+        return y, fold, sizes, np.searchsorted(support_bc.value, flat_b).astype(np.min_scalar_type(support_bc.value.size)), flat_t
 
     # The partitions are settled before the blocks are cached, so every pass reads them where they are.
     wanted = max(1, min(rows.sparkSession.sparkContext.defaultParallelism, -(-tokens // TOKENS_PER_PASS_PARTITION)))

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetmood.functions.times import hours_between, tweet_time
+from tweetmood.operators import corpus, geo
 from tweetmood.plans.batches import batch_folder, current_documents, latest_batch, read_batches
 from tweetmood.plans.common import Inputs, share
-from tweetmood.plans.scoring import DOCUMENT_COLUMNS, score_once, svm_scored_lines, with_svm_sentiment
+from tweetmood.plans.scoring import DOCUMENT_COLUMNS, score_once, svm_scored_lines, svm_sentiments, with_svm_sentiment
 
 LATE_AFTER_HOURS = 120
 KEYED_COLUMNS = ("path", "line_no", *DOCUMENT_COLUMNS)
@@ -47,9 +48,15 @@ def scored_stream(inputs: Inputs, lines: DataFrame) -> DataFrame:
 
 
 def timely_stream(inputs: Inputs, lines: DataFrame) -> DataFrame:
-    """The scored stream with ``tweet_time``, without tweets that are late or have no usable time; these are never scored."""
-    in_time = hours_between(tweet_time(F.col("time")), F.col("modified")) <= LATE_AFTER_HOURS
-    return svm_scored_lines(inputs, lines, in_time).withColumn("tweet_time", tweet_time(F.col("time")))
+    """``line_no``, ``cityname``, ``tweet_time``, ``sentiment`` and ``location`` of tweets that are in time.
+
+    Tweets that are late or have no usable time are never scored, and only what the windows need is carried
+    through the scoring.
+    """
+    time = tweet_time(F.col("time"))
+    in_time = corpus.accepted_lines(lines).where(hours_between(time, F.col("modified")) <= LATE_AFTER_HOURS)
+    scored = svm_sentiments(inputs, "line_no", "cityname", "tweet_time", lines=in_time.withColumn("tweet_time", time))
+    return geo.with_location(scored, "cityname", geo.city_geo_map(inputs.tables.geo_lines()))
 
 
 def start_scoring(inputs: Inputs, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
