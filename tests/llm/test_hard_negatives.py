@@ -65,6 +65,26 @@ def test_bounds_rule_rows_out_but_none_that_counts(spark):
     assert ruled_out > 3000
 
 
+@pytest.mark.parametrize("by_label", [True, False])
+def test_groups_of_rows_are_bounded_and_scored_at_once(spark, by_label):
+    batch = hn.with_angles(spark.createDataFrame(vectors(2500, 3), SCHEMA), "vec_id", "label", "embedding").toArrow().combine_chunks().to_batches()[0]
+    anchors, groups = hn.Rows(batch.slice(0, 50)), list(hn.groups(batch, by_label))
+    assert [len(group.id) for group in groups] == [512, 512, 512, 512, 452]
+    assert sorted(np.concatenate([group.id for group in groups])) == list(range(2500))
+    for group in groups:
+        least, largest = anchors.bounds(group)
+        scores = anchors.scores(np.arange(50), group)
+        assert (scores == anchors.vector @ group.vector.T).all()
+        assert (least <= scores.min(axis=1)).all() and (scores.max(axis=1) <= largest).all()
+
+
+def test_repeated_rows_count_each_time(spark):
+    rows = vectors(90, 3) * 2
+    found = hn.mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(i,) for i in range(0, 90, 9)], "vec_id long")).collect()
+    assert {tuple(r) for r in found} == plain(rows, set(range(0, 90, 9)))
+    assert len(found) > len(set(found)) > 20
+
+
 def test_no_rows_and_no_anchors(spark):
     rows, none = spark.createDataFrame(vectors(5, 2), SCHEMA), spark.createDataFrame([], "vec_id long")
     assert hn.mine_hard_negatives(rows, none).count() == 0

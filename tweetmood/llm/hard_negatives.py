op11_hard_negatives: score groups of rows with many anchors at once

Symptom: Most of the CPU time went into Python workers: 1,053 of about 1,320 seconds per GB of input.
Evidence: A profile of the workers shows that bounding every row for every anchor took longer than scoring it, also for rows of labels that don't count, and that each anchor copied its candidate vectors again.
Fix: Rows in similar directions now share one bound, and a group that may hold wanted rows is scored with all its anchors in one matrix product. Rows of a label stay together when only that label counts.
Effect: at 0.6 GB of input CPU 249 -> 207 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6554 -> 598 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 344 -> 29 s, peak JVM execution memory of a task 80 -> 80 MB; with hot keys, at 0.6 GB of input CPU 226 -> 146 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -10,8 +10,10 @@ Most rows are out of the question for an anchor, and their angles tell so.
 Every row is stored with its angles to a few reference directions.  By the
 triangle inequality, the angle between two vectors lies between the difference
 and the sum of their angles to any reference; the cosines of both, times the
-vectors' lengths, bound the score.  Only rows whose bounds overlap a wanted
-window are scored.
+vectors' lengths, bound the score.  Rows in similar directions form groups with
+common bounds.  Only groups whose bounds overlap a wanted window are scored, each
+with all such anchors in one matrix product: that takes less time than bounds for
+every single row.
 
 Anchors are the stated queries: they are broadcast in blocks of at most
 about ``block`` rows, and each block passes over the stored rows twice, once for
@@ -27,7 +29,7 @@ as the largest or smallest one.  Equal scores are ordered by id.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,8 @@ SAMPLE = 4096
 SLACK = 1e-5
 #: Below this, a product of lengths keeps all sums of products exact in a double.
 EXACT = float(1 << 53)
+#: Rows and anchors that are scored together, so that their scores fit the CPU caches.
+GROUP, ANCHORS_AT_ONCE = 512, 128
 
 _LONG = np.iinfo(np.int64)
 _STORED = "id long, label long, vector array<double>, length double, angles array<float>"
@@ -107,42 +111,78 @@ class Rows:
         column = lambda name: c.combine_chunks() if isinstance(c := batch.column(name), pa.ChunkedArray) else c
         self.id, self.label, self.length = (np.asarray(column(name)) for name in ("id", "label", "length"))
         self.vector, self.angles = matrix(column("vector")), matrix(column("angles"))
-        self.cos, self.sin = np.cos(self.angles), np.sin(self.angles)
-
-    def bounds(self, anchors: Rows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the largest score that each row can have with anchor ``k``."""
-        along, across = self.cos * anchors.cos[k], self.sin * anchors.sin[k]
-        size = self.length * anchors.length[k]
-        slack = SLACK * size + 1
-        return size * (along - across).max(axis=1) - slack, size * (along + across).min(axis=1) + slack
-
-    def scores(self, which: np.ndarray, anchors: Rows, k: int) -> np.ndarray:
-        """The exact scores of some rows with anchor ``k``."""
-        width = min(self.vector.shape[1], anchors.vector.shape[1])
-        own, other = self.vector[which, :width], anchors.vector[k, :width]
-        if self.length[which].max(initial=0) * anchors.length[k] < EXACT:
-            return (own @ other).astype(np.int64)
-        exact = [sum(int(x) * int(y) for x, y in zip(row, other)) for row in own]
-        return np.array([min(max(s, _LONG.min), _LONG.max) for s in exact], np.int64)
-
-
-@dataclass
-class Wanted:
-    """The ``n`` best rows seen so far whose score lies in a window: higher scores first, then lower ids."""
-
-    n: int
-    low: int = _LONG.min
-    high: int = _LONG.max
-    score: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    id: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-
-    def add(self, score: np.ndarray, ids: np.ndarray) -> None:
-        fits = (score >= self.low) & (score <= self.high)
-        score, ids = np.concatenate([self.score, score[fits]]), np.concatenate([self.id, ids[fits]])
-        order = np.lexsort((ids, ~score))[: self.n]  # ~x turns the order round without overflow
-        self.score, self.id = score[order], ids[order]
-        if len(order) == self.n:
-            self.low = int(self.score[-1])  # lower ones can't get in any more
+
+    def bounds(self, others: Rows, which: int | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, the least and the largest score that it can have with any of the other rows ``which``."""
+        angles, lengths = np.atleast_2d(others.angles[which]), others.length[which]
+        low, high = angles.min(axis=0), angles.max(axis=0)
+        nearest = np.maximum(self.angles - high, low - self.angles).max(axis=1).clip(min=0)
+        farthest = np.minimum(self.angles + high, 2 * np.pi - self.angles - low).min(axis=1).clip(max=np.pi)
+        least, largest = np.cos(farthest), np.cos(nearest)
+        short, long = self.length * lengths.min(), self.length * lengths.max()
+        slack = SLACK * long + 1
+        return least * np.where(least > 0, short, long) - slack, largest * np.where(largest > 0, long, short) + slack
+
+    def scores(self, which: np.ndarray, others: Rows) -> np.ndarray:
+        """The exact scores of some rows (down) with all other rows (across)."""
+        width = min(self.vector.shape[1], others.vector.shape[1])
+        own, other = self.vector[which, :width], others.vector[:, :width]
+        large = ~(self.length[which] * others.length.max() < EXACT)
+        scores = (np.where(large[:, None], 0, own) @ other.T).astype(np.int64)
+        for i in np.flatnonzero(large):
+            exact = [sum(int(x) * int(y) for x, y in zip(own[i], row)) for row in other]
+            scores[i] = [min(max(s, _LONG.min), _LONG.max) for s in exact]
+        return scores
+
+
+def groups(batch: pa.RecordBatch, by_label: bool) -> Iterator[Rows]:
+    """The rows in groups of similar directions; if ``by_label``, the rows of a label stay together first of all."""
+    if batch.num_rows:
+        angles = matrix(batch.column("angles"))
+        order = np.lexsort([angles.min(axis=1), angles.argmin(axis=1), *[np.asarray(batch.column("label"))] * by_label])
+        for at in range(0, len(order), GROUP):
+            yield Rows(batch.take(pa.array(order[at : at + GROUP])))
+
+
+class Search:
+    """The ``n`` best rows seen so far in each score window of some anchors: higher scores first, then lower ids.
+
+    ``low`` and ``high`` have a row for each anchor and a column for each of its windows.
+    """
+
+    def __init__(self, anchors: Rows, low: np.ndarray, high: np.ndarray, same_label: bool, n: int):
+        self.anchors, self.low, self.high, self.same_label, self.n = anchors, low, high, same_label, n
+        self.best = [(np.zeros(0, np.int64),) * 3 for _ in range(low.shape[1])]  # for each window: anchors (by place), ids, scores
+
+    def add(self, group: Rows) -> None:
+        anchors, low, high = self.anchors, self.low.min(axis=1), self.high.max(axis=1)
+        least, largest = anchors.bounds(group)
+        likely = (largest >= low) & (least <= high)
+        if self.same_label:
+            likely &= (anchors.label >= group.label.min()) & (anchors.label <= group.label.max())
+        which = np.flatnonzero(likely)
+        if not len(which):
+            return
+        scores = anchors.scores(which, group)
+        fits = (scores >= low[which, None]) & (scores <= high[which, None])
+        fits &= (anchors.label[which, None] == group.label) == self.same_label
+        if self.same_label:
+            fits &= anchors.id[which, None] != group.id
+        at, row = np.nonzero(fits)
+        for slot in range(len(self.best)):
+            self._keep(slot, which[at], group.id[row], scores[at, row])
+
+    def _keep(self, slot: int, anchor: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        fits = (scores >= self.low[anchor, slot]) & (scores <= self.high[anchor, slot])
+        if not fits.any():
+            return
+        anchor, ids, scores = (np.concatenate([old, new[fits]]) for old, new in zip(self.best[slot], (anchor, ids, scores)))
+        order = np.lexsort((ids, ~scores, anchor))  # ~x turns the order round without overflow
+        anchor, ids, scores = anchor[order], ids[order], scores[order]
+        rank = np.arange(len(anchor)) - np.searchsorted(anchor, anchor)
+        kept, last = rank < self.n, rank == self.n - 1
+        self.best[slot] = anchor[kept], ids[kept], scores[kept]
+        self.low[anchor[last], slot] = scores[last]  # lower ones can't get in any more
 
 
 def best_rows(rows: DataFrame, anchors: pa.Table, windows: list[list[tuple[int, int]]], same_label: bool, n: int) -> DataFrame:
@@ -150,29 +190,25 @@ def best_rows(rows: DataFrame, anchors: pa.Table, windows: list[list[tuple[int,
 
     Looks at other rows of the anchor's label, or at rows of all other labels.
     """
-    query = rows.sparkSession.sparkContext.broadcast((anchors, windows))
+    shape = len(windows), max(map(len, windows), default=0)
+    lows, highs = np.full(shape, _LONG.max), np.full(shape, _LONG.min)  # no score lies in a window that an anchor lacks
+    for k, own in enumerate(windows):
+        for slot, window in enumerate(own):
+            lows[k, slot], highs[k, slot] = window
+    query = rows.sparkSession.sparkContext.broadcast((anchors, lows, highs))
 
     def search(batches: Batches) -> Batches:
-        table, limits = query.value
-        known = Rows(table)
-        wanted = [[Wanted(n, *window) for window in own] for own in limits]
+        table, low, high = query.value
+        order = np.argsort(np.asarray(table.column("label")), kind="stable") if low.shape[1] else np.zeros(0, np.int64)
+        parts = [order[at : at + ANCHORS_AT_ONCE] for at in range(0, len(order), ANCHORS_AT_ONCE)]
+        searches = [Search(Rows(table.take(pa.array(part))), low[part], high[part], same_label, n) for part in parts]
         for batch in batches:
-            some = Rows(batch)
-            for k, slots in enumerate(wanted):
-                if not slots or not batch.num_rows:
-                    continue
-                least, largest = some.bounds(known, k)
-                likely = (largest >= min(s.low for s in slots)) & (least <= max(s.high for s in slots))
-                likely &= (some.label == known.label[k]) & (some.id != known.id[k]) if same_label else some.label != known.label[k]
-                which = np.flatnonzero(likely)
-                if len(which):
-                    score = some.scores(which, known, k)
-                    for slot in slots:
-                        slot.add(score, some.id[which])
-        found = [(known.id[k], at, slot) for k, slots in enumerate(wanted) for at, slot in enumerate(slots) if len(slot.id)]
-        for anchor, at, slot in found:
-            size = len(slot.id)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(size, anchor)), pa.array(np.full(size, at)), pa.array(slot.id), pa.array(slot.score)], names)
+            for group in groups(batch, same_label):
+                for some in searches:
+                    some.add(group)
+        for some in searches:
+            for slot, (anchor, ids, scores) in enumerate(some.best):
+                yield pa.RecordBatch.from_arrays([pa.array(some.anchors.id[anchor]), pa.array(np.full(len(ids), slot)), pa.array(ids), pa.array(scores)], names)
 
     names = ["anchor_id", "slot", "id", "score"]
     partial = map_batches(rows, search, ", ".join(f"{name} long" for name in names))
