@@ -291,3 +291,20 @@ def test_meetings_take_one_shuffle(spark):
     join._saved = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or saved(df)
     join.meetings(signed)
     assert plans[-1].count("Exchange ") == 1
+
+
+def test_a_pair_is_compared_once(spark, monkeypatch):
+    words = [f"w{i}" for i in range(80)]
+    texts = [" ".join(words), " ".join([*words[:-1], "other"]), prose(1, 60)]
+    find, looked_at = shingle_join.ShingleJoin.pairs, []
+    monkeypatch.setattr(shingle_join.ShingleJoin, "pairs", lambda join, meetings, *known: looked_at.append(meetings.count()) or find(join, meetings, *known))
+    result = shingle_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {row.doc_id: row.component_id for row in result.collect()} == {0: 0, 1: 0, 2: 2}
+    assert looked_at[0] > 0 and not any(looked_at[1:])
+
+
+def test_rows_know_how_many_partners_they_could_have():
+    run, component, place = np.array([0, 0, 0, 1, 1]), np.arange(5), np.zeros(5, np.int64)
+    size, same = np.array([80, 90, 100, 100, 100]), np.zeros((5, 8), np.uint64)
+    row, _, partners = shingle_join.possible_pairs(run, component, size, place, same, 85, False)
+    assert dict(zip(row.tolist(), partners.tolist())) == {0: 1, 1: 2, 2: 1, 3: 1, 4: 1}

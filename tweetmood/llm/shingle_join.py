@@ -10,7 +10,8 @@ never lists all pairs of a group of copies:
    meet under shared prefix n-grams.
 3. Under each n-gram, every class picks the nearest one in another component
    (at first each class is its own), and those pairs are compared.  This joins
-   large groups of copies in a few rounds.
+   large groups of copies in a few rounds.  Under an n-gram where a class had no
+   other choice, it is not looked at again.
 4. At last, all pairs still in different components are looked at where they
    meet, and those that a finer signature doesn't rule out are compared.
 
@@ -147,13 +148,14 @@ def similar(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> list[boo
     return found
 
 
-def possible_pairs(run: np.ndarray, component: np.ndarray, size: np.ndarray, place: np.ndarray, parity: np.ndarray, percent: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
+def possible_pairs(run: np.ndarray, component: np.ndarray, size: np.ndarray, place: np.ndarray, parity: np.ndarray, percent: int, every: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of rows of the same run, in different components, that may be similar and first meet here.
 
     ``run`` ascends; ``place`` is that of the run's n-gram in each row's ordered set.  Unless ``every`` pair is asked for, each row has one with the nearest other.
+    The third array tells how many possible partners the first row of each pair has.
     """
     firsts, seconds = [], []
-    nearest, partner = np.full(len(run), np.iinfo(np.int64).max), np.full(len(run), -1)
+    nearest, partner, partners = np.full(len(run), np.iinfo(np.int64).max), np.full(len(run), -1), np.zeros(len(run), np.int64)
     left, step = np.arange(len(run)), 0
     while len(left):
         step += 1
@@ -169,6 +171,8 @@ def possible_pairs(run: np.ndarray, component: np.ndarray, size: np.ndarray, pla
         # The overlap must be percent * (n + m) / (100 + percent), so at most this share of n + m differs.
         fits = differ * (100 + percent) <= (100 - percent) * (size[a] + size[b])
         a, b, differ = a[fits], b[fits], differ[fits]
+        partners[a] += 1
+        partners[b] += 1
         if every:
             firsts.append(a)
             seconds.append(b)
@@ -177,9 +181,11 @@ def possible_pairs(run: np.ndarray, component: np.ndarray, size: np.ndarray, pla
             nearer = differ < nearest[own]
             nearest[own[nearer]], partner[own[nearer]] = differ[nearer], other[nearer]
     if every:
-        return (np.concatenate(firsts), np.concatenate(seconds)) if firsts else (left, left)
-    some = np.flatnonzero(partner >= 0)
-    return some, partner[some]
+        first, second = (np.concatenate(firsts), np.concatenate(seconds)) if firsts else (left, left)
+    else:
+        first = np.flatnonzero(partner >= 0)
+        second = partner[first]
+    return first, second, partners[first]
 
 
 class ShingleJoin:
@@ -258,7 +264,10 @@ class ShingleJoin:
         return self._saved(rows.where("size > 1"))
 
     def pairs(self, meetings: DataFrame, members: DataFrame, components: DataFrame | None, fine: DataFrame | None = None) -> DataFrame:
-        """Pairs (class, hub) to compare: under each n-gram the nearest of another component, or all that ``fine`` cells allow."""
+        """Rows of ``meetings`` with a class to compare them with (``other``): the nearest of another component, or all that ``fine`` cells allow.
+
+        ``partners`` is how many classes the nearest was chosen from.
+        """
         percent, every = self.percent, fine is not None
         known = members.select("class", F.col("n"), *PARITY)
         if every:
@@ -270,24 +279,24 @@ class ShingleJoin:
         count = F.ceil(F.col("size") / GROUP).cast("int")
         own = F.pmod(F.hash("class"), count)
         blocks_of = F.transform(F.sequence(F.lit(0), count - 1), lambda other: F.least(own, other) * count + F.greatest(own, other))
-        rows = (meetings.select("gram", "class", "place", F.explode(F.when(F.col("size") <= GROUP, F.array(F.lit(0))).otherwise(blocks_of)).alias("part"))
+        rows = (meetings.select("gram", "class", "place", "size", F.explode(F.when(F.col("size") <= GROUP, F.array(F.lit(0))).otherwise(blocks_of)).alias("part"))
                 .join(known, "class").repartition("gram", "part").sortWithinPartitions("gram", "part")
-                .select("gram", "part", "class", "place", "component", "n", *PARITY, *["cells"] * every))
+                .select("gram", "part", "class", "place", "size", "component", "n", *PARITY, *["cells"] * every))
 
-        def find(table: pa.Table) -> pa.RecordBatch:
+        def find(table: pa.Table) -> list[pa.RecordBatch]:
             column = lambda name: np.asarray(table[name].combine_chunks())
             gram, part, names = column("gram"), column("part"), column("class")
             run = np.concatenate([[0], np.cumsum((gram[1:] != gram[:-1]) | (part[1:] != part[:-1]))])
-            a, b = possible_pairs(run, column("component"), column("n"), column("place"), np.column_stack([column(p).view(np.uint64) for p in PARITY]), percent, every)
+            a, b, partners = possible_pairs(run, column("component"), column("n"), column("place"), np.column_stack([column(p).view(np.uint64) for p in PARITY]), percent, every)
             if every:
                 cells = np.asarray(table["cells"].combine_chunks().flatten()).view(np.uint64).reshape(len(names), -1)
                 size, fits = column("n"), np.zeros(len(a), bool)
                 for some in np.array_split(np.arange(len(a)), len(a) // PAIRS_AT_ONCE + 1):
                     differ = np.bitwise_count(cells[a[some]] ^ cells[b[some]]).sum(axis=1, dtype=np.int64)
                     fits[some] = differ * (100 + percent) <= (100 - percent) * (size[a[some]] + size[b[some]])
-                a, b = a[fits], b[fits]
-            found = np.unique(np.column_stack([np.maximum(names[a], names[b]), np.minimum(names[a], names[b])]), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["class", "hub"])
+                a, b, partners = a[fits], b[fits], partners[fits]
+            rows = table.select(["gram", "class", "place", "size"]).take(pa.array(a))
+            return rows.append_column("other", pa.array(names[b])).append_column("partners", pa.array(partners)).to_batches()
 
         def work(batches: Batches) -> Batches:
             waiting = None
@@ -298,19 +307,19 @@ class ShingleJoin:
                     ended = np.flatnonzero((gram != gram[-1]) | (part != part[-1]))  # the last group may go on
                     cut = int(ended[-1]) + 1 if len(ended) else 0
                     if cut:
-                        yield find(table.slice(0, cut))
+                        yield from find(table.slice(0, cut))
                     waiting = table.slice(cut)
             if waiting is not None:
-                yield find(waiting)
+                yield from find(waiting)
 
-        return self._saved(map_batches(rows, work, "class long, hub long").distinct())
+        return self._saved(map_batches(rows, work, "gram long, class long, place long, size long, other long, partners long"))
 
     def _of_classes(self, classes: DataFrame, members: DataFrame, make, schema: str) -> DataFrame:
         """What ``make`` says of one text of each class."""
         names = self._saved(classes.join(members, "class").select("name").distinct())
         few = names.count() <= BROADCAST_IDS
         texts = self.docs.join(F.broadcast(names) if few else names, "name", "left_semi")
-        return self._saved(self._per_block(texts.select(F.lit(0).alias("key"), "text"), make, schema).dropDuplicates(["class"]))
+        return self._per_block(texts.select(F.lit(0).alias("key"), "text"), make, schema).dropDuplicates(["class"])
 
     def fine_parities(self, members: DataFrame) -> DataFrame:
         """(class, cells) of all members."""
@@ -320,7 +329,7 @@ class ShingleJoin:
             at = np.arange(len(cells) + 1) * cells.shape[1]
             return {"class": pa.array(signatures(grams, bounds)), "cells": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(cells.ravel()))}
 
-        return self._of_classes(members.select("class"), members, make, "class long, cells array<long>")
+        return self._saved(self._of_classes(members.select("class"), members, make, "class long, cells array<long>"))
 
     def links(self, pairs: DataFrame, members: DataFrame, fine: DataFrame) -> DataFrame:
         """Those pairs (class, hub) whose sets are similar; ``members`` has a document for each class."""
@@ -372,16 +381,18 @@ class ShingleJoin:
         firsts = [F.min("id").alias("id"), F.min("name").alias("name"), *[F.first(c).alias(c) for c in ("n", *PARITY)]]
         members = self._saved(signed.where("n > 0").groupBy("class").agg(*firsts))
         meetings, left, fine, links, components = self.meetings(signed), members, None, None, None
+        met = ["gram", "class", "place", "size"]
         for turn in range(ROUNDS + 1):
-            pairs = self.pairs(meetings, left, components)
-            # A class without a possible partner in another component has none in later rounds either.
-            some = pairs.select("class").union(pairs.select("hub")).distinct()
-            meetings, left = (self._saved(table.join(some, "class", "left_semi")) for table in (meetings, left))
+            near = self.pairs(meetings, left, components)
+            # What has no possible partner in another component has none in later rounds either.
+            left = self._saved(left.join(near.select("class").distinct(), "class", "left_semi"))
             if turn == 0:
                 fine = self.fine_parities(left)
             elif turn == ROUNDS:
-                pairs = self.pairs(meetings, left, components, fine)
+                near = self.pairs(near.select(met).distinct(), left, components, fine)
+            pairs = near.select(F.greatest("class", "other").alias("class"), F.least("class", "other").alias("hub")).distinct()
             found = self.links(pairs, left, fine)
+            meetings = near.where("partners > 1").select(met).distinct()  # an only partner has now been compared
             if links is None or not found.isEmpty():
                 links = found if links is None else links.union(found)
                 components = self.components(links)
